@@ -137,3 +137,27 @@ def approx_wells_per_district(spark, d):
 
 def unsafe_ph_stations(spark, d):
     return S.unsafe_ph_stations(common.stations(spark, d))
+
+
+def source_regions_kmeans(spark, d, k: int = 8):
+    from hydroframe.operators.regions import source_regions
+    from hydroframe.plans.dashboard import geolocated_sources
+    return source_regions(geolocated_sources(spark, d), k=k)
+
+
+# Caller SQL of the sample report below: sources of one type per state, fuller than a bound.
+SOURCES_OF_TYPE_BY_STATE_SQL = """
+SELECT state, count(*) AS n_sources, avg(capacity_percent) AS avg_capacity
+FROM water_sources
+WHERE source_type = ? AND capacity_percent >= ?
+GROUP BY state
+"""
+
+
+def run_sql_report(spark, d, source_type: str = "Reservoir", min_capacity: float = 0.0):
+    """Caller SQL with positional parameters over the prepared tables."""
+    from hydroframe.sources.sql import run_sql
+    tables = {schemas.WATER_SOURCES: common.sources(spark, d), schemas.GROUNDWATER: common.groundwater(spark, d),
+              schemas.RAINFALL: common.rainfall(spark, d), schemas.STATIONS: common.stations(spark, d),
+              schemas.ALERTS: common.alerts(spark, d)}
+    return run_sql(spark, SOURCES_OF_TYPE_BY_STATE_SQL, [source_type, min_capacity], tables)
