@@ -113,8 +113,8 @@ def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame) -> D
     src = sources_prepared.select("source_id", "capacity_percent", "risk_level")
     return low.join(src, "source_id").select(
         "alert_id", "source_id", "alert_status", "capacity_percent", "risk_level",
-        ((F.col("alert_status") == "CRITICAL") & ~F.coalesce(F.col("risk_level") == "Critical", F.lit(False)))
-        .alias("mismatch"))
+        F.coalesce((F.col("alert_status") == "CRITICAL")
+                   & ~F.coalesce(F.col("risk_level") == "Critical", F.lit(False)), F.lit(False)).alias("mismatch"))
 
 
 def alert_status_counts(alerts: DataFrame) -> DataFrame:
