@@ -22,14 +22,23 @@ from hydroframe.schemas import ALERT_STATUSES
 _MICROS_PER_SECOND = 1_000_000
 
 
-def latest_deliveries(alerts: DataFrame) -> DataFrame:
-    """One row per ``alert_id``: its latest delivery, all columns as delivered."""
+def latest_deliveries(alerts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``alert_id``: its latest delivery, as delivered.
+
+    ``columns`` narrows the carried columns first; the picked row travels as
+    one struct through the shuffle, so leaving out the free-text message
+    keeps the shuffle small.
+    """
+    if columns is not None:
+        keep = ["alert_id", "received_at"] + [c for c in columns if c not in ("alert_id", "received_at")]
+        alerts = alerts.select(*[c for c in alerts.columns if c in keep])
     return latest_by(alerts, ["alert_id"], "received_at")
 
 
 def alerts_by_station(alerts: DataFrame, stations: DataFrame) -> DataFrame:
     """Alerts, critical alerts and last raise time per known station."""
-    per_station = (latest_deliveries(alerts).where(F.col("station_id").isNotNull())
+    per_station = (latest_deliveries(alerts, ["station_id", "alert_status", "raised_at"])
+                   .where(F.col("station_id").isNotNull())
                    .groupBy("station_id")
                    .agg(F.count(F.lit(1)).alias("n_alerts"),
                         F.count_if(F.col("alert_status") == "CRITICAL").cast(T.LongType()).alias("n_critical"),
@@ -109,7 +118,8 @@ def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFra
 
 def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame) -> DataFrame:
     """Latest LOW_STORAGE alerts beside their source's capacity and risk band."""
-    low = latest_deliveries(alerts.where(F.col("alert_type") == "LOW_STORAGE")).where(F.col("source_id").isNotNull())
+    low = latest_deliveries(alerts.where(F.col("alert_type") == "LOW_STORAGE"),
+                            ["source_id", "alert_status"]).where(F.col("source_id").isNotNull())
     src = sources_prepared.select("source_id", "capacity_percent", "risk_level")
     return low.join(src, "source_id").select(
         "alert_id", "source_id", "alert_status", "capacity_percent", "risk_level",
@@ -119,7 +129,7 @@ def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame) -> D
 
 def alert_status_counts(alerts: DataFrame) -> DataFrame:
     """Alerts per current status (status of the latest delivery, exact text)."""
-    return latest_deliveries(alerts).groupBy("alert_status").agg(F.count(F.lit(1)).alias("n_alerts"))
+    return latest_deliveries(alerts, ["alert_status"]).groupBy("alert_status").agg(F.count(F.lit(1)).alias("n_alerts"))
 
 
 def state_scorecard(sources_raw: DataFrame, stations_raw: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -138,8 +148,8 @@ def state_scorecard(sources_raw: DataFrame, stations_raw: DataFrame, alerts: Dat
           .agg(F.count(F.lit(1)).alias("n_stations"),
                F.count_if(F.col("status") == "Active").cast(T.LongType()).alias("active_stations"),
                F.avg(ph).alias("avg_ph")))
-    crit_by_station = (latest_deliveries(alerts).where((F.col("alert_status") == "CRITICAL")
-                                                       & F.col("station_id").isNotNull())
+    crit_by_station = (latest_deliveries(alerts, ["station_id", "alert_status"])
+                       .where((F.col("alert_status") == "CRITICAL") & F.col("station_id").isNotNull())
                        .groupBy("station_id").agg(F.count(F.lit(1)).alias("c")))
     station_state = stations_raw.where(F.col("state_name").isNotNull()).select("station_id", "state_name")
     al = (crit_by_station.join(station_state, "station_id")

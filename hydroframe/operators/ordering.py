@@ -43,7 +43,8 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "row_num"
     numbered = (sorted_df.withColumn("_part", part)
                 .join(F.broadcast(offsets), "_part")
                 .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast(T.LongType())))
-    return numbered.select(name, *df.columns).orderBy(name)
+    # Partitions of the checkpoint are already in global order; keep it without another shuffle.
+    return numbered.select(name, *df.columns).sortWithinPartitions(name)
 
 
 def top_positions(df: DataFrame, order: Sequence[Column], k: int, name: str = "row_num") -> DataFrame:
