@@ -16,7 +16,7 @@ Spark pushes them into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -223,6 +223,3 @@ def districts_in_state(df: DataFrame, state_col: str, district_col: str, state:
     rows = df if state is None else df.where(F.col(state_col) == F.lit(state))
     return distinct_values(rows, district_col)
 
-
-def spec_fields(spec: _Spec) -> dict[str, object]:
-    return {f.name: getattr(spec, f.name) for f in fields(spec)}

@@ -152,7 +152,7 @@ def rainfall_season_pivot(rain_raw: DataFrame) -> DataFrame:
     """Mean rainfall per district and year, one column per canonical season."""
     r = parse_decimal_text("rainfall_cm")
     s = F.col("season")
-    cols = {"Winter": "winter_cm", "Summer": "summer_cm", "Monsoon": "monsoon_cm", "Post-Monsoon": "post_monsoon_cm"}
+    cols = dict(zip(schemas.SEASONS, ("winter_cm", "summer_cm", "monsoon_cm", "post_monsoon_cm")))
     return (rain_raw.where(F.col("district_name").isNotNull() & F.col("record_year").isNotNull())
             .groupBy("district_name", "record_year")
             .agg(*[F.avg(F.when(s == season, r)).alias(name) for season, name in cols.items()]))
@@ -218,5 +218,3 @@ def depth_forecast(latest: DataFrame, rain_dedup: DataFrame) -> DataFrame:
         forecast.alias("forecast_depth_m"), method.alias("method"),
     )
 
-
-SEASON_COLUMNS = dict(zip(schemas.SEASONS, ("winter_cm", "summer_cm", "monsoon_cm", "post_monsoon_cm")))

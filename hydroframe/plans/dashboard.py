@@ -7,7 +7,7 @@ otherwise.  Filters on different tables are independent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,20 +200,29 @@ def density_grid(spark, d):
     return geo.density_grid(geolocated_sources(spark, d))
 
 
-_MENUS = (
-    (schemas.WATER_SOURCES, "state"), (schemas.WATER_SOURCES, "district"),
-    (schemas.WATER_SOURCES, "source_type"), (schemas.RAINFALL, "district_name"),
-    (schemas.GROUNDWATER, "district_name"), (schemas.STATIONS, "state_name"),
-    (schemas.STATIONS, "district_name"),
-)
+_MENUS = {
+    schemas.WATER_SOURCES: ("state", "district", "source_type"),
+    schemas.RAINFALL: ("district_name",),
+    schemas.GROUNDWATER: ("district_name",),
+    schemas.STATIONS: ("state_name", "district_name"),
+}
 
 
 def filter_options(spark, d):
-    """Distinct stored values offered by every equality filter menu."""
+    """Distinct stored values offered by every equality filter menu.
+
+    One scan per table: the menu columns are stacked into (column, value)
+    pairs, de-duplicated, and numbered within each column.
+    """
     out = None
-    for table, col in _MENUS:
-        one = distinct_values(common.raw(spark, d, table), col).select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "position")
+    for table, cols in _MENUS.items():
+        raw = common.raw(spark, d, table)
+        pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
+        values = (raw.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
+                  .where(F.col("value").isNotNull()).distinct())
+        w = Window.partitionBy("column_name").orderBy("value")
+        one = values.select(F.lit(table).alias("table_name"), "column_name", "value",
+                            F.row_number().over(w).cast(T.IntegerType()).alias("position"))
         out = one if out is None else out.unionByName(one)
     return out
 

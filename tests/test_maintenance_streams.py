@@ -3,7 +3,6 @@
 import tempfile
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from hydroframe.operators.maintenance import KeyedUpsertTable, rows_per_year, write_by_year
 from hydroframe.schemas import RAW_SCHEMAS
