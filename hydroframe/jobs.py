@@ -83,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_depth_quantiles_by_year": reports.approx_depth_quantiles_by_year,
     "approx_wells_per_district": reports.approx_wells_per_district,
     "unsafe_ph_stations": reports.unsafe_ph_stations,
+    "station_reading_staleness": reports.station_reading_staleness,
     "source_regions_kmeans": reports.source_regions_kmeans,
     "run_sql": reports.run_sql_report,
     "alerts_stream_ingest": streams.alerts_stream_ingest,

@@ -465,6 +465,12 @@ SELECT station_id, station_name, state_name, district_name, ph_level,
        CASE WHEN ph_level < 6.5 THEN 'low' ELSE 'high' END AS side
 FROM st WHERE ph_level < 6.5 OR ph_level > 8.5""")
 
+STATION_READING_STALENESS_SQL = """
+SELECT station_id, station_name, state_name, status, last_reading_at,
+       CAST(trunc((epoch_us(n) - epoch_us(last_reading_at)) / 86400000000) AS BIGINT) AS days_since_reading,
+       epoch_us(n) - epoch_us(last_reading_at) > 30 * 86400000000 AS is_stale
+FROM water_monitoring_stations, (SELECT max(last_reading_at) AS n FROM water_monitoring_stations)"""
+
 ALERTS_STREAM_INGEST_SQL = _with("SELECT * FROM latest_alert")
 
 ALERT_STATUS_STREAM_COUNTS_SQL = _with(

@@ -161,3 +161,7 @@ def run_sql_report(spark, d, source_type: str = "Reservoir", min_capacity: float
               schemas.RAINFALL: common.rainfall(spark, d), schemas.STATIONS: common.stations(spark, d),
               schemas.ALERTS: common.alerts(spark, d)}
     return run_sql(spark, SOURCES_OF_TYPE_BY_STATE_SQL, [source_type, min_capacity], tables)
+
+
+def station_reading_staleness(spark, d):
+    return S.station_reading_staleness(common.raw(spark, d, schemas.STATIONS))
