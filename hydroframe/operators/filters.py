@@ -140,6 +140,32 @@ def predicate(df: DataFrame, spec: _Spec, mode: str = "dashboard") -> Column:
     return out
 
 
+_NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType)
+
+
+def raw_prefilter(raw: DataFrame, spec: _Spec, mode: str = "dashboard") -> DataFrame:
+    """The spec's predicates that hold on the raw table, for the Parquet scan.
+
+    Equalities on stored columns and ranges on columns already stored as
+    numbers mean the same before and after cleaning (a NaN fails an inclusive
+    range just as the NULL it becomes does), so applying them to the raw
+    table lets Spark push them into the scan and skip row groups.  The exact
+    filter still runs on the prepared table; this only removes rows early.
+    """
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    conds: list[Column] = []
+    for col, value, _ in spec.set_equalities():
+        if col in fields:
+            conds.append(F.col(col) == F.lit(value))
+    for col, lo, hi, narrowed, _, _ in spec.ranges():
+        if isinstance(fields.get(col), _NUMERIC) and (mode == "dashboard" or narrowed):
+            conds.append(F.col(col) >= F.lit(float(lo)))
+            conds.append(F.col(col) <= F.lit(float(hi)))
+    for c in conds:
+        raw = raw.where(c)
+    return raw
+
+
 def apply_filter(df: DataFrame, spec: _Spec) -> DataFrame:
     """Dashboard filter: equalities plus every range, always applied."""
     return df.where(predicate(df, spec, "dashboard"))

@@ -30,6 +30,16 @@ def prepared(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _PREPARE[name](df) if name in _PREPARE else df
 
 
+def prepared_where(spark: SparkSession, tables_dir: str, name: str, spec, mode: str = "dashboard") -> DataFrame:
+    """Prepared table with the spec's raw-column predicates pushed into the scan.
+
+    The caller still applies the exact filter or search on the result.
+    """
+    from hydroframe.operators.filters import raw_prefilter
+    df = raw_prefilter(raw(spark, tables_dir, name), spec, mode)
+    return _PREPARE[name](df) if name in _PREPARE else df
+
+
 def sources(spark, d):
     return prepared(spark, d, schemas.WATER_SOURCES)
 

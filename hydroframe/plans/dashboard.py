@@ -35,19 +35,19 @@ from hydroframe.sources.tables import load_tables
 
 
 def filtered_sources(spark, d, spec: SourceSpec = SourceSpec()) -> DataFrame:
-    return apply_filter(common.sources(spark, d), spec)
+    return apply_filter(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec), spec)
 
 
 def filtered_rainfall(spark, d, spec: RainfallSpec = RainfallSpec()) -> DataFrame:
-    return apply_filter(common.rainfall(spark, d), spec)
+    return apply_filter(common.prepared_where(spark, d, schemas.RAINFALL, spec), spec)
 
 
 def filtered_groundwater(spark, d, spec: GroundwaterSpec = GroundwaterSpec()) -> DataFrame:
-    return apply_filter(common.groundwater(spark, d), spec)
+    return apply_filter(common.prepared_where(spark, d, schemas.GROUNDWATER, spec), spec)
 
 
 def filtered_stations(spark, d, spec: StationSpec = StationSpec()) -> DataFrame:
-    return apply_filter(common.stations(spark, d), spec)
+    return apply_filter(common.prepared_where(spark, d, schemas.STATIONS, spec), spec)
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,20 +150,20 @@ def filter_stations(spark, d):
     return filtered_stations(spark, d)
 
 
-def search_sources_job(spark, d):
-    return search_sources(common.sources(spark, d))
+def search_sources_job(spark, d, spec: SourceSpec = SourceSpec(), limit: int | None = None):
+    return search_sources(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec, "search"), spec, limit)
 
 
-def search_rainfall_job(spark, d):
-    return search_rainfall(common.rainfall(spark, d))
+def search_rainfall_job(spark, d, spec: RainfallSpec = RainfallSpec(), limit: int | None = None):
+    return search_rainfall(common.prepared_where(spark, d, schemas.RAINFALL, spec, "search"), spec, limit)
 
 
-def search_groundwater_job(spark, d):
-    return search_groundwater(common.groundwater(spark, d))
+def search_groundwater_job(spark, d, spec: GroundwaterSpec = GroundwaterSpec(), limit: int | None = None):
+    return search_groundwater(common.prepared_where(spark, d, schemas.GROUNDWATER, spec, "search"), spec, limit)
 
 
-def search_stations_job(spark, d):
-    return search_stations(common.stations(spark, d))
+def search_stations_job(spark, d, spec: StationSpec = StationSpec(), limit: int | None = None):
+    return search_stations(common.prepared_where(spark, d, schemas.STATIONS, spec, "search"), spec, limit)
 
 
 def filter_summary_job(spark, d, source_spec=SourceSpec(), rainfall_spec=RainfallSpec(),

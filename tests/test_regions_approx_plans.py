@@ -47,6 +47,7 @@ def test_approx_wells_within_five_percent(spark, sf001):
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -65,3 +66,22 @@ def test_kpis_prune_columns_and_stay_on_the_jvm(spark, sf001):
 def test_top_k_does_not_sort_everything(spark, sf001):
     plan = _plan(dashboard.station_preview(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_numeric_ranges_reach_the_parquet_scan(spark, sf001):
+    from hydroframe.operators.filters import GroundwaterSpec
+    df = dashboard.filtered_groundwater(spark, sf001, GroundwaterSpec(district="X", min_ext=10.0))
+    plan = _plan(df)
+    assert "GreaterThanOrEqual(extraction_pct,10.0)" in plan and "LessThanOrEqual(recharge_rate_mcm,1000.0)" in plan
+    assert "EqualTo(district_name,X)" in plan
+
+
+def test_raw_prefilter_keeps_exactly_the_filtered_rows(spark, sf001):
+    from hydroframe.operators.filters import GroundwaterSpec, StationSpec
+    for spec in (GroundwaterSpec(), GroundwaterSpec(min_ext=20.0, max_recharge=500.0)):
+        exact = apply_filter(common.groundwater(spark, sf001), spec)
+        assert dashboard.filtered_groundwater(spark, sf001, spec).exceptAll(exact).count() == 0
+        assert exact.exceptAll(dashboard.filtered_groundwater(spark, sf001, spec)).count() == 0
+    spec = StationSpec(min_turb=5.0)
+    assert (dashboard.filtered_stations(spark, sf001, spec).count()
+            == apply_filter(common.stations(spark, sf001), spec).count())
