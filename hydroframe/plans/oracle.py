@@ -300,7 +300,6 @@ PREPARE_WATER_SOURCES_SQL = _with("SELECT * FROM srcp")
 PREPARE_GROUNDWATER_SQL = _with("SELECT * FROM gwp")
 PREPARE_RAINFALL_SQL = _with("SELECT * FROM rainp")
 PREPARE_STATIONS_SQL = _with("SELECT * FROM st")
-SOURCES_UPSERT_SQL = PREPARE_WATER_SOURCES_SQL
 
 GROUNDWATER_LATEST_SQL = _with("""
 SELECT well_code, assessment_year, district_name, avg_depth_meters, extraction_pct, recharge_rate_mcm, loaded_at

@@ -165,3 +165,15 @@ def start_hourly_counts(feed: DataFrame, table_path: str, checkpoint: str, avail
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     table = KeyedUpsertTable(spark, table_path, ["window_start", "alert_type"], "_batch")
     return table.read().select("window_start", "window_end", "alert_type", "n_alerts")
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) for large state.
+
+    The hourly and status jobs keep one state entry per distinct alert, with
+    no watermark to expire them, so at volume the default in-memory store
+    would hold every alert on the executor heap.  Call before the first start
+    of a query; the choice is recorded in its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -4,6 +4,8 @@ import tempfile
 from datetime import datetime, timedelta
 
 
+from pyspark.sql import functions as F
+
 from hydroframe.operators.maintenance import KeyedUpsertTable, rows_per_year, write_by_year
 from hydroframe.schemas import RAW_SCHEMAS
 from hydroframe.streaming import alerts as S
@@ -75,3 +77,30 @@ def test_stream_jobs_resume_and_follow_updates(spark):
     assert counts == {"CRITICAL": 1, "INFO": 1}
     hourly = sorted((r.window_start, r.n_alerts) for r in S.read_hourly_counts(spark, f"{base}/hourly").collect())
     assert hourly == [(T0, 1), (T0 + timedelta(hours=1), 1)]
+
+
+def test_history_by_year_reads_back_the_prepared_rows(spark, sf001):
+    from hydroframe.plans import common
+    from hydroframe.plans.maintenance import write_history_by_year
+
+    base = _scratch()
+    first = sorted((tuple(r) for r in write_history_by_year(spark, sf001, base).collect()), key=str)
+    again = sorted((tuple(r) for r in write_history_by_year(spark, sf001, base).collect()), key=str)
+    assert first == again
+    prepared = common.groundwater(spark, sf001)
+    stored = spark.read.parquet(f"{base}/groundwater_levels").select(*prepared.columns)
+    assert stored.exceptAll(prepared).count() == 0 and prepared.exceptAll(stored).count() == 0
+    assert sum(n for t, _, n in first if t == "groundwater_levels") == prepared.count()
+
+
+def test_merging_loads_in_two_batches_equals_one_pass(spark, sf001):
+    from hydroframe.operators import history as H
+    from hydroframe.plans import common
+
+    raw = common.raw(spark, sf001, "groundwater_levels")
+    cut = raw.selectExpr("percentile_approx(unix_micros(loaded_at), 0.5)").first()[0]
+    early = raw.where(F.unix_micros("loaded_at") <= cut)
+    late = raw.where(F.unix_micros("loaded_at") > cut)
+    merged = H.merge_groundwater_loads(H.groundwater_latest(early), late)
+    whole = H.groundwater_latest(raw)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
