@@ -72,3 +72,19 @@ def source_upsert_table(spark: SparkSession, path: str) -> KeyedUpsertTable:
 def merge_source_batch(table: KeyedUpsertTable, raw_batch: DataFrame, batch_id: int) -> None:
     """Prepare a raw batch of ``water_sources`` rows and merge it into ``table``."""
     table.merge(prepare_water_sources(raw_batch), batch_id)
+
+
+def read_history(spark: SparkSession, history_dir: str, table: str) -> DataFrame:
+    """A prepared history table written by :func:`write_history_by_year`.
+
+    Its rows are already numeric and banded, and filters on the year column
+    prune whole partitions, so dashboard filters over it read only the years
+    they ask for.
+    """
+    return spark.read.parquet(f"{history_dir.rstrip('/')}/{table}")
+
+
+def filtered_groundwater_history(spark: SparkSession, history_dir: str, spec) -> DataFrame:
+    """The dashboard groundwater filter over the year-partitioned prepared history."""
+    from hydroframe.operators.filters import apply_filter
+    return apply_filter(read_history(spark, history_dir, schemas.GROUNDWATER), spec)

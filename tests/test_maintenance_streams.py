@@ -104,3 +104,19 @@ def test_merging_loads_in_two_batches_equals_one_pass(spark, sf001):
     merged = H.merge_groundwater_loads(H.groundwater_latest(early), late)
     whole = H.groundwater_latest(raw)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_year_filter_over_history_prunes_partitions(spark, sf001):
+    from hydroframe.operators.filters import GroundwaterSpec, apply_filter
+    from hydroframe.plans import common
+    from hydroframe.plans.maintenance import filtered_groundwater_history, write_history_by_year
+
+    base = _scratch()
+    write_history_by_year(spark, sf001, base)
+    spec = GroundwaterSpec(year=2010, min_ext=10.0)
+    df = filtered_groundwater_history(spark, base, spec)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(assessment_year" in plan and "(assessment_year" in plan
+    exact = apply_filter(common.groundwater(spark, sf001), spec)
+    assert df.select(*exact.columns).exceptAll(exact).count() == 0 and df.count() == exact.count()
