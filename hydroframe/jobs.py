@@ -84,6 +84,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_wells_per_district": reports.approx_wells_per_district,
     "unsafe_ph_stations": reports.unsafe_ph_stations,
     "station_reading_staleness": reports.station_reading_staleness,
+    "extraction_stage_by_district": reports.extraction_stage_by_district,
+    "open_alerts_by_type": reports.open_alerts_by_type,
     "source_regions_kmeans": reports.source_regions_kmeans,
     "run_sql": reports.run_sql_report,
     "alerts_stream_ingest": streams.alerts_stream_ingest,

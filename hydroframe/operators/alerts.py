@@ -170,3 +170,17 @@ def state_scorecard(sources_raw: DataFrame, stations_raw: DataFrame, alerts: Dat
 def attach_risk(sources_raw: DataFrame) -> DataFrame:
     cap = coerce_measure(sources_raw, "capacity_percent")
     return sources_raw.select("source_id", cap.alias("capacity_percent"), risk_level(cap).alias("risk_level"))
+
+
+def open_alerts_by_type(alerts: DataFrame) -> DataFrame:
+    """Alerts still open (latest status not exactly 'RESOLVED') per type.
+
+    Counts open alerts, those among them currently 'CRITICAL', and the oldest
+    raise time still open, from each alert's latest delivery.
+    """
+    latest = latest_deliveries(alerts, ["alert_type", "alert_status", "raised_at"])
+    open_ = latest.where(~F.coalesce(F.col("alert_status") == "RESOLVED", F.lit(False)))
+    return open_.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("n_open"),
+        F.count_if(F.col("alert_status") == "CRITICAL").cast(T.LongType()).alias("n_open_critical"),
+        F.min("raised_at").alias("oldest_open_raised_at"))

@@ -470,6 +470,22 @@ SELECT station_id, station_name, state_name, status, last_reading_at,
        epoch_us(n) - epoch_us(last_reading_at) > 30 * 86400000000 AS is_stale
 FROM water_monitoring_stations, (SELECT max(last_reading_at) AS n FROM water_monitoring_stations)"""
 
+EXTRACTION_STAGE_BY_DISTRICT_SQL = _with("""
+SELECT district_name, assessment_year, n_wells, avg_extraction_pct,
+       CASE WHEN avg_extraction_pct >= 0 AND avg_extraction_pct <= 70 THEN 'Safe'
+            WHEN avg_extraction_pct > 70 AND avg_extraction_pct <= 90 THEN 'Semi-critical'
+            WHEN avg_extraction_pct > 90 AND avg_extraction_pct <= 100 THEN 'Critical'
+            WHEN avg_extraction_pct > 100 THEN 'Over-exploited' END AS stage
+FROM (SELECT district_name, assessment_year, count(*) AS n_wells, avg(extraction_pct) AS avg_extraction_pct
+      FROM gwl WHERE district_name IS NOT NULL AND assessment_year IS NOT NULL AND extraction_pct IS NOT NULL
+      GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY district_name ORDER BY assessment_year DESC) = 1""")
+
+OPEN_ALERTS_BY_TYPE_SQL = _with("""
+SELECT alert_type, count(*) AS n_open, count(*) FILTER (WHERE alert_status = 'CRITICAL') AS n_open_critical,
+       min(raised_at) AS oldest_open_raised_at
+FROM latest_alert WHERE alert_status IS NULL OR alert_status <> 'RESOLVED' GROUP BY alert_type""")
+
 ALERTS_STREAM_INGEST_SQL = _with("SELECT * FROM latest_alert")
 
 ALERT_STATUS_STREAM_COUNTS_SQL = _with(

@@ -165,3 +165,11 @@ def run_sql_report(spark, d, source_type: str = "Reservoir", min_capacity: float
 
 def station_reading_staleness(spark, d):
     return S.station_reading_staleness(common.raw(spark, d, schemas.STATIONS))
+
+
+def extraction_stage_by_district(spark, d):
+    return S.extraction_stage_by_district(_latest(spark, d))
+
+
+def open_alerts_by_type(spark, d):
+    return A.open_alerts_by_type(common.alerts(spark, d))
