@@ -33,7 +33,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "row_num"
     spark = df.sparkSession
     shared_dir(spark)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = (F.col("_mid") / F.lit(1 << _LOCAL_BITS)).cast(T.LongType())
+    part = F.shiftright("_mid", _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

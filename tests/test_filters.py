@@ -108,3 +108,23 @@ def test_districts_in_state(sources):
     got = districts_in_state(sources, "state", "district", "S1").collect()
     assert [(r.value, r.position) for r in got] == [("D1", 1), ("D2", 2)]
     assert districts_in_state(sources, "state", "district", "unknown").count() == 0
+
+
+def test_positions_are_consecutive_across_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from hydroframe.operators.ordering import with_positions
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [(i % 37, None if i % 11 == 0 else float(i % 13), f"k{i % 7}") for i in range(3000)]
+        df = spark.createDataFrame(rows, "a int, b double, c string").repartition(5)
+        order = [F.col("b").desc_nulls_first(), F.col("a").asc_nulls_last(), F.col("c").asc_nulls_last()]
+        out = with_positions(df, order)
+        assert out.rdd.getNumPartitions() > 1
+        got = out.collect()
+        assert [r.row_num for r in got] == list(range(1, 3001))
+        expected = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0], r[2]))
+        assert [(r.a, r.b, r.c) for r in got] == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
