@@ -120,3 +120,13 @@ def test_year_filter_over_history_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(assessment_year" in plan and "(assessment_year" in plan
     exact = apply_filter(common.groundwater(spark, sf001), spec)
     assert df.select(*exact.columns).exceptAll(exact).count() == 0 and df.count() == exact.count()
+
+
+def test_hourly_counts_with_watermark_match_on_timely_data(spark, sf001):
+    base = _scratch()
+    feed = S.alert_feed_stream(spark, f"{sf001}/active_alerts.parquet")
+    S.start_hourly_counts(feed, f"{base}/a", f"{base}/ck_a").awaitTermination()
+    S.start_hourly_counts(feed, f"{base}/b", f"{base}/ck_b", allowed_lateness="3650 days").awaitTermination()
+    a = S.read_hourly_counts(spark, f"{base}/a")
+    b = S.read_hourly_counts(spark, f"{base}/b")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
