@@ -9,10 +9,11 @@ from hydroframe.functions.measures import (
     nan_to_null,
     parse_decimal_text,
 )
-from hydroframe.functions.text import format_measure, stamp_as_of
+from hydroframe.functions.text import add_report_stamp, format_measure, stamp_as_of
 
 __all__ = [
     "PLAIN_DECIMAL",
+    "add_report_stamp",
     "band",
     "coerce_measure",
     "format_measure",

@@ -7,7 +7,9 @@ and would turn 12.25 into 12.3.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,3 +32,8 @@ def stamp_as_of(at_utc: Column, zone: str = "Asia/Kolkata", suffix: str = "IST")
     """``yyyy-MM-dd HH:mm:ss`` wall time in ``zone`` of a UTC timestamp."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), at_utc.cast("timestamp_ntz"))
     return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit(" " + suffix))
+
+
+def add_report_stamp(df: DataFrame, at_utc: datetime, name: str = "as_of") -> DataFrame:
+    """``df`` with the report time ``at_utc`` as India Standard Time text."""
+    return df.withColumn(name, stamp_as_of(F.lit(at_utc).cast("timestamp")))

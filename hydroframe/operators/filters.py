@@ -244,6 +244,11 @@ def distinct_values(df: DataFrame, col: str, descending: bool = False) -> DataFr
     return values.select("value", F.row_number().over(Window.orderBy(order)).cast(T.IntegerType()).alias("position"))
 
 
+def distinct_years(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL years of ``col``, newest first, with positions."""
+    return distinct_values(df, col, descending=True)
+
+
 def districts_in_state(df: DataFrame, state_col: str, district_col: str, state: str | None = None) -> DataFrame:
     """Districts offered once ``state`` is chosen (all districts when unset)."""
     rows = df if state is None else df.where(F.col(state_col) == F.lit(state))

@@ -180,6 +180,13 @@ def top_states_by_capacity(src: DataFrame, k: int = 10) -> DataFrame:
                       "state", "avg_capacity")
 
 
+def station_preview(wq: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` stations by name (NULLs last), ties by the other columns."""
+    from hydroframe.operators.ordering import tie_break_order, top_positions
+    order = tie_break_order(wq, [F.col("station_name").asc_nulls_last()], ["station_name"])
+    return top_positions(wq, order, n)
+
+
 def extraction_vs_recharge(gw: DataFrame) -> DataFrame:
     """Unaggregated (recharge, extraction, district) points for a scatter plot."""
     cols = ["recharge_rate_mcm", "extraction_pct"] + (["district_name"] if "district_name" in gw.columns else [])

@@ -50,3 +50,23 @@ def prepare_stations(df: DataFrame) -> DataFrame:
     Oxygen is coerced whether or not the pH column exists.
     """
     return _coerce(df, ("ph_level", "dissolved_oxygen_mg_l", "turbidity_ntu"))
+
+
+def coerce_numeric(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
+    """``cols`` replaced by their numeric form (unreadable text and NaN become NULL)."""
+    return _coerce(df, tuple(cols))
+
+
+def classify_risk(df: DataFrame) -> DataFrame:
+    """Adds ``risk_level`` from ``capacity_percent`` (overwriting a stored one)."""
+    return df.withColumn("risk_level", risk_level(coerce_measure(df, "capacity_percent")))
+
+
+def classify_stress(df: DataFrame) -> DataFrame:
+    """Adds ``stress_level`` from ``avg_depth_meters``."""
+    return df.withColumn("stress_level", stress_level(coerce_measure(df, "avg_depth_meters")))
+
+
+def classify_rainfall(df: DataFrame) -> DataFrame:
+    """Adds ``rainfall_category`` from ``rainfall_cm``."""
+    return df.withColumn("rainfall_category", rainfall_category(coerce_measure(df, "rainfall_cm")))

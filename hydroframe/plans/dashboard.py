@@ -28,7 +28,6 @@ from hydroframe.operators.filters import (
     search_sources,
     search_stations,
 )
-from hydroframe.operators.ordering import tie_break_order, top_positions
 from hydroframe.plans import common
 from hydroframe.sources.sinks import job_output_dir, write_table
 from hydroframe.sources.tables import load_tables
@@ -121,9 +120,7 @@ def top_states_by_capacity(spark, d):
 
 
 def station_preview(spark, d, n: int = 50):
-    rows = filtered_stations(spark, d)
-    order = tie_break_order(rows, [F.col("station_name").asc_nulls_last()], ["station_name"])
-    return top_positions(rows, order, n)
+    return metrics.station_preview(filtered_stations(spark, d), n)
 
 
 def extraction_vs_recharge(spark, d):

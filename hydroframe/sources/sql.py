@@ -8,16 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
-def run_sql(spark: SparkSession, query: str, params: Sequence[Any] | None = None,
+def run_sql(spark: SparkSession, query: str, params: Sequence[Any] | Mapping[str, Any] | None = None,
             tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run ``query`` with ``?`` placeholders bound to ``params`` as values.
+    """Run ``query`` with parameters bound as values.
 
-    ``tables`` are registered as temporary views under their names first.
-    Parameters are bound by Spark as literals, never spliced into the text, so
-    a value holding a quote is plain data.
+    A sequence binds ``?`` placeholders in order; a mapping binds ``:name``
+    markers.  ``tables`` are registered as temporary views under their names
+    first.  Spark binds parameters as literals, never splicing them into the
+    text, so a value holding a quote is plain data.
     """
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     if params:
-        return spark.sql(query, args=list(params))
+        return spark.sql(query, args=dict(params) if isinstance(params, Mapping) else list(params))
     return spark.sql(query)

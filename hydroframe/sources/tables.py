@@ -57,6 +57,8 @@ def load_tables(spark: SparkSession, base_dir: str, on_error: str = "raise",
     tables: dict[str, DataFrame] = {}
     for name in names:
         try:
+            # Drop any cached data and file listing of this path before reading.
+            spark.catalog.refreshByPath(table_path(base_dir, name))
             tables[name] = read_table(spark, base_dir, name)
         except Exception as exc:
             if on_error == "raise":

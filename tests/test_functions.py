@@ -86,3 +86,17 @@ def test_mercator_cells_match_formula(spark):
     df = spark.createDataFrame(points, "lat double, lon double")
     got = df.select(mercator_cell_x("lon", 6, 80), mercator_cell_y("lat", 6, 80)).collect()
     assert [tuple(r) for r in got] == [_py_cells(a, b, 6, 80) for a, b in points]
+
+
+def test_dataframe_level_helpers(spark):
+    from datetime import datetime, timezone
+
+    from hydroframe.functions import add_report_stamp
+    from hydroframe.operators.prepare import classify_rainfall, classify_risk, classify_stress, coerce_numeric
+
+    df = spark.createDataFrame([("30", "20", "300.5", " 7 ")], "capacity_percent string, avg_depth_meters string, "
+                               "rainfall_cm string, ph_level string")
+    row = classify_rainfall(classify_stress(classify_risk(coerce_numeric(df, ["ph_level"])))).first()
+    assert (row.risk_level, row.stress_level, row.rainfall_category, row.ph_level) == ("Critical", "Low", "Extreme", 7.0)
+    stamped = add_report_stamp(df, datetime(2024, 1, 1, 0, 0, tzinfo=timezone.utc)).first()
+    assert stamped.as_of == "2024-01-01 05:30:00 IST"

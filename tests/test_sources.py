@@ -31,3 +31,20 @@ def test_jdbc_refuses_credentials_in_url_and_masks_secrets(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:postgresql://db/water", "water_sources", partition_column="source_id")
     assert redacted({"user": "u", "password": "p", "ssl": "true"}) == {"user": "***", "password": "***", "ssl": "true"}
+
+
+def test_run_sql_binds_named_parameters(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "state string, v int")
+    out = run_sql(spark, "SELECT v FROM t WHERE state = :s", {"s": "b"}, {"t": df}).collect()
+    assert [r.v for r in out] == [2]
+
+
+def test_reload_sees_rows_written_since(spark, tmp_path):
+    path = tmp_path / "water_sources.parquet"
+    schema = RAW_SCHEMAS["water_sources"]
+    spark.createDataFrame([(1, "a", "S", "D", "Tank", "5", 1.0, 1.0, None)], schema).write.parquet(str(path))
+    first = load_tables(spark, str(tmp_path), names=["water_sources"])["water_sources"].cache()
+    assert first.count() == 1
+    spark.createDataFrame([(2, "b", "S", "D", "Tank", "6", 1.0, 1.0, None)], schema).write.mode("append").parquet(str(path))
+    again = load_tables(spark, str(tmp_path), names=["water_sources"])["water_sources"]
+    assert again.count() == 2
