@@ -120,3 +120,15 @@ def test_depth_forecast_follows_linear_trend(spark):
     rain = spark.createDataFrame([], RAW_SCHEMAS["rainfall_history"])
     out = H.depth_forecast(H.groundwater_latest(gw_rows(spark, rows)), H.rainfall_dedupe(rain)).first()
     assert out.forecast_year == 2006 and abs(out.forecast_depth_m - 13.0) < 1e-9
+
+
+def test_depth_forecast_recovers_rainfall_effect(spark):
+    # depth = 5 + 0.3 (year - 2000) - 0.01 rainfall, with rainfall varying by year
+    rain_by_year = {2000 + i: 100.0 + 37.0 * ((i * 5) % 7) for i in range(8)}
+    gw = [(f"W{y}", "D", y, repr(5 + 0.3 * (y - 2000) - 0.01 * r), 1.0, 1.0, T0) for y, r in rain_by_year.items()]
+    rain = [(i, "D", y, "Monsoon", repr(r), T0) for i, (y, r) in enumerate(rain_by_year.items())]
+    out = H.depth_forecast(H.groundwater_latest(gw_rows(spark, gw)),
+                           H.rainfall_dedupe(spark.createDataFrame(rain, RAW_SCHEMAS["rainfall_history"]))).first()
+    mean_rain = sum(rain_by_year.values()) / len(rain_by_year)
+    assert out.method == "year+rainfall"
+    assert abs(out.forecast_depth_m - (5 + 0.3 * 8 - 0.01 * mean_rain)) < 1e-6
