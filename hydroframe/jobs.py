@@ -1,6 +1,6 @@
 """Catalogue of the jobs by name, and a command line to run one.
 
-    python -m hydroframe.jobs NAME TABLES_DIR [OUTPUT_DIR]
+    python -m hydroframe NAME TABLES_DIR [OUTPUT_DIR]
 
 runs job NAME over the Parquet tables in TABLES_DIR and writes its result
 to OUTPUT_DIR (or shows the first rows).
