@@ -24,8 +24,13 @@ def write_by_year(df: DataFrame, path: str, year_col: str) -> None:
     Dynamic partition overwrite leaves partitions of other years untouched, so
     writing the same batch twice gives the same table.  A NULL year is its own
     partition.
+
+    The rows are first rebalanced on the year: adaptive execution then gives
+    each write task rows of few years, splitting a large year over several
+    tasks and merging small ones, so each year gets a handful of files of
+    the advisory size instead of one small file per task and year.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", year_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(year_col).parquet(path))
 
 

@@ -42,7 +42,9 @@ def validated_alert_feed(spark: SparkSession, d: str, out_dir: str | None = None
     judged = A.validate_alert_feed(common.alerts(spark, d), common.raw(spark, d, schemas.STATIONS),
                                    common.raw(spark, d, schemas.WATER_SOURCES))
     base = out_dir or job_output_dir(spark, "alert_feed_validation")
-    judged.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/judged")
+    # Rebalanced on the reason, so the large group of accepted rows is split
+    # into files of the advisory size and each reason gets few files.
+    judged.hint("rebalance", "reason").write.mode("overwrite").partitionBy("reason").parquet(f"{base}/judged")
     stored = spark.read.parquet(f"{base}/judged")
     accepted = stored.where(stored.reason.isNull()).drop("reason")
     quarantined = stored.where(stored.reason.isNotNull())
