@@ -29,10 +29,18 @@ def tie_break_order(df: DataFrame, leading: Sequence[Column], exclude: Sequence[
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "row_num") -> DataFrame:
-    """``df`` sorted by ``order`` with a 1-based position column first."""
+    """``df`` sorted by ``order`` with a 1-based position column first.
+
+    A seeded random number is the last sort key.  It changes nothing visible
+    (it only orders rows equal on every other key), but it lets the range
+    partitioner split a large group of identical rows over several tasks
+    instead of sending all copies to one.
+    """
     spark = df.sparkSession
     shared_dir(spark)
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    spread = F.rand(seed=17)
+    sorted_df = (df.orderBy(*order, spread).withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
     part = F.shiftright("_mid", _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

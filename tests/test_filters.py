@@ -128,3 +128,22 @@ def test_positions_are_consecutive_across_many_partitions(spark):
         assert [(r.a, r.b, r.c) for r in got] == expected
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_identical_rows_spread_over_tasks_and_stay_together(spark):
+    from pyspark.sql import functions as F
+
+    from hydroframe.operators.ordering import with_positions
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # a third of the rows are copies of one row
+        rows = [(1, "same")] * 1000 + [(i, f"v{i}") for i in range(2000)]
+        df = spark.createDataFrame(rows, "a int, b string").repartition(4)
+        out = with_positions(df, [F.col("a").asc(), F.col("b").asc()])
+        sizes = [n for n in out.rdd.glom().map(len).collect() if n]
+        assert max(sizes) < 1000
+        got = [(r.a, r.b) for r in out.collect()]
+        assert got == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
