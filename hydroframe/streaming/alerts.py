@@ -89,10 +89,14 @@ def _status_transitions():
         for pdf in batches:
             if pdf.empty:
                 continue
-            us = pdf["received_at"].astype("int64") // 1000 if pdf["received_at"].dtype.kind == "M" else pdf["received_at"]
-            i = int(us.values.argmax())
-            if newest_us is None or int(us.iloc[i]) > newest_us:
-                newest_us, newest_status = int(us.iloc[i]), pdf["alert_status"].iloc[i]
+            ts = pdf["received_at"]
+            if getattr(ts.dt, "tz", None) is not None:
+                ts = ts.dt.tz_convert(None)
+            # microseconds since the epoch, whatever resolution pandas chose
+            us = ts.to_numpy().astype("datetime64[us]").astype("int64")
+            i = int(us.argmax())
+            if newest_us is None or int(us[i]) > newest_us:
+                newest_us, newest_status = int(us[i]), pdf["alert_status"].iloc[i]
         if newest_us is None:
             return
         if isinstance(newest_status, float):  # pandas NaN for a NULL status
