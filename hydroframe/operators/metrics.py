@@ -151,19 +151,30 @@ def ph_histogram(wq: DataFrame, bins: int = 20, lo: float = 0.0, hi: float = 14.
     return histogram(wq, "ph_level", bins, lo, hi)
 
 
+def _col_or_null(df: DataFrame, name: str, dtype: T.DataType):
+    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
+
+
 def water_quality_summary(wq: DataFrame) -> DataFrame:
-    """Station count, mean pH and oxygen, and stations exactly 'Active'."""
+    """Station count, mean pH and oxygen, and stations exactly 'Active'.
+
+    A missing measure column gives a NULL mean and a missing status column a
+    count of 0, rather than failing the report.
+    """
     return wq.agg(
         F.count(F.lit(1)).alias("n_stations"),
-        F.avg("ph_level").alias("avg_ph"),
-        F.avg("dissolved_oxygen_mg_l").alias("avg_dissolved_oxygen"),
-        F.count_if(F.col("status") == "Active").cast(T.LongType()).alias("active_stations"),
+        F.avg(_col_or_null(wq, "ph_level", T.DoubleType())).alias("avg_ph"),
+        F.avg(_col_or_null(wq, "dissolved_oxygen_mg_l", T.DoubleType())).alias("avg_dissolved_oxygen"),
+        F.count_if(_col_or_null(wq, "status", T.StringType()) == "Active").cast(T.LongType()).alias("active_stations"),
     )
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:
-    """Rows exactly 'CRITICAL' and exactly 'WARNING' (case-sensitive), and all rows."""
-    s = F.col("alert_status")
+    """Rows exactly 'CRITICAL' and exactly 'WARNING' (case-sensitive), and all rows.
+
+    Without an ``alert_status`` column both status counts are 0.
+    """
+    s = _col_or_null(alerts, "alert_status", T.StringType())
     return alerts.agg(
         F.count_if(s == "CRITICAL").cast(T.LongType()).alias("critical"),
         F.count_if(s == "WARNING").cast(T.LongType()).alias("warning"),

@@ -132,3 +132,11 @@ def test_depth_forecast_recovers_rainfall_effect(spark):
     mean_rain = sum(rain_by_year.values()) / len(rain_by_year)
     assert out.method == "year+rainfall"
     assert abs(out.forecast_depth_m - (5 + 0.3 * 8 - 0.01 * mean_rain)) < 1e-6
+
+
+def test_missing_columns_give_null_or_zero(spark):
+    wq = spark.createDataFrame([(1, "x")], "station_id long, station_name string")
+    row = M.water_quality_summary(wq).first()
+    assert tuple(row) == (1, None, None, 0)
+    al = spark.createDataFrame([(1,), (2,)], "alert_id long")
+    assert tuple(M.alert_counts(al).first()) == (0, 0, 2)
