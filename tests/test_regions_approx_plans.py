@@ -85,3 +85,14 @@ def test_raw_prefilter_keeps_exactly_the_filtered_rows(spark, sf001):
     spec = StationSpec(min_turb=5.0)
     assert (dashboard.filtered_stations(spark, sf001, spec).count()
             == apply_filter(common.stations(spark, sf001), spec).count())
+
+
+def test_approx_median_within_rank_error(spark, sf001):
+    from hydroframe.plans.dashboard import filtered_sources
+    out = JOBS["approx_capacity_median_by_state"](spark, sf001).collect()
+    src = filtered_sources(spark, sf001).select("state", "capacity_percent").toPandas()
+    for r in out:
+        values = sorted(src.loc[src.state == r.state, "capacity_percent"])
+        n = len(values)
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.median_capacity]
+        assert r.n == n and ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
