@@ -38,8 +38,13 @@ def stream_location(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def alert_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The alert feed read as a stream of Parquet files with the declared schema."""
+def alert_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The alert feed read as a stream of Parquet files with the declared schema.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a backfill of a long
+    history runs as a series of bounded batches (also under an available-now
+    trigger) instead of one batch holding every file.
+    """
     folder, glob = stream_location(path)
     reader = spark.readStream.schema(RAW_SCHEMAS[ALERTS])
     if glob:
