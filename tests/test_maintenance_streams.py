@@ -130,3 +130,25 @@ def test_hourly_counts_with_watermark_match_on_timely_data(spark, sf001):
     a = S.read_hourly_counts(spark, f"{base}/a")
     b = S.read_hourly_counts(spark, f"{base}/b")
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_out_of_order_deliveries_over_many_batches(spark):
+    base = _scratch()
+    feed_dir = f"{base}/feed"
+    schema = RAW_SCHEMAS["active_alerts"]
+    # made-up deliveries; the newest delivery of alert 1 arrives in the first file
+    files = [
+        _alert_rows([(1, "CRITICAL", T0, T0 + timedelta(hours=3)), (2, "INFO", T0, T0 + timedelta(minutes=1))]),
+        _alert_rows([(1, "WARNING", T0, T0 + timedelta(hours=1)), (2, "RESOLVED", T0, T0 + timedelta(hours=2))]),
+        _alert_rows([(3, None, T0, T0 + timedelta(minutes=5)), (2, "WARNING", T0, T0 + timedelta(hours=1))]),
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed_dir}/part={i}")
+    stream = S.alert_feed_stream(spark, f"{feed_dir}/*", max_files_per_trigger=1)
+    S.start_status_counts(stream, f"{base}/counts", f"{base}/ck").awaitTermination()
+    S.start_alert_ingest(stream, f"{base}/table", f"{base}/ck2").awaitTermination()
+    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
+    assert counts == {"CRITICAL": 1, "RESOLVED": 1, None: 1}
+    table = {r.alert_id: r.alert_status for r in S.alert_table(spark, f"{base}/table").read().collect()}
+    assert table == {1: "CRITICAL", 2: "RESOLVED", 3: None}
+    assert spark.read.parquet(f"{base}/counts/log").select("batch_id").distinct().count() == 3
