@@ -4,7 +4,7 @@ import pytest
 
 from hydroframe.plans.dashboard import load_all_tables
 from hydroframe.schemas import RAW_SCHEMAS, TABLE_NAMES
-from hydroframe.sources.jdbc import read_jdbc, redacted
+from hydroframe.sources.jdbc import jdbc_options, read_jdbc, redacted
 from hydroframe.sources.sql import run_sql
 from hydroframe.sources.tables import load_tables
 
@@ -48,3 +48,15 @@ def test_reload_sees_rows_written_since(spark, tmp_path):
     spark.createDataFrame([(2, "b", "S", "D", "Tank", "6", 1.0, 1.0, None)], schema).write.mode("append").parquet(str(path))
     again = load_tables(spark, str(tmp_path), names=["water_sources"])["water_sources"]
     assert again.count() == 2
+
+
+def test_jdbc_options_partition_and_secure_defaults():
+    # made-up connection details
+    opts = jdbc_options("jdbc:postgresql://db.example:5432/water", "water_sources",
+                        {"user": "reader", "password": "not-a-real-secret"}, "source_id", 1, 1000, 8)
+    assert opts["sslmode"] == "require" and opts["connectTimeout"] == "10"
+    assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == (
+        "source_id", "1", "1000", "8")
+    assert "not-a-real-secret" not in opts["url"]
+    plain = jdbc_options("jdbc:postgresql://db.example/water?sslmode=disable", "t", require_ssl=True)
+    assert "sslmode" not in plain and "partitionColumn" not in plain
