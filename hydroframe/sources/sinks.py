@@ -28,7 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="hydroframe-")
-        spark.conf.set(_CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
