@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hydroframe.functions import add_report_stamp
 from hydroframe.plans import dashboard
 from hydroframe.schemas import REFRESH_SECONDS
 
@@ -51,6 +53,7 @@ class DashboardRefresher:
         self.tables_dir = tables_dir
         self.interval_s = interval_s
         self.loaded_at: float | None = None
+        self.refreshed_at_utc: datetime | None = None
         self._results: dict[str, DataFrame] = {}
 
     def refresh(self) -> dict[str, DataFrame]:
@@ -58,6 +61,7 @@ class DashboardRefresher:
         self.spark.catalog.clearCache()
         self._results = {name: job(self.spark, self.tables_dir) for name, job in DASHBOARD_RESULTS.items()}
         self.loaded_at = time.monotonic()
+        self.refreshed_at_utc = datetime.now(timezone.utc)
         return self._results
 
     def results(self) -> dict[str, DataFrame]:
@@ -76,15 +80,22 @@ class DashboardRefresher:
                 time.sleep(self.interval_s)
 
 
-def result_sizes(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per result: its name and row count, computed on the cluster."""
+def result_sizes(results: dict[str, DataFrame], as_of_utc: datetime | None = None) -> DataFrame:
+    """One row per result: its name and row count, computed on the cluster.
+
+    With ``as_of_utc`` each row also carries the refresh time as India
+    Standard Time text, as the dashboard footer shows it.
+    """
     out = None
     for name, df in results.items():
         one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("result"), "n_rows")
         out = one if out is None else out.unionByName(one)
-    return out.select("result", F.col("n_rows").cast(T.LongType()).alias("n_rows"))
+    out = out.select("result", F.col("n_rows").cast(T.LongType()).alias("n_rows"))
+    return add_report_stamp(out, as_of_utc, "refreshed_at") if as_of_utc is not None else out
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One on-demand refresh: every dashboard result rebuilt, with its row count."""
-    return result_sizes(DashboardRefresher(spark, tables_dir).refresh())
+    """One on-demand refresh: every dashboard result rebuilt, its row count and the refresh time."""
+    refresher = DashboardRefresher(spark, tables_dir)
+    results = refresher.refresh()
+    return result_sizes(results, refresher.refreshed_at_utc)
