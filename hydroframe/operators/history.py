@@ -144,8 +144,8 @@ def rainfall_anomaly(rain_dedup: DataFrame) -> DataFrame:
     w = Window.partitionBy("district_name", "season")
     out = g.select("district_name", "record_year", "season", (F.col("s") / F.col("n")).alias("avg_cm"),
                    (F.sum("s").over(w) / F.sum("n").over(w)).alias("long_term_cm"))
-    return out.withColumn("anomaly_pct", F.when(F.col("long_term_cm") != 0.0,
-                                                100.0 * (F.col("avg_cm") - F.col("long_term_cm")) / F.col("long_term_cm")))
+    lt = F.col("long_term_cm")
+    return out.withColumn("anomaly_pct", F.when(lt != 0.0, 100.0 * (F.col("avg_cm") - lt) / lt))
 
 
 def rainfall_season_pivot(rain_raw: DataFrame) -> DataFrame:

@@ -40,21 +40,21 @@ def prepared_where(spark: SparkSession, tables_dir: str, name: str, spec, mode:
     return _PREPARE[name](df) if name in _PREPARE else df
 
 
-def sources(spark, d):
+def sources(spark: SparkSession, d: str) -> DataFrame:
     return prepared(spark, d, schemas.WATER_SOURCES)
 
 
-def groundwater(spark, d):
+def groundwater(spark: SparkSession, d: str) -> DataFrame:
     return prepared(spark, d, schemas.GROUNDWATER)
 
 
-def rainfall(spark, d):
+def rainfall(spark: SparkSession, d: str) -> DataFrame:
     return prepared(spark, d, schemas.RAINFALL)
 
 
-def stations(spark, d):
+def stations(spark: SparkSession, d: str) -> DataFrame:
     return prepared(spark, d, schemas.STATIONS)
 
 
-def alerts(spark, d):
+def alerts(spark: SparkSession, d: str) -> DataFrame:
     return raw(spark, d, schemas.ALERTS)

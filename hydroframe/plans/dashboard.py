@@ -33,19 +33,19 @@ from hydroframe.sources.sinks import job_output_dir, write_table
 from hydroframe.sources.tables import load_tables
 
 
-def filtered_sources(spark, d, spec: SourceSpec = SourceSpec()) -> DataFrame:
+def filtered_sources(spark: SparkSession, d: str, spec: SourceSpec = SourceSpec()) -> DataFrame:
     return apply_filter(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec), spec)
 
 
-def filtered_rainfall(spark, d, spec: RainfallSpec = RainfallSpec()) -> DataFrame:
+def filtered_rainfall(spark: SparkSession, d: str, spec: RainfallSpec = RainfallSpec()) -> DataFrame:
     return apply_filter(common.prepared_where(spark, d, schemas.RAINFALL, spec), spec)
 
 
-def filtered_groundwater(spark, d, spec: GroundwaterSpec = GroundwaterSpec()) -> DataFrame:
+def filtered_groundwater(spark: SparkSession, d: str, spec: GroundwaterSpec = GroundwaterSpec()) -> DataFrame:
     return apply_filter(common.prepared_where(spark, d, schemas.GROUNDWATER, spec), spec)
 
 
-def filtered_stations(spark, d, spec: StationSpec = StationSpec()) -> DataFrame:
+def filtered_stations(spark: SparkSession, d: str, spec: StationSpec = StationSpec()) -> DataFrame:
     return apply_filter(common.prepared_where(spark, d, schemas.STATIONS, spec), spec)
 
 
@@ -75,96 +75,100 @@ def kpi_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def source_type_counts(spark, d):
+def source_type_counts(spark: SparkSession, d: str) -> DataFrame:
     return metrics.source_type_counts(filtered_sources(spark, d))
 
 
-def stress_counts(spark, d):
+def stress_counts(spark: SparkSession, d: str) -> DataFrame:
     return metrics.stress_counts(filtered_groundwater(spark, d))
 
 
-def risk_counts(spark, d):
+def risk_counts(spark: SparkSession, d: str) -> DataFrame:
     return metrics.risk_counts(filtered_sources(spark, d))
 
 
-def rainfall_by_season(spark, d):
+def rainfall_by_season(spark: SparkSession, d: str) -> DataFrame:
     return metrics.rainfall_by_season(filtered_rainfall(spark, d))
 
 
-def rainfall_trend(spark, d):
+def rainfall_trend(spark: SparkSession, d: str) -> DataFrame:
     return metrics.rainfall_trend(filtered_rainfall(spark, d))
 
 
-def groundwater_trend(spark, d):
+def groundwater_trend(spark: SparkSession, d: str) -> DataFrame:
     return metrics.groundwater_trend(filtered_groundwater(spark, d))
 
 
-def capacity_histogram(spark, d):
+def capacity_histogram(spark: SparkSession, d: str) -> DataFrame:
     return metrics.capacity_histogram(filtered_sources(spark, d))
 
 
-def ph_histogram(spark, d):
+def ph_histogram(spark: SparkSession, d: str) -> DataFrame:
     return metrics.ph_histogram(filtered_stations(spark, d))
 
 
-def water_quality_summary(spark, d):
+def water_quality_summary(spark: SparkSession, d: str) -> DataFrame:
     return metrics.water_quality_summary(filtered_stations(spark, d))
 
 
-def alert_counts(spark, d):
+def alert_counts(spark: SparkSession, d: str) -> DataFrame:
     return metrics.alert_counts(common.alerts(spark, d))
 
 
-def top_states_by_capacity(spark, d):
+def top_states_by_capacity(spark: SparkSession, d: str) -> DataFrame:
     return metrics.top_states_by_capacity(filtered_sources(spark, d))
 
 
-def station_preview(spark, d, n: int = 50):
+def station_preview(spark: SparkSession, d: str, n: int = 50) -> DataFrame:
     return metrics.station_preview(filtered_stations(spark, d), n)
 
 
-def extraction_vs_recharge(spark, d):
+def extraction_vs_recharge(spark: SparkSession, d: str) -> DataFrame:
     return metrics.extraction_vs_recharge(filtered_groundwater(spark, d))
 
 
-def list_alerts(spark, d):
+def list_alerts(spark: SparkSession, d: str) -> DataFrame:
     return metrics.list_alerts(common.alerts(spark, d))
 
 
-def filter_sources(spark, d):
+def filter_sources(spark: SparkSession, d: str) -> DataFrame:
     return filtered_sources(spark, d)
 
 
-def filter_rainfall(spark, d):
+def filter_rainfall(spark: SparkSession, d: str) -> DataFrame:
     return filtered_rainfall(spark, d)
 
 
-def filter_groundwater(spark, d):
+def filter_groundwater(spark: SparkSession, d: str) -> DataFrame:
     return filtered_groundwater(spark, d)
 
 
-def filter_stations(spark, d):
+def filter_stations(spark: SparkSession, d: str) -> DataFrame:
     return filtered_stations(spark, d)
 
 
-def search_sources_job(spark, d, spec: SourceSpec = SourceSpec(), limit: int | None = None):
+def search_sources_job(spark: SparkSession, d: str, spec: SourceSpec = SourceSpec(),
+        limit: int | None = None) -> DataFrame:
     return search_sources(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec, "search"), spec, limit)
 
 
-def search_rainfall_job(spark, d, spec: RainfallSpec = RainfallSpec(), limit: int | None = None):
+def search_rainfall_job(spark: SparkSession, d: str, spec: RainfallSpec = RainfallSpec(),
+        limit: int | None = None) -> DataFrame:
     return search_rainfall(common.prepared_where(spark, d, schemas.RAINFALL, spec, "search"), spec, limit)
 
 
-def search_groundwater_job(spark, d, spec: GroundwaterSpec = GroundwaterSpec(), limit: int | None = None):
+def search_groundwater_job(spark: SparkSession, d: str, spec: GroundwaterSpec = GroundwaterSpec(),
+        limit: int | None = None) -> DataFrame:
     return search_groundwater(common.prepared_where(spark, d, schemas.GROUNDWATER, spec, "search"), spec, limit)
 
 
-def search_stations_job(spark, d, spec: StationSpec = StationSpec(), limit: int | None = None):
+def search_stations_job(spark: SparkSession, d: str, spec: StationSpec = StationSpec(),
+        limit: int | None = None) -> DataFrame:
     return search_stations(common.prepared_where(spark, d, schemas.STATIONS, spec, "search"), spec, limit)
 
 
-def filter_summary_job(spark, d, source_spec=SourceSpec(), rainfall_spec=RainfallSpec(),
-                       groundwater_spec=GroundwaterSpec(), station_spec=StationSpec()):
+def filter_summary_job(spark: SparkSession, d: str, source_spec=SourceSpec(), rainfall_spec=RainfallSpec(),
+                       groundwater_spec=GroundwaterSpec(), station_spec=StationSpec()) -> DataFrame:
     return filter_summary([
         (schemas.WATER_SOURCES, common.sources(spark, d), source_spec),
         (schemas.RAINFALL, common.rainfall(spark, d), rainfall_spec),
@@ -173,27 +177,27 @@ def filter_summary_job(spark, d, source_spec=SourceSpec(), rainfall_spec=Rainfal
     ])
 
 
-def geolocated_sources(spark, d):
+def geolocated_sources(spark: SparkSession, d: str) -> DataFrame:
     return geo.geolocated(filtered_sources(spark, d))
 
 
-def map_markers(spark, d):
+def map_markers(spark: SparkSession, d: str) -> DataFrame:
     return geo.map_markers(geolocated_sources(spark, d))
 
 
-def map_center(spark, d):
+def map_center(spark: SparkSession, d: str) -> DataFrame:
     return geo.map_center(geolocated_sources(spark, d))
 
 
-def map_coverage(spark, d):
+def map_coverage(spark: SparkSession, d: str) -> DataFrame:
     return geo.map_coverage(filtered_sources(spark, d))
 
 
-def marker_clusters(spark, d):
+def marker_clusters(spark: SparkSession, d: str) -> DataFrame:
     return geo.marker_clusters(geolocated_sources(spark, d))
 
 
-def density_grid(spark, d):
+def density_grid(spark: SparkSession, d: str) -> DataFrame:
     return geo.density_grid(geolocated_sources(spark, d))
 
 
@@ -205,7 +209,7 @@ _MENUS = {
 }
 
 
-def filter_options(spark, d):
+def filter_options(spark: SparkSession, d: str) -> DataFrame:
     """Distinct stored values offered by every equality filter menu.
 
     One scan per table: the menu columns are stacked into (column, value)
@@ -224,7 +228,7 @@ def filter_options(spark, d):
     return out
 
 
-def distinct_years(spark, d):
+def distinct_years(spark: SparkSession, d: str) -> DataFrame:
     """Years offered by the two year menus, newest first."""
     out = None
     for table, col in ((schemas.RAINFALL, "record_year"), (schemas.GROUNDWATER, "assessment_year")):
@@ -234,7 +238,7 @@ def distinct_years(spark, d):
     return out
 
 
-def districts_in_state_job(spark, d, state: str | None = None):
+def districts_in_state_job(spark: SparkSession, d: str, state: str | None = None) -> DataFrame:
     """Districts offered for sources and for stations once ``state`` is chosen."""
     out = None
     for table, scol, dcol in ((schemas.WATER_SOURCES, "state", "district"),
@@ -245,12 +249,12 @@ def districts_in_state_job(spark, d, state: str | None = None):
     return out
 
 
-def scan_groundwater(spark, d):
+def scan_groundwater(spark: SparkSession, d: str) -> DataFrame:
     from hydroframe.sources.tables import scan_table
     return scan_table(spark, d, schemas.GROUNDWATER)
 
 
-def load_all_tables(spark, d, on_error: str = "raise"):
+def load_all_tables(spark: SparkSession, d: str, on_error: str = "raise") -> DataFrame:
     """Row and column counts of the five tables loaded as one set."""
     tables = load_tables(spark, d, on_error=on_error)
     out = None

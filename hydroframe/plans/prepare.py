@@ -13,17 +13,17 @@ def _publish(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return write_table(common.prepared(spark, tables_dir, name), job_output_dir(spark, f"prepared_{name}"))
 
 
-def prepare_water_sources(spark, d):
+def prepare_water_sources(spark: SparkSession, d: str) -> DataFrame:
     return _publish(spark, d, schemas.WATER_SOURCES)
 
 
-def prepare_groundwater(spark, d):
+def prepare_groundwater(spark: SparkSession, d: str) -> DataFrame:
     return _publish(spark, d, schemas.GROUNDWATER)
 
 
-def prepare_rainfall(spark, d):
+def prepare_rainfall(spark: SparkSession, d: str) -> DataFrame:
     return _publish(spark, d, schemas.RAINFALL)
 
 
-def prepare_stations(spark, d):
+def prepare_stations(spark: SparkSession, d: str) -> DataFrame:
     return _publish(spark, d, schemas.STATIONS)

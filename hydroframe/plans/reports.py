@@ -15,68 +15,68 @@ from hydroframe.plans.dashboard import filtered_sources
 from hydroframe.functions import coerce_measure
 
 
-def _latest(spark, d) -> DataFrame:
+def _latest(spark: SparkSession, d: str) -> DataFrame:
     return H.groundwater_latest(common.raw(spark, d, schemas.GROUNDWATER))
 
 
-def _rain_dedup(spark, d) -> DataFrame:
+def _rain_dedup(spark: SparkSession, d: str) -> DataFrame:
     return H.rainfall_dedupe(common.raw(spark, d, schemas.RAINFALL))
 
 
-def well_depth_slope(spark, d):
+def well_depth_slope(spark: SparkSession, d: str) -> DataFrame:
     return H.well_depth_slope(_latest(spark, d))
 
 
-def groundwater_year_change(spark, d):
+def groundwater_year_change(spark: SparkSession, d: str) -> DataFrame:
     return H.groundwater_year_change(_latest(spark, d))
 
 
-def district_year_water_balance(spark, d):
+def district_year_water_balance(spark: SparkSession, d: str) -> DataFrame:
     return H.district_year_water_balance(_latest(spark, d), _rain_dedup(spark, d))
 
 
-def rainfall_anomaly(spark, d):
+def rainfall_anomaly(spark: SparkSession, d: str) -> DataFrame:
     return H.rainfall_anomaly(_rain_dedup(spark, d))
 
 
-def rainfall_season_pivot(spark, d):
+def rainfall_season_pivot(spark: SparkSession, d: str) -> DataFrame:
     return H.rainfall_season_pivot(common.raw(spark, d, schemas.RAINFALL))
 
 
-def stress_by_district_year(spark, d):
+def stress_by_district_year(spark: SparkSession, d: str) -> DataFrame:
     return H.stress_by_district_year(common.raw(spark, d, schemas.GROUNDWATER))
 
 
-def depth_forecast(spark, d):
+def depth_forecast(spark: SparkSession, d: str) -> DataFrame:
     return H.depth_forecast(_latest(spark, d), _rain_dedup(spark, d))
 
 
-def alerts_by_station(spark, d):
+def alerts_by_station(spark: SparkSession, d: str) -> DataFrame:
     return A.alerts_by_station(common.alerts(spark, d), common.raw(spark, d, schemas.STATIONS))
 
 
-def top_alerting_stations(spark, d):
+def top_alerting_stations(spark: SparkSession, d: str) -> DataFrame:
     return A.top_alerting_stations(common.alerts(spark, d), common.raw(spark, d, schemas.STATIONS))
 
 
-def critical_escalations(spark, d):
+def critical_escalations(spark: SparkSession, d: str) -> DataFrame:
     return A.critical_escalations(common.alerts(spark, d))
 
 
-def late_alerts(spark, d):
+def late_alerts(spark: SparkSession, d: str) -> DataFrame:
     return A.late_alerts(common.alerts(spark, d))
 
 
-def low_storage_alert_check(spark, d):
+def low_storage_alert_check(spark: SparkSession, d: str) -> DataFrame:
     return A.low_storage_alert_check(common.alerts(spark, d), common.sources(spark, d))
 
 
-def state_scorecard(spark, d):
+def state_scorecard(spark: SparkSession, d: str) -> DataFrame:
     return A.state_scorecard(common.raw(spark, d, schemas.WATER_SOURCES), common.raw(spark, d, schemas.STATIONS),
                              common.alerts(spark, d))
 
 
-def quality_report(spark, d):
+def quality_report(spark: SparkSession, d: str) -> DataFrame:
     out = None
     for name in schemas.TABLE_NAMES:
         one = Q.column_profile(common.raw(spark, d, name), name, schemas.TEXT_MEASURES.get(name, ()))
@@ -93,7 +93,7 @@ def bad_measures(spark: SparkSession, d: str) -> DataFrame:
     return out
 
 
-def duplicate_loads_report(spark, d):
+def duplicate_loads_report(spark: SparkSession, d: str) -> DataFrame:
     gw = common.raw(spark, d, schemas.GROUNDWATER)
     rain = common.raw(spark, d, schemas.RAINFALL)
     al = common.alerts(spark, d)
@@ -103,7 +103,7 @@ def duplicate_loads_report(spark, d):
             .unionByName(Q.repeat_profile(al, schemas.ALERTS, ["alert_id"])))
 
 
-def district_name_variants(spark, d):
+def district_name_variants(spark: SparkSession, d: str) -> DataFrame:
     names = None
     for table, col in ((schemas.WATER_SOURCES, "district"), (schemas.GROUNDWATER, "district_name"),
                        (schemas.RAINFALL, "district_name"), (schemas.STATIONS, "district_name")):
@@ -112,34 +112,34 @@ def district_name_variants(spark, d):
     return Q.name_variants(names)
 
 
-def capacity_rollup_state_type(spark, d):
+def capacity_rollup_state_type(spark: SparkSession, d: str) -> DataFrame:
     return S.capacity_rollup_state_type(filtered_sources(spark, d))
 
 
-def risk_by_state(spark, d):
+def risk_by_state(spark: SparkSession, d: str) -> DataFrame:
     return S.risk_by_state(filtered_sources(spark, d))
 
 
-def approx_capacity_median_by_state(spark, d):
+def approx_capacity_median_by_state(spark: SparkSession, d: str) -> DataFrame:
     return S.approx_median_by(filtered_sources(spark, d), "state", "capacity_percent")
 
 
-def approx_depth_quantiles_by_year(spark, d):
+def approx_depth_quantiles_by_year(spark: SparkSession, d: str) -> DataFrame:
     gw = common.raw(spark, d, schemas.GROUNDWATER)
     depth = coerce_measure(gw, "avg_depth_meters")
     rows = gw.select("assessment_year", depth.alias("depth")).where((F.col("depth") >= 0.0) & (F.col("depth") <= 100.0))
     return S.approx_quantiles_by(rows, "assessment_year", "depth")
 
 
-def approx_wells_per_district(spark, d):
+def approx_wells_per_district(spark: SparkSession, d: str) -> DataFrame:
     return S.approx_distinct_by(common.raw(spark, d, schemas.GROUNDWATER), "district_name", "well_code", "n_wells")
 
 
-def unsafe_ph_stations(spark, d):
+def unsafe_ph_stations(spark: SparkSession, d: str) -> DataFrame:
     return S.unsafe_ph_stations(common.stations(spark, d))
 
 
-def source_regions_kmeans(spark, d, k: int = 8):
+def source_regions_kmeans(spark: SparkSession, d: str, k: int = 8) -> DataFrame:
     from hydroframe.operators.regions import source_regions
     from hydroframe.plans.dashboard import geolocated_sources
     return source_regions(geolocated_sources(spark, d), k=k)
@@ -154,7 +154,7 @@ GROUP BY state
 """
 
 
-def run_sql_report(spark, d, source_type: str = "Reservoir", min_capacity: float = 0.0):
+def run_sql_report(spark: SparkSession, d: str, source_type: str = "Reservoir", min_capacity: float = 0.0) -> DataFrame:
     """Caller SQL with positional parameters over the prepared tables."""
     from hydroframe.sources.sql import run_sql
     tables = {schemas.WATER_SOURCES: common.sources(spark, d), schemas.GROUNDWATER: common.groundwater(spark, d),
@@ -163,13 +163,13 @@ def run_sql_report(spark, d, source_type: str = "Reservoir", min_capacity: float
     return run_sql(spark, SOURCES_OF_TYPE_BY_STATE_SQL, [source_type, min_capacity], tables)
 
 
-def station_reading_staleness(spark, d):
+def station_reading_staleness(spark: SparkSession, d: str) -> DataFrame:
     return S.station_reading_staleness(common.raw(spark, d, schemas.STATIONS))
 
 
-def extraction_stage_by_district(spark, d):
+def extraction_stage_by_district(spark: SparkSession, d: str) -> DataFrame:
     return S.extraction_stage_by_district(_latest(spark, d))
 
 
-def open_alerts_by_type(spark, d):
+def open_alerts_by_type(spark: SparkSession, d: str) -> DataFrame:
     return A.open_alerts_by_type(common.alerts(spark, d))
