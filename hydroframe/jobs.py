@@ -86,6 +86,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_reading_staleness": reports.station_reading_staleness,
     "extraction_stage_by_district": reports.extraction_stage_by_district,
     "open_alerts_by_type": reports.open_alerts_by_type,
+    "alert_resolution_times": reports.alert_resolution_times,
+    "monsoon_departure": reports.monsoon_departure,
     "source_regions_kmeans": reports.source_regions_kmeans,
     "run_sql": reports.run_sql_report,
     "alerts_stream_ingest": streams.alerts_stream_ingest,

@@ -184,3 +184,26 @@ def open_alerts_by_type(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_open"),
         F.count_if(F.col("alert_status") == "CRITICAL").cast(T.LongType()).alias("n_open_critical"),
         F.min("raised_at").alias("oldest_open_raised_at"))
+
+
+def alert_resolution_times(alerts: DataFrame) -> DataFrame:
+    """Per alert type: alerts, those resolved, the unresolved share and time to resolve.
+
+    An alert is resolved once any delivery says exactly 'RESOLVED'; the time
+    to resolve runs from its raise time (first delivery) to the earliest such
+    delivery, in minutes.  Both steps are keyed aggregates, per alert then per
+    type, so a busy alert type never gathers raw deliveries in one task.
+    """
+    per_alert = alerts.groupBy("alert_id").agg(
+        F.min(F.struct("received_at", "alert_type", "raised_at")).alias("_first"),
+        F.min(F.when(F.col("alert_status") == "RESOLVED", F.col("received_at"))).alias("resolved_at"),
+    )
+    minutes = (F.unix_micros("resolved_at") - F.unix_micros("_first.raised_at")) / F.lit(60_000_000.0)
+    return (per_alert.groupBy(F.col("_first.alert_type").alias("alert_type"))
+            .agg(F.count(F.lit(1)).alias("n_alerts"),
+                 F.count("resolved_at").alias("n_resolved"),
+                 F.avg(minutes).alias("avg_minutes_to_resolve"),
+                 F.max(minutes).alias("max_minutes_to_resolve"))
+            .select("alert_type", "n_alerts", "n_resolved",
+                    (1.0 - F.col("n_resolved") / F.col("n_alerts")).alias("unresolved_share"),
+                    "avg_minutes_to_resolve", "max_minutes_to_resolve"))

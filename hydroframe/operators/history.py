@@ -218,3 +218,30 @@ def depth_forecast(latest: DataFrame, rain_dedup: DataFrame) -> DataFrame:
         forecast.alias("forecast_depth_m"), method.alias("method"),
     )
 
+
+
+# Departure classes of seasonal rainfall from its long-term mean, in percent:
+# 60 or more Large excess, 20 to 60 Excess, above -20 Normal, above -60
+# Deficient, above -100 Large deficient, -100 (no rain at all) No rain.
+DEPARTURE_CLASSES = ((60.0, "Large excess"), (20.0, "Excess"), (-20.0, "Normal"), (-60.0, "Deficient"),
+                     (-100.0, "Large deficient"))
+
+
+def monsoon_departure(rain_dedup: DataFrame) -> DataFrame:
+    """Each district's monsoon rainfall per year against its long-term monsoon mean.
+
+    Uses de-duplicated reports whose season is exactly 'Monsoon' with a
+    coerced rainfall in [0, 500].  The departure is the percentage difference
+    of the year's mean from the district's mean over all its monsoon reports,
+    classed by :data:`DEPARTURE_CLASSES` (the lower edges are inclusive except
+    Normal's, which is exclusive); a year with no monsoon rain at all is No rain.
+    """
+    anomaly = rainfall_anomaly(rain_dedup.where(F.col("season") == "Monsoon"))
+    avg, lt = F.col("avg_cm"), F.col("long_term_cm")
+    # written so that a dry year (mean 0) departs by exactly -100 %
+    d = F.when(lt != 0.0, 100.0 * avg / lt - 100.0)
+    cls = (F.when(d.isNull(), None).when(avg == 0.0, "No rain").when(d >= 60.0, "Large excess")
+           .when(d >= 20.0, "Excess").when(d > -20.0, "Normal").when(d > -60.0, "Deficient")
+           .otherwise("Large deficient"))
+    return anomaly.select("district_name", "record_year", avg.alias("monsoon_cm"), lt.alias("long_term_monsoon_cm"),
+                          d.alias("departure_pct"), cls.alias("departure_class"))

@@ -486,6 +486,33 @@ SELECT alert_type, count(*) AS n_open, count(*) FILTER (WHERE alert_status = 'CR
        min(raised_at) AS oldest_open_raised_at
 FROM latest_alert WHERE alert_status IS NULL OR alert_status <> 'RESOLVED' GROUP BY alert_type""")
 
+ALERT_RESOLUTION_TIMES_SQL = """
+SELECT alert_type, count(*) AS n_alerts, count(resolved_at) AS n_resolved,
+       1.0 - count(resolved_at) / count(*) AS unresolved_share,
+       avg((epoch_us(resolved_at) - epoch_us(raised_at)) / 60000000.0) AS avg_minutes_to_resolve,
+       max((epoch_us(resolved_at) - epoch_us(raised_at)) / 60000000.0) AS max_minutes_to_resolve
+FROM (SELECT alert_id, arg_min(alert_type, received_at) AS alert_type, arg_min(raised_at, received_at) AS raised_at,
+             min(received_at) FILTER (WHERE alert_status = 'RESOLVED') AS resolved_at
+      FROM active_alerts GROUP BY alert_id)
+GROUP BY alert_type"""
+
+MONSOON_DEPARTURE_SQL = _with(f"""
+SELECT district_name, record_year, avg_cm AS monsoon_cm, long_term_cm AS long_term_monsoon_cm,
+       anomaly_pct AS departure_pct,
+       CASE WHEN anomaly_pct IS NULL THEN NULL WHEN avg_cm = 0 THEN 'No rain'
+            WHEN anomaly_pct >= 60 THEN 'Large excess' WHEN anomaly_pct >= 20 THEN 'Excess'
+            WHEN anomaly_pct > -20 THEN 'Normal' WHEN anomaly_pct > -60 THEN 'Deficient'
+            ELSE 'Large deficient' END AS departure_class
+FROM (SELECT district_name, record_year, avg_cm, long_term_cm,
+             CASE WHEN long_term_cm <> 0 THEN 100.0 * avg_cm / long_term_cm - 100.0 END AS anomaly_pct
+      FROM (SELECT district_name, record_year, s / n AS avg_cm,
+                   sum(s) OVER (PARTITION BY district_name) / sum(n) OVER (PARTITION BY district_name) AS long_term_cm
+            FROM (SELECT district_name, record_year, sum(cm) AS s, count(*) AS n
+                  FROM (SELECT district_name, record_year, season, {_num('rainfall_cm')} AS cm FROM rdd)
+                  WHERE district_name IS NOT NULL AND record_year IS NOT NULL AND season = 'Monsoon'
+                        AND cm BETWEEN 0 AND 500
+                  GROUP BY 1, 2)))""")
+
 ALERTS_STREAM_INGEST_SQL = _with("SELECT * FROM latest_alert")
 
 ALERT_STATUS_STREAM_COUNTS_SQL = _with(

@@ -173,3 +173,11 @@ def extraction_stage_by_district(spark: SparkSession, d: str) -> DataFrame:
 
 def open_alerts_by_type(spark: SparkSession, d: str) -> DataFrame:
     return A.open_alerts_by_type(common.alerts(spark, d))
+
+
+def alert_resolution_times(spark: SparkSession, d: str) -> DataFrame:
+    return A.alert_resolution_times(common.alerts(spark, d))
+
+
+def monsoon_departure(spark: SparkSession, d: str) -> DataFrame:
+    return H.monsoon_departure(_rain_dedup(spark, d))
