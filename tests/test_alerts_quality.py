@@ -108,3 +108,17 @@ def test_name_variants_against_python(spark):
         counts = Counter(spellings)
         canonical = sorted(counts, key=lambda s: (-counts[s], s.encode()))[0]
         assert (out[key].n_variants, out[key].n_rows, out[key].canonical) == (len(counts), len(spellings), canonical)
+
+
+def test_resolution_times_per_type(spark):
+    al = alert_df(spark, [
+        (1, 10, None, "PH", "WARNING", T0, T0 + M),
+        (1, 10, None, "PH", "RESOLVED", T0, T0 + 30 * M),
+        (1, 10, None, "PH", "RESOLVED", T0, T0 + 50 * M),
+        (2, 10, None, "PH", "CRITICAL", T0, T0 + M),
+        (3, None, 20, "LOW", "resolved", T0, T0 + M),
+    ])
+    out = {r.alert_type: r for r in A.alert_resolution_times(al).collect()}
+    assert (out["PH"].n_alerts, out["PH"].n_resolved, out["PH"].unresolved_share) == (2, 1, 0.5)
+    assert out["PH"].avg_minutes_to_resolve == 30.0 and out["PH"].max_minutes_to_resolve == 30.0
+    assert (out["LOW"].n_resolved, out["LOW"].avg_minutes_to_resolve) == (0, None)

@@ -140,3 +140,14 @@ def test_missing_columns_give_null_or_zero(spark):
     assert tuple(row) == (1, None, None, 0)
     al = spark.createDataFrame([(1,), (2,)], "alert_id long")
     assert tuple(M.alert_counts(al).first()) == (0, 0, 2)
+
+
+def test_monsoon_departure_classes(spark):
+    # district D: yearly monsoon means 0, 50, 100, 150, 200 cm around a long-term mean of 100
+    rows = [(i, "D", 2000 + i, "Monsoon", str(v), T0) for i, v in enumerate([0, 50, 100, 150, 200])]
+    rows += [(9, "D", 2001, "monsoon", "999", T0), (10, "D", 2002, "Monsoon", "n/a", T0)]
+    rain = spark.createDataFrame(rows, RAW_SCHEMAS["rainfall_history"])
+    out = {r.record_year: (r.departure_pct, r.departure_class)
+           for r in H.monsoon_departure(H.rainfall_dedupe(rain)).collect()}
+    assert out == {2000: (-100.0, "No rain"), 2001: (-50.0, "Deficient"), 2002: (0.0, "Normal"),
+                   2003: (50.0, "Excess"), 2004: (100.0, "Large excess")}
