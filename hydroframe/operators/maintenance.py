@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,14 @@ def rows_per_year(spark: SparkSession, path: str, year_col: str, table_name: str
 
 
 class KeyedUpsertTable:
-    """A table keyed by ``key`` where the row with the greatest ``order_col`` wins."""
+    """A table keyed by ``key`` where the row with the greatest ``order_col`` wins.
+
+    Layout under ``path``: ``log/batch_id=<id>`` holds each merged batch
+    (already reduced to one row per key), and ``snapshot/upto=<id>`` holds the
+    table resolved over every batch up to ``<id>``.  A read takes the newest
+    snapshot and only the batches after it, so old batches are pruned by
+    partition and reads stay proportional to the table plus recent changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str, order_col: str):
         self.spark = spark
@@ -55,12 +63,37 @@ class KeyedUpsertTable:
         newest = latest_by(batch, self.key, self.order_col)
         newest.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={int(batch_id)}")
 
+    def _log(self) -> DataFrame:
+        return self.spark.read.option("basePath", f"{self.path}/log").parquet(f"{self.path}/log/batch_id=*")
+
+    def _snapshot_upto(self) -> int | None:
+        return newest_partition(self.spark, f"{self.path}/snapshot", "upto")
+
+    def _rows_through(self, last_batch: int | None = None) -> DataFrame:
+        upto = self._snapshot_upto()
+        log = self._log()
+        if last_batch is not None:
+            log = log.where(F.col("batch_id") <= last_batch)
+        if upto is None:
+            return log.drop("batch_id")
+        snap = self.spark.read.parquet(f"{self.path}/snapshot").where(F.col("upto") == upto).drop("upto")
+        return snap.unionByName(log.where(F.col("batch_id") > upto).drop("batch_id"))
+
     def read(self) -> DataFrame:
         """Current table: one row per key, the newest across all merged batches."""
-        log = self.spark.read.option("basePath", f"{self.path}/log").parquet(f"{self.path}/log/batch_id=*")
-        return latest_by(log.drop("batch_id"), self.key, self.order_col)
-
-    def compact(self, snapshot_path: str) -> DataFrame:
-        """Write the resolved table to ``snapshot_path`` and return it read back."""
-        self.read().write.mode("overwrite").parquet(snapshot_path)
-        return self.spark.read.parquet(snapshot_path)
+        return latest_by(self._rows_through(), self.key, self.order_col)
+
+    def compact(self) -> int:
+        """Fold every merged batch into a new snapshot; returns the last batch id it covers."""
+        last = self._log().agg(F.max("batch_id")).first()[0]
+        resolved = latest_by(self._rows_through(last), self.key, self.order_col)
+        resolved.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={int(last)}")
+        return int(last)
+
+
+def newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
+    """Greatest value of the partition ``column`` under ``path``; None if nothing is there."""
+    try:
+        return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    except AnalysisException:
+        return None

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hydroframe.operators.maintenance import KeyedUpsertTable
+from hydroframe.operators.maintenance import KeyedUpsertTable, newest_partition
 from hydroframe.schemas import ALERTS, RAW_SCHEMAS
 
 
@@ -141,11 +141,34 @@ def start_status_counts(feed: DataFrame, out_path: str, checkpoint: str, availab
     return _start(changes, log_changes, checkpoint, "append", available_now, processing_time)
 
 
+def _status_deltas(spark: SparkSession, out_path: str, last_batch: int | None = None) -> DataFrame:
+    log = (spark.read.option("basePath", f"{out_path}/log").schema("alert_status string, delta long, batch_id long")
+           .parquet(f"{out_path}/log/batch_id=*"))
+    if last_batch is not None:
+        log = log.where(F.col("batch_id") <= last_batch)
+    upto = newest_partition(spark, f"{out_path}/snapshot", "upto")
+    if upto is None:
+        return log.select("alert_status", "delta")
+    snap = spark.read.parquet(f"{out_path}/snapshot").where(F.col("upto") == upto).select("alert_status", "delta")
+    return snap.unionByName(log.where(F.col("batch_id") > upto).select("alert_status", "delta"))
+
+
 def read_status_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current alerts per status (exact text; NULL status is its own row)."""
-    log = spark.read.schema("alert_status string, delta long").parquet(f"{out_path}/log/batch_id=*")
-    return (log.groupBy("alert_status").agg(F.sum("delta").cast(T.LongType()).alias("n_alerts"))
-            .where(F.col("n_alerts") > 0))
+    """Current alerts per status (exact text; NULL status is its own row).
+
+    The newest snapshot plus the changes logged after it, summed per status.
+    """
+    return (_status_deltas(spark, out_path).groupBy("alert_status")
+            .agg(F.sum("delta").cast(T.LongType()).alias("n_alerts")).where(F.col("n_alerts") > 0))
+
+
+def compact_status_counts(spark: SparkSession, out_path: str) -> int:
+    """Fold the logged changes into a snapshot of counts; returns the last batch id covered."""
+    last = spark.read.parquet(f"{out_path}/log").agg(F.max("batch_id")).first()[0]
+    counts = (_status_deltas(spark, out_path, int(last)).groupBy("alert_status")
+              .agg(F.sum("delta").cast(T.LongType()).alias("delta")))
+    counts.write.mode("overwrite").parquet(f"{out_path}/snapshot/upto={int(last)}")
+    return int(last)
 
 
 # --- alerts raised per hour and type ---------------------------------------------------

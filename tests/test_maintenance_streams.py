@@ -152,3 +152,35 @@ def test_out_of_order_deliveries_over_many_batches(spark):
     table = {r.alert_id: r.alert_status for r in S.alert_table(spark, f"{base}/table").read().collect()}
     assert table == {1: "CRITICAL", 2: "RESOLVED", 3: None}
     assert spark.read.parquet(f"{base}/counts/log").select("batch_id").distinct().count() == 3
+
+
+def test_compaction_keeps_answers_and_prunes_old_batches(spark):
+    table = KeyedUpsertTable(spark, f"{_scratch()}/t", "id", "updated_at")
+    schema = "id long, v string, updated_at timestamp"
+    table.merge(spark.createDataFrame([(1, "a", T0), (2, "b", T0)], schema), 1)
+    table.merge(spark.createDataFrame([(1, "c", T0 + timedelta(days=1))], schema), 2)
+    assert table.compact() == 2
+    table.merge(spark.createDataFrame([(2, "d", T0 + timedelta(days=1)), (1, "old", T0)], schema), 3)
+    assert sorted((r.id, r.v) for r in table.read().collect()) == [(1, "c"), (2, "d")]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 2)" in plan
+    table.merge(spark.createDataFrame([(3, "e", T0)], schema), 4)
+    assert table.compact() == 4
+    assert sorted((r.id, r.v) for r in table.read().collect()) == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_status_count_compaction(spark):
+    base = _scratch()
+    feed_dir = f"{base}/feed"
+    schema = RAW_SCHEMAS["active_alerts"]
+    # made-up deliveries
+    first = _alert_rows([(1, "WARNING", T0, T0 + timedelta(minutes=1)), (2, "INFO", T0, T0 + timedelta(minutes=1))])
+    second = _alert_rows([(1, "CRITICAL", T0, T0 + timedelta(hours=1))])
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{feed_dir}/part=1")
+    S.start_status_counts(S.alert_feed_stream(spark, f"{feed_dir}/*"), f"{base}/counts", f"{base}/ck").awaitTermination()
+    assert S.compact_status_counts(spark, f"{base}/counts") == 0
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{feed_dir}/part=2")
+    S.start_status_counts(S.alert_feed_stream(spark, f"{feed_dir}/*"), f"{base}/counts", f"{base}/ck").awaitTermination()
+    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
+    assert counts == {"CRITICAL": 1, "INFO": 1}
