@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,7 +39,9 @@ def test_coercion_matches_python_reading(spark, texts):
     assert got == [python_reading(t) for t in texts]
 
 
-def test_name_variants_job_matches_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_name_variants_job_matches_python(spark, data_root, which):
+    sf001 = str(data_root / which)
     names = []
     for table, col in ((WATER_SOURCES, "district"), (GROUNDWATER, "district_name"), (RAINFALL, "district_name"),
                        (STATIONS, "district_name")):
