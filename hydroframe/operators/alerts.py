@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hydroframe.functions import coerce_measure, risk_level
 from hydroframe.operators.history import latest_by
+from hydroframe.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
 from hydroframe.schemas import ALERT_STATUSES
 
 _MICROS_PER_SECOND = 1_000_000
@@ -96,17 +97,19 @@ def late_alerts(alerts: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     )
 
 
-def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFrame) -> DataFrame:
+def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFrame,
+                        hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Every delivery with ``reason``: NULL when valid, else the first failed check.
 
     Checks in order: no target id, unknown station, unknown source, status not
     one of the four exact codes, received before raised.  The id tables are
     reduced to their distinct keys before the left joins, so deliveries are
-    never multiplied.
+    never multiplied, and the joins are salted on hot ids.
     """
     st = stations.select("station_id").distinct().withColumn("_st", F.lit(True))
     so = sources.select("source_id").distinct().withColumn("_so", F.lit(True))
-    j = alerts.join(st, "station_id", "left").join(so, "source_id", "left")
+    j = salted_join(salted_join(alerts, st, "station_id", "left", hot_rows, salts), so, "source_id", "left",
+                    hot_rows, salts)
     status_ok = F.coalesce(F.col("alert_status").isin(*ALERT_STATUSES), F.lit(False))
     reason = (F.when(F.col("station_id").isNull() & F.col("source_id").isNull(), F.lit("no_target"))
               .when(F.col("station_id").isNotNull() & F.col("_st").isNull(), F.lit("unknown_station"))
@@ -116,12 +119,17 @@ def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFra
     return j.select(*alerts.columns, reason.alias("reason"))
 
 
-def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame) -> DataFrame:
-    """Latest LOW_STORAGE alerts beside their source's capacity and risk band."""
+def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame,
+                            hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Latest LOW_STORAGE alerts beside their source's capacity and risk band.
+
+    The join is salted, so a source drawing a large share of the alerts is
+    spread over several tasks.
+    """
     low = latest_deliveries(alerts.where(F.col("alert_type") == "LOW_STORAGE"),
                             ["source_id", "alert_status"]).where(F.col("source_id").isNotNull())
     src = sources_prepared.select("source_id", "capacity_percent", "risk_level")
-    return low.join(src, "source_id").select(
+    return salted_join(low, src, "source_id", "inner", hot_rows, salts).select(
         "alert_id", "source_id", "alert_status", "capacity_percent", "risk_level",
         F.coalesce((F.col("alert_status") == "CRITICAL")
                    & ~F.coalesce(F.col("risk_level") == "Critical", F.lit(False)), F.lit(False)).alias("mismatch"))

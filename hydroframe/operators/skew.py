@@ -1,0 +1,51 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A join against a table with one row per key (stations, sources) shuffles the
+many-rows side by that key, so a station or source with a third of all alerts
+would put a third of the rows in one task.  ``salted_join`` finds such hot
+keys first (a partial aggregate over the key column only), spreads their rows
+over ``salts`` sub-keys by a hash of the row, and copies the matching right
+row once per sub-key.  Cold keys join as usual with sub-key 0.
+
+The hot-key list has at most ``rows / hot_rows`` entries, so broadcasting it
+is bounded by construction; the copied right rows number at most
+``salts * len(hot keys)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Non-NULL keys of ``df`` with at least ``hot_rows`` rows."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= hot_rows).select(key, F.lit(True).alias("_hot")))
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``left.join(right, key, how)`` for a ``right`` with at most one row per key.
+
+    ``how`` is ``inner`` or ``left``.  The result has the columns and rows of
+    the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = F.broadcast(hot_keys(left, key, hot_rows))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    salted_left = (left.join(hot, key, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+                               .otherwise(F.lit(0)).cast(T.IntegerType()))
+                   .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = (right.join(hot, key, "left")
+                    .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    joined = salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    right_cols = [c for c in right.columns if c != key]
+    return joined.select(*left.columns, *right_cols)
