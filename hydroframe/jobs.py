@@ -4,6 +4,11 @@
 
 runs job NAME over the Parquet tables in TABLES_DIR and writes its result
 to OUTPUT_DIR (or shows the first rows).
+
+    python -m hydroframe --refresh-every SECONDS TABLES_DIR OUTPUT_DIR
+
+rebuilds every dashboard result from the tables every SECONDS seconds and
+writes each under OUTPUT_DIR/<result>, until stopped.
 """
 
 from __future__ import annotations
@@ -98,6 +103,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str]) -> int:
+    if len(argv) == 4 and argv[0] == "--refresh-every":
+        from hydroframe.session import build_session
+        refresh.refresh_forever(build_session(), argv[2], argv[3], float(argv[1]))
+        return 0
     if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__)
         print("jobs:", ", ".join(sorted(JOBS)))

@@ -94,6 +94,18 @@ def result_sizes(results: dict[str, DataFrame], as_of_utc: datetime | None = Non
     return add_report_stamp(out, as_of_utc, "refreshed_at") if as_of_utc is not None else out
 
 
+def publish_results(results: dict[str, DataFrame], out_dir: str) -> None:
+    """Write every result under ``out_dir/<name>``, replacing the previous cycle's."""
+    for name, df in results.items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
+def refresh_forever(spark: SparkSession, tables_dir: str, out_dir: str, interval_s: float = REFRESH_SECONDS,
+                    cycles: int | None = None) -> None:
+    """Entry point of a dashboard backend: rebuild and publish every result each interval."""
+    DashboardRefresher(spark, tables_dir, interval_s).run(lambda r: publish_results(r, out_dir), cycles)
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One on-demand refresh: every dashboard result rebuilt, its row count and the refresh time."""
     refresher = DashboardRefresher(spark, tables_dir)

@@ -84,3 +84,12 @@ def test_stamp_as_of_in_india_time(spark):
     at = datetime(2024, 3, 1, 18, 45, 30, tzinfo=timezone.utc)
     df = spark.createDataFrame([(at,)], "ts timestamp")
     assert df.select(stamp_as_of(df.ts)).first()[0] == "2024-03-02 00:15:30 IST"
+
+
+def test_refresh_loop_publishes_every_result(spark, sf001, tmp_path):
+    from hydroframe.plans.refresh import refresh_forever
+
+    refresh_forever(spark, sf001, str(tmp_path / "out"), interval_s=0, cycles=1)
+    published = sorted(p.name for p in (tmp_path / "out").iterdir())
+    assert published == sorted(DASHBOARD_RESULTS)
+    assert spark.read.parquet(str(tmp_path / "out" / "risk_counts")).count() == 3
