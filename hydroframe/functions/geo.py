@@ -21,11 +21,13 @@ def _world_px(zoom: int) -> float:
 
 
 def mercator_cell_x(lon: Column | str, zoom: int, cell_px: int) -> Column:
+    """Grid column of a longitude at ``zoom`` for cells of ``cell_px`` pixels."""
     c = F.col(lon) if isinstance(lon, str) else lon
     return F.floor((c + 180.0) / 360.0 * _world_px(zoom) / cell_px).cast("bigint")
 
 
 def mercator_cell_y(lat: Column | str, zoom: int, cell_px: int) -> Column:
+    """Grid row of a latitude (clamped to the Mercator limit) at ``zoom`` for ``cell_px`` cells."""
     c = F.col(lat) if isinstance(lat, str) else lat
     clamped = F.least(F.greatest(c, F.lit(-MERCATOR_MAX_LAT)), F.lit(MERCATOR_MAX_LAT))
     merc = F.log(F.tan(F.lit(math.pi / 4) + F.radians(clamped) / 2.0))

@@ -103,6 +103,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str]) -> int:
+    """Run the command line; returns the exit status."""
     if len(argv) == 4 and argv[0] == "--refresh-every":
         from hydroframe.session import build_session
         refresh.refresh_forever(build_session(), argv[2], argv[3], float(argv[1]))
@@ -122,6 +123,7 @@ def main(argv: list[str]) -> int:
 
 
 def cli() -> None:
+    """Console entry point."""
     sys.exit(main(sys.argv[1:]))
 
 

@@ -176,6 +176,7 @@ def state_scorecard(sources_raw: DataFrame, stations_raw: DataFrame, alerts: Dat
 
 
 def attach_risk(sources_raw: DataFrame) -> DataFrame:
+    """Source ids with their numeric capacity and risk band."""
     cap = coerce_measure(sources_raw, "capacity_percent")
     return sources_raw.select("source_id", cap.alias("capacity_percent"), risk_level(cap).alias("risk_level"))
 

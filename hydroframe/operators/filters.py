@@ -59,6 +59,7 @@ def _num(x: float) -> str:
 
 @dataclass(frozen=True)
 class SourceSpec(_Spec):
+    """Source filter: state, district, type and risk equalities and a capacity range in %."""
     state: str | None = None
     district: str | None = None
     source_type: str | None = None
@@ -72,6 +73,7 @@ class SourceSpec(_Spec):
 
 @dataclass(frozen=True)
 class RainfallSpec(_Spec):
+    """Rainfall filter: district, year, season and category equalities and a rainfall range in cm."""
     district: str | None = None
     year: int | None = None
     season: str | None = None
@@ -85,6 +87,7 @@ class RainfallSpec(_Spec):
 
 @dataclass(frozen=True)
 class GroundwaterSpec(_Spec):
+    """Groundwater filter: district, year and stress equalities; depth, extraction and recharge ranges."""
     district: str | None = None
     year: int | None = None
     stress: str | None = None
@@ -103,6 +106,7 @@ class GroundwaterSpec(_Spec):
 
 @dataclass(frozen=True)
 class StationSpec(_Spec):
+    """Station filter: state, district and status equalities; pH, oxygen and turbidity ranges."""
     state: str | None = None
     district: str | None = None
     status: str | None = None

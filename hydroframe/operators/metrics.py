@@ -42,10 +42,12 @@ def kpi_overview(src: DataFrame, rain: DataFrame, gw: DataFrame) -> DataFrame:
 
 
 def total_sources(src: DataFrame) -> DataFrame:
+    """Number of sources."""
     return src.agg(F.count(F.lit(1)).alias("total_sources"))
 
 
 def avg_capacity(src: DataFrame) -> DataFrame:
+    """Mean capacity; 0 over no rows."""
     return src.agg(_zero_if_null(F.avg("capacity_percent")).alias("avg_capacity"))
 
 
@@ -56,10 +58,12 @@ def critical_sources(src: DataFrame) -> DataFrame:
 
 
 def total_rainfall(rain: DataFrame) -> DataFrame:
+    """Total rainfall in cm; 0 over no rows."""
     return rain.agg(_zero_if_null(F.sum("rainfall_cm")).alias("total_rainfall"))
 
 
 def avg_groundwater_depth(gw: DataFrame) -> DataFrame:
+    """Mean depth to water; 0 over no rows."""
     return gw.agg(_zero_if_null(F.avg("avg_depth_meters")).alias("avg_groundwater_depth"))
 
 
@@ -74,6 +78,7 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def source_type_counts(src: DataFrame) -> DataFrame:
+    """Sources per type as stored, with shares, largest first."""
     return value_counts(src, "source_type")
 
 
@@ -93,10 +98,12 @@ def band_counts(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
 
 
 def stress_counts(gw: DataFrame) -> DataFrame:
+    """Rows per stress band, all three listed."""
     return band_counts(gw, "stress_level", schemas.STRESS_LABELS)
 
 
 def risk_counts(src: DataFrame) -> DataFrame:
+    """Sources per risk band, all three listed."""
     return band_counts(src, "risk_level", schemas.RISK_LABELS)
 
 
@@ -144,10 +151,12 @@ def histogram(df: DataFrame, col: str, bins: int, lo: float, hi: float) -> DataF
 
 
 def capacity_histogram(src: DataFrame, bins: int = 20, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
+    """Twenty equal capacity bins over [0, 100] %."""
     return histogram(src, "capacity_percent", bins, lo, hi)
 
 
 def ph_histogram(wq: DataFrame, bins: int = 20, lo: float = 0.0, hi: float = 14.0) -> DataFrame:
+    """Twenty equal pH bins over [0, 14]."""
     return histogram(wq, "ph_level", bins, lo, hi)
 
 

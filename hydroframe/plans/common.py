@@ -22,10 +22,12 @@ _PREPARE = {
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as stored, conformed to its declared schema."""
     return read_table(spark, tables_dir, name)
 
 
 def prepared(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` cleaned and banded."""
     df = raw(spark, tables_dir, name)
     return _PREPARE[name](df) if name in _PREPARE else df
 
@@ -41,20 +43,25 @@ def prepared_where(spark: SparkSession, tables_dir: str, name: str, spec, mode:
 
 
 def sources(spark: SparkSession, d: str) -> DataFrame:
+    """Prepared water sources."""
     return prepared(spark, d, schemas.WATER_SOURCES)
 
 
 def groundwater(spark: SparkSession, d: str) -> DataFrame:
+    """Prepared groundwater assessments."""
     return prepared(spark, d, schemas.GROUNDWATER)
 
 
 def rainfall(spark: SparkSession, d: str) -> DataFrame:
+    """Prepared rainfall reports."""
     return prepared(spark, d, schemas.RAINFALL)
 
 
 def stations(spark: SparkSession, d: str) -> DataFrame:
+    """Prepared quality stations."""
     return prepared(spark, d, schemas.STATIONS)
 
 
 def alerts(spark: SparkSession, d: str) -> DataFrame:
+    """The alert feed as stored."""
     return raw(spark, d, schemas.ALERTS)

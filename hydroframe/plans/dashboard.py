@@ -34,18 +34,22 @@ from hydroframe.sources.tables import load_tables
 
 
 def filtered_sources(spark: SparkSession, d: str, spec: SourceSpec = SourceSpec()) -> DataFrame:
+    """Prepared sources passing the dashboard filter ``spec``."""
     return apply_filter(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec), spec)
 
 
 def filtered_rainfall(spark: SparkSession, d: str, spec: RainfallSpec = RainfallSpec()) -> DataFrame:
+    """Prepared rainfall reports passing the dashboard filter ``spec``."""
     return apply_filter(common.prepared_where(spark, d, schemas.RAINFALL, spec), spec)
 
 
 def filtered_groundwater(spark: SparkSession, d: str, spec: GroundwaterSpec = GroundwaterSpec()) -> DataFrame:
+    """Prepared groundwater rows passing the dashboard filter ``spec``."""
     return apply_filter(common.prepared_where(spark, d, schemas.GROUNDWATER, spec), spec)
 
 
 def filtered_stations(spark: SparkSession, d: str, spec: StationSpec = StationSpec()) -> DataFrame:
+    """Prepared stations passing the dashboard filter ``spec``."""
     return apply_filter(common.prepared_where(spark, d, schemas.STATIONS, spec), spec)
 
 
@@ -76,99 +80,122 @@ def kpi_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_type_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Source type pie: filtered sources per type with shares."""
     return metrics.source_type_counts(filtered_sources(spark, d))
 
 
 def stress_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Filtered groundwater rows per stress band."""
     return metrics.stress_counts(filtered_groundwater(spark, d))
 
 
 def risk_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Filtered sources per risk band."""
     return metrics.risk_counts(filtered_sources(spark, d))
 
 
 def rainfall_by_season(spark: SparkSession, d: str) -> DataFrame:
+    """Mean rainfall per season over filtered reports."""
     return metrics.rainfall_by_season(filtered_rainfall(spark, d))
 
 
 def rainfall_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Mean rainfall per year over filtered reports."""
     return metrics.rainfall_trend(filtered_rainfall(spark, d))
 
 
 def groundwater_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Mean depth per assessment year over filtered rows."""
     return metrics.groundwater_trend(filtered_groundwater(spark, d))
 
 
 def capacity_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """Capacity distribution of filtered sources in twenty bins."""
     return metrics.capacity_histogram(filtered_sources(spark, d))
 
 
 def ph_histogram(spark: SparkSession, d: str) -> DataFrame:
+    """pH distribution of filtered stations in twenty bins."""
     return metrics.ph_histogram(filtered_stations(spark, d))
 
 
 def water_quality_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Quality summary of filtered stations."""
     return metrics.water_quality_summary(filtered_stations(spark, d))
 
 
 def alert_counts(spark: SparkSession, d: str) -> DataFrame:
+    """CRITICAL and WARNING deliveries in the alert feed."""
     return metrics.alert_counts(common.alerts(spark, d))
 
 
 def top_states_by_capacity(spark: SparkSession, d: str) -> DataFrame:
+    """The ten states with the fullest filtered sources."""
     return metrics.top_states_by_capacity(filtered_sources(spark, d))
 
 
 def station_preview(spark: SparkSession, d: str, n: int = 50) -> DataFrame:
+    """The first ``n`` filtered stations by name."""
     return metrics.station_preview(filtered_stations(spark, d), n)
 
 
 def extraction_vs_recharge(spark: SparkSession, d: str) -> DataFrame:
+    """Extraction against recharge points of filtered groundwater rows."""
     return metrics.extraction_vs_recharge(filtered_groundwater(spark, d))
 
 
 def list_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """The alert feed as stored."""
     return metrics.list_alerts(common.alerts(spark, d))
 
 
 def filter_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Sources passing the default dashboard filter."""
     return filtered_sources(spark, d)
 
 
 def filter_rainfall(spark: SparkSession, d: str) -> DataFrame:
+    """Rainfall reports passing the default dashboard filter."""
     return filtered_rainfall(spark, d)
 
 
 def filter_groundwater(spark: SparkSession, d: str) -> DataFrame:
+    """Groundwater rows passing the default dashboard filter."""
     return filtered_groundwater(spark, d)
 
 
 def filter_stations(spark: SparkSession, d: str) -> DataFrame:
+    """Stations passing the default dashboard filter."""
     return filtered_stations(spark, d)
 
 
 def search_sources_job(spark: SparkSession, d: str, spec: SourceSpec = SourceSpec(),
         limit: int | None = None) -> DataFrame:
+    """Sources matching ``spec``, fullest first, numbered."""
     return search_sources(common.prepared_where(spark, d, schemas.WATER_SOURCES, spec, "search"), spec, limit)
 
 
 def search_rainfall_job(spark: SparkSession, d: str, spec: RainfallSpec = RainfallSpec(),
         limit: int | None = None) -> DataFrame:
+    """Rainfall reports matching ``spec``, newest and wettest first, numbered."""
     return search_rainfall(common.prepared_where(spark, d, schemas.RAINFALL, spec, "search"), spec, limit)
 
 
 def search_groundwater_job(spark: SparkSession, d: str, spec: GroundwaterSpec = GroundwaterSpec(),
         limit: int | None = None) -> DataFrame:
+    """Groundwater rows matching ``spec``, newest and deepest first, numbered."""
     return search_groundwater(common.prepared_where(spark, d, schemas.GROUNDWATER, spec, "search"), spec, limit)
 
 
 def search_stations_job(spark: SparkSession, d: str, spec: StationSpec = StationSpec(),
         limit: int | None = None) -> DataFrame:
+    """Stations matching ``spec`` by name, numbered."""
     return search_stations(common.prepared_where(spark, d, schemas.STATIONS, spec, "search"), spec, limit)
 
 
 def filter_summary_job(spark: SparkSession, d: str, source_spec=SourceSpec(), rainfall_spec=RainfallSpec(),
                        groundwater_spec=GroundwaterSpec(), station_spec=StationSpec()) -> DataFrame:
+    """Active filters and stored and matched rows of the four filtered tables."""
     return filter_summary([
         (schemas.WATER_SOURCES, common.sources(spark, d), source_spec),
         (schemas.RAINFALL, common.rainfall(spark, d), rainfall_spec),
@@ -178,26 +205,32 @@ def filter_summary_job(spark: SparkSession, d: str, source_spec=SourceSpec(), ra
 
 
 def geolocated_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Filtered sources with both coordinates."""
     return geo.geolocated(filtered_sources(spark, d))
 
 
 def map_markers(spark: SparkSession, d: str) -> DataFrame:
+    """One coloured, labelled marker per located filtered source."""
     return geo.map_markers(geolocated_sources(spark, d))
 
 
 def map_center(spark: SparkSession, d: str) -> DataFrame:
+    """Mean position of the located filtered sources."""
     return geo.map_center(geolocated_sources(spark, d))
 
 
 def map_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Share of filtered sources that can be placed on the map."""
     return geo.map_coverage(filtered_sources(spark, d))
 
 
 def marker_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Located filtered sources per 80-pixel grid cell at zoom 6."""
     return geo.marker_clusters(geolocated_sources(spark, d))
 
 
 def density_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Located filtered sources per 15-pixel heat cell at zoom 6."""
     return geo.density_grid(geolocated_sources(spark, d))
 
 
@@ -250,6 +283,7 @@ def districts_in_state_job(spark: SparkSession, d: str, state: str | None = None
 
 
 def scan_groundwater(spark: SparkSession, d: str) -> DataFrame:
+    """The groundwater table exactly as stored."""
     from hydroframe.sources.tables import scan_table
     return scan_table(spark, d, schemas.GROUNDWATER)
 

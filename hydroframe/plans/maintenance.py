@@ -52,6 +52,7 @@ def validated_alert_feed(spark: SparkSession, d: str, out_dir: str | None = None
 
 
 def alert_feed_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Quarantined alert deliveries with the reason they failed."""
     _, quarantined = validated_alert_feed(spark, d)
     return quarantined.select("alert_id", "received_at", "reason")
 

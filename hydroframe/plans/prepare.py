@@ -14,16 +14,20 @@ def _publish(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def prepare_water_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the cleaned source table."""
     return _publish(spark, d, schemas.WATER_SOURCES)
 
 
 def prepare_groundwater(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the cleaned groundwater table."""
     return _publish(spark, d, schemas.GROUNDWATER)
 
 
 def prepare_rainfall(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the cleaned rainfall table."""
     return _publish(spark, d, schemas.RAINFALL)
 
 
 def prepare_stations(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the cleaned station table."""
     return _publish(spark, d, schemas.STATIONS)

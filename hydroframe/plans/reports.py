@@ -24,59 +24,73 @@ def _rain_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def well_depth_slope(spark: SparkSession, d: str) -> DataFrame:
+    """Depth trend per observation well."""
     return H.well_depth_slope(_latest(spark, d))
 
 
 def groundwater_year_change(spark: SparkSession, d: str) -> DataFrame:
+    """Year-on-year change in mean depth per district."""
     return H.groundwater_year_change(_latest(spark, d))
 
 
 def district_year_water_balance(spark: SparkSession, d: str) -> DataFrame:
+    """Groundwater means beside rainfall totals per district and year."""
     return H.district_year_water_balance(_latest(spark, d), _rain_dedup(spark, d))
 
 
 def rainfall_anomaly(spark: SparkSession, d: str) -> DataFrame:
+    """Seasonal rainfall against the district's long-term seasonal mean."""
     return H.rainfall_anomaly(_rain_dedup(spark, d))
 
 
 def rainfall_season_pivot(spark: SparkSession, d: str) -> DataFrame:
+    """Mean rainfall per district and year, one column per season."""
     return H.rainfall_season_pivot(common.raw(spark, d, schemas.RAINFALL))
 
 
 def stress_by_district_year(spark: SparkSession, d: str) -> DataFrame:
+    """Stress band counts per district and year."""
     return H.stress_by_district_year(common.raw(spark, d, schemas.GROUNDWATER))
 
 
 def depth_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Next year's mean depth per district."""
     return H.depth_forecast(_latest(spark, d), _rain_dedup(spark, d))
 
 
 def alerts_by_station(spark: SparkSession, d: str) -> DataFrame:
+    """Alert load per known station."""
     return A.alerts_by_station(common.alerts(spark, d), common.raw(spark, d, schemas.STATIONS))
 
 
 def top_alerting_stations(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty stations with the most distinct alerts."""
     return A.top_alerting_stations(common.alerts(spark, d), common.raw(spark, d, schemas.STATIONS))
 
 
 def critical_escalations(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts escalated to CRITICAL after a lower first status."""
     return A.critical_escalations(common.alerts(spark, d))
 
 
 def late_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Delay of each alert's first delivery."""
     return A.late_alerts(common.alerts(spark, d))
 
 
 def low_storage_alert_check(spark: SparkSession, d: str) -> DataFrame:
+    """Low-storage alerts against their source's current capacity."""
     return A.low_storage_alert_check(common.alerts(spark, d), common.sources(spark, d))
 
 
 def state_scorecard(spark: SparkSession, d: str) -> DataFrame:
+    """Storage, quality and critical alerts per state."""
     return A.state_scorecard(common.raw(spark, d, schemas.WATER_SOURCES), common.raw(spark, d, schemas.STATIONS),
                              common.alerts(spark, d))
 
 
 def quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """NULL, NaN and unreadable-text counts per table and column."""
     out = None
     for name in schemas.TABLE_NAMES:
         one = Q.column_profile(common.raw(spark, d, name), name, schemas.TEXT_MEASURES.get(name, ()))
@@ -94,6 +108,7 @@ def bad_measures(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_loads_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows stored more than once per table."""
     gw = common.raw(spark, d, schemas.GROUNDWATER)
     rain = common.raw(spark, d, schemas.RAINFALL)
     al = common.alerts(spark, d)
@@ -104,6 +119,7 @@ def duplicate_loads_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def district_name_variants(spark: SparkSession, d: str) -> DataFrame:
+    """District spellings grouped by normal form."""
     names = None
     for table, col in ((schemas.WATER_SOURCES, "district"), (schemas.GROUNDWATER, "district_name"),
                        (schemas.RAINFALL, "district_name"), (schemas.STATIONS, "district_name")):
@@ -113,18 +129,22 @@ def district_name_variants(spark: SparkSession, d: str) -> DataFrame:
 
 
 def capacity_rollup_state_type(spark: SparkSession, d: str) -> DataFrame:
+    """Counts and mean capacity by state and type with subtotals."""
     return S.capacity_rollup_state_type(filtered_sources(spark, d))
 
 
 def risk_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Risk band counts and shares per state."""
     return S.risk_by_state(filtered_sources(spark, d))
 
 
 def approx_capacity_median_by_state(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median capacity per state."""
     return S.approx_median_by(filtered_sources(spark, d), "state", "capacity_percent")
 
 
 def approx_depth_quantiles_by_year(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate depth deciles per assessment year."""
     gw = common.raw(spark, d, schemas.GROUNDWATER)
     depth = coerce_measure(gw, "avg_depth_meters")
     rows = gw.select("assessment_year", depth.alias("depth")).where((F.col("depth") >= 0.0) & (F.col("depth") <= 100.0))
@@ -132,14 +152,17 @@ def approx_depth_quantiles_by_year(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_wells_per_district(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct wells per district."""
     return S.approx_distinct_by(common.raw(spark, d, schemas.GROUNDWATER), "district_name", "well_code", "n_wells")
 
 
 def unsafe_ph_stations(spark: SparkSession, d: str) -> DataFrame:
+    """Stations outside the safe pH band."""
     return S.unsafe_ph_stations(common.stations(spark, d))
 
 
 def source_regions_kmeans(spark: SparkSession, d: str, k: int = 8) -> DataFrame:
+    """Located filtered sources assigned to ``k`` regions."""
     from hydroframe.operators.regions import source_regions
     from hydroframe.plans.dashboard import geolocated_sources
     return source_regions(geolocated_sources(spark, d), k=k)
@@ -164,20 +187,25 @@ def run_sql_report(spark: SparkSession, d: str, source_type: str = "Reservoir",
 
 
 def station_reading_staleness(spark: SparkSession, d: str) -> DataFrame:
+    """Days since each station's last reading."""
     return S.station_reading_staleness(common.raw(spark, d, schemas.STATIONS))
 
 
 def extraction_stage_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Stage of groundwater extraction per district."""
     return S.extraction_stage_by_district(_latest(spark, d))
 
 
 def open_alerts_by_type(spark: SparkSession, d: str) -> DataFrame:
+    """Open alerts per type."""
     return A.open_alerts_by_type(common.alerts(spark, d))
 
 
 def alert_resolution_times(spark: SparkSession, d: str) -> DataFrame:
+    """Resolution of alerts per type."""
     return A.alert_resolution_times(common.alerts(spark, d))
 
 
 def monsoon_departure(spark: SparkSession, d: str) -> DataFrame:
+    """Monsoon rainfall departure classes per district and year."""
     return H.monsoon_departure(_rain_dedup(spark, d))

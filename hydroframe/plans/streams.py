@@ -20,6 +20,7 @@ def _feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def alerts_stream_ingest(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the alert table; return the table."""
     base = out_dir or job_output_dir(spark, "alerts_stream_ingest")
     q = S.start_alert_ingest(_feed(spark, d), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
@@ -27,6 +28,7 @@ def alerts_stream_ingest(spark: SparkSession, d: str, out_dir: str | None = None
 
 
 def alert_status_stream_counts(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into live status counts; return the counts."""
     base = out_dir or job_output_dir(spark, "alert_status_stream_counts")
     q = S.start_status_counts(_feed(spark, d), f"{base}/counts", f"{base}/checkpoint")
     q.awaitTermination()
@@ -34,6 +36,7 @@ def alert_status_stream_counts(spark: SparkSession, d: str, out_dir: str | None
 
 
 def alerts_hourly_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into hourly counts per alert type; return the counts."""
     base = out_dir or job_output_dir(spark, "alerts_hourly_stream")
     q = S.start_hourly_counts(_feed(spark, d), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()

@@ -200,6 +200,7 @@ def start_hourly_counts(feed: DataFrame, table_path: str, checkpoint: str, avail
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current distinct alerts per hour and alert type."""
     table = KeyedUpsertTable(spark, table_path, ["window_start", "alert_type"], "_batch")
     return table.read().select("window_start", "window_end", "alert_type", "n_alerts")
 
