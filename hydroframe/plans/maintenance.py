@@ -18,13 +18,14 @@ from hydroframe.sources.sinks import job_output_dir, write_table
 def groundwater_latest(spark: SparkSession, d: str) -> DataFrame:
     """Write the de-duplicated groundwater table (one row per well and year)."""
     latest = H.groundwater_latest(common.raw(spark, d, schemas.GROUNDWATER))
-    return write_table(latest, job_output_dir(spark, "groundwater_latest"))
+    # partitioned by year, so year filters prune and later loads rewrite only their years
+    return write_table(latest, job_output_dir(spark, "groundwater_latest"), ["assessment_year"])
 
 
 def rainfall_dedupe(spark: SparkSession, d: str) -> DataFrame:
     """Write rainfall reports with copies loaded under new ids removed."""
     dedup = H.rainfall_dedupe(common.raw(spark, d, schemas.RAINFALL))
-    return write_table(dedup, job_output_dir(spark, "rainfall_dedupe"))
+    return write_table(dedup, job_output_dir(spark, "rainfall_dedupe"), ["record_year"])
 
 
 def quarantine_bad_measures(spark: SparkSession, d: str) -> DataFrame:

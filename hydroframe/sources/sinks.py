@@ -39,9 +39,14 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from storage."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as Parquet and return the table read back, columns in their order.
+
+    A partitioned write is rebalanced on the partition columns first, so each
+    partition gets a few files of the advisory size rather than one small
+    file per task.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
