@@ -97,3 +97,29 @@ def newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
         return spark.read.parquet(path).agg(F.max(column)).first()[0]
     except AnalysisException:
         return None
+
+
+def merge_into_year_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
+                               order_col: str, year_col: str) -> DataFrame:
+    """Upsert ``incoming`` into a table partitioned by ``year_col``, rewriting only its years.
+
+    The stored rows of the years the batch touches are read (partition
+    pruning keeps the others out), resolved together with the batch so the
+    greatest ``order_col`` per key wins, materialised with ``checkpoint()`` to
+    cut the lineage back to the files about to be replaced, and written with
+    dynamic partition overwrite.  Other years are not read or rewritten.  The
+    list of touched years is bounded by the calendar, so it is collected.
+    Returns the whole table as read back.
+    """
+    from hydroframe.sources.sinks import shared_dir
+
+    shared_dir(spark)
+    years = [r[0] for r in incoming.select(year_col).distinct().collect()]
+    stored = spark.read.parquet(path).select(*incoming.columns)
+    known = [y for y in years if y is not None]
+    touched = F.col(year_col).isin(known) if known else F.lit(False)
+    if len(known) < len(years):
+        touched = touched | F.col(year_col).isNull()
+    merged = latest_by(stored.where(touched).unionByName(incoming), list(keys), order_col).checkpoint(eager=True)
+    write_by_year(merged, path, year_col)
+    return spark.read.parquet(path).select(*incoming.columns)

@@ -8,7 +8,12 @@ from hydroframe import schemas
 from hydroframe.operators import alerts as A
 from hydroframe.operators import history as H
 from hydroframe.operators import quality as Q
-from hydroframe.operators.maintenance import KeyedUpsertTable, rows_per_year, write_by_year
+from hydroframe.operators.maintenance import (
+    KeyedUpsertTable,
+    merge_into_year_partitions,
+    rows_per_year,
+    write_by_year,
+)
 from hydroframe.operators.prepare import prepare_water_sources
 from hydroframe.plans import common
 from hydroframe.plans.reports import bad_measures
@@ -22,6 +27,17 @@ def groundwater_latest(spark: SparkSession, d: str) -> DataFrame:
     return write_table(latest, job_output_dir(spark, "groundwater_latest"), ["assessment_year"])
 
 
+def merge_groundwater_loads_into(spark: SparkSession, table_path: str, raw_loads: DataFrame) -> DataFrame:
+    """Merge a batch of raw groundwater loads into a published de-duplicated table.
+
+    Only the assessment years present in the batch are read and rewritten; the
+    later load of a well and year wins.
+    """
+    incoming = H.groundwater_latest(raw_loads)
+    return merge_into_year_partitions(spark, table_path, incoming, ["well_code", "assessment_year"], "loaded_at",
+                                      "assessment_year")
+
+
 def rainfall_dedupe(spark: SparkSession, d: str) -> DataFrame:
     """Write rainfall reports with copies loaded under new ids removed."""
     dedup = H.rainfall_dedupe(common.raw(spark, d, schemas.RAINFALL))

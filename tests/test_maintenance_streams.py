@@ -184,3 +184,25 @@ def test_status_count_compaction(spark):
     S.start_status_counts(S.alert_feed_stream(spark, f"{feed_dir}/*"), f"{base}/counts", f"{base}/ck").awaitTermination()
     counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
     assert counts == {"CRITICAL": 1, "INFO": 1}
+
+
+def test_merge_into_year_partitions_rewrites_only_touched_years(spark, sf001):
+    import os
+
+    from hydroframe.operators import history as H
+    from hydroframe.plans import common
+    from hydroframe.plans.maintenance import merge_groundwater_loads_into
+    from hydroframe.sources.sinks import write_table
+
+    raw = common.raw(spark, sf001, "groundwater_levels")
+    cut = raw.selectExpr("percentile_approx(unix_micros(loaded_at), 0.8)").first()[0]
+    early = raw.where(F.unix_micros("loaded_at") <= cut)
+    late = raw.where((F.unix_micros("loaded_at") > cut) & (F.col("assessment_year") >= 2020))
+    path = f"{_scratch()}/gw_latest"
+    write_table(H.groundwater_latest(early), path, ["assessment_year"])
+    untouched = f"{path}/assessment_year=2005"
+    before = sorted(os.listdir(untouched))
+    merged = merge_groundwater_loads_into(spark, path, late)
+    assert sorted(os.listdir(untouched)) == before
+    want = H.groundwater_latest(early.unionByName(late))
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
