@@ -17,6 +17,13 @@ from hydroframe import schemas
 from hydroframe.functions import coerce_measure, nan_to_null, parse_decimal_text, stress_level
 
 
+# Column order of the de-duplicated tables.
+GROUNDWATER_LATEST_COLUMNS = ("well_code", "assessment_year", "district_name", "avg_depth_meters", "extraction_pct",
+                              "recharge_rate_mcm", "loaded_at")
+RAINFALL_DEDUP_COLUMNS = ("rainfall_id", "district_name", "record_year", "season", "rainfall_cm", "updated_at",
+                          "copies")
+
+
 def latest_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_col``.
 

@@ -15,32 +15,39 @@ from hydroframe.plans.dashboard import filtered_sources
 from hydroframe.functions import coerce_measure
 
 
-def _latest(spark: SparkSession, d: str) -> DataFrame:
+def _latest(spark: SparkSession, d: str, latest_path: str | None = None) -> DataFrame:
+    """De-duplicated groundwater: a published table if given, else derived from the raw loads."""
+    if latest_path:
+        return spark.read.parquet(latest_path).select(*H.GROUNDWATER_LATEST_COLUMNS)
     return H.groundwater_latest(common.raw(spark, d, schemas.GROUNDWATER))
 
 
-def _rain_dedup(spark: SparkSession, d: str) -> DataFrame:
+def _rain_dedup(spark: SparkSession, d: str, dedup_path: str | None = None) -> DataFrame:
+    """De-duplicated rainfall: a published table if given, else derived from the raw reports."""
+    if dedup_path:
+        return spark.read.parquet(dedup_path).select(*H.RAINFALL_DEDUP_COLUMNS)
     return H.rainfall_dedupe(common.raw(spark, d, schemas.RAINFALL))
 
 
-def well_depth_slope(spark: SparkSession, d: str) -> DataFrame:
+def well_depth_slope(spark: SparkSession, d: str, latest_path: str | None = None) -> DataFrame:
     """Depth trend per observation well."""
-    return H.well_depth_slope(_latest(spark, d))
+    return H.well_depth_slope(_latest(spark, d, latest_path))
 
 
-def groundwater_year_change(spark: SparkSession, d: str) -> DataFrame:
+def groundwater_year_change(spark: SparkSession, d: str, latest_path: str | None = None) -> DataFrame:
     """Year-on-year change in mean depth per district."""
-    return H.groundwater_year_change(_latest(spark, d))
+    return H.groundwater_year_change(_latest(spark, d, latest_path))
 
 
-def district_year_water_balance(spark: SparkSession, d: str) -> DataFrame:
+def district_year_water_balance(spark: SparkSession, d: str, latest_path: str | None = None,
+        dedup_path: str | None = None) -> DataFrame:
     """Groundwater means beside rainfall totals per district and year."""
-    return H.district_year_water_balance(_latest(spark, d), _rain_dedup(spark, d))
+    return H.district_year_water_balance(_latest(spark, d, latest_path), _rain_dedup(spark, d, dedup_path))
 
 
-def rainfall_anomaly(spark: SparkSession, d: str) -> DataFrame:
+def rainfall_anomaly(spark: SparkSession, d: str, dedup_path: str | None = None) -> DataFrame:
     """Seasonal rainfall against the district's long-term seasonal mean."""
-    return H.rainfall_anomaly(_rain_dedup(spark, d))
+    return H.rainfall_anomaly(_rain_dedup(spark, d, dedup_path))
 
 
 def rainfall_season_pivot(spark: SparkSession, d: str) -> DataFrame:
@@ -53,9 +60,10 @@ def stress_by_district_year(spark: SparkSession, d: str) -> DataFrame:
     return H.stress_by_district_year(common.raw(spark, d, schemas.GROUNDWATER))
 
 
-def depth_forecast(spark: SparkSession, d: str) -> DataFrame:
+def depth_forecast(spark: SparkSession, d: str, latest_path: str | None = None,
+        dedup_path: str | None = None) -> DataFrame:
     """Next year's mean depth per district."""
-    return H.depth_forecast(_latest(spark, d), _rain_dedup(spark, d))
+    return H.depth_forecast(_latest(spark, d, latest_path), _rain_dedup(spark, d, dedup_path))
 
 
 def alerts_by_station(spark: SparkSession, d: str) -> DataFrame:
@@ -191,9 +199,9 @@ def station_reading_staleness(spark: SparkSession, d: str) -> DataFrame:
     return S.station_reading_staleness(common.raw(spark, d, schemas.STATIONS))
 
 
-def extraction_stage_by_district(spark: SparkSession, d: str) -> DataFrame:
+def extraction_stage_by_district(spark: SparkSession, d: str, latest_path: str | None = None) -> DataFrame:
     """Stage of groundwater extraction per district."""
-    return S.extraction_stage_by_district(_latest(spark, d))
+    return S.extraction_stage_by_district(_latest(spark, d, latest_path))
 
 
 def open_alerts_by_type(spark: SparkSession, d: str) -> DataFrame:
@@ -206,6 +214,6 @@ def alert_resolution_times(spark: SparkSession, d: str) -> DataFrame:
     return A.alert_resolution_times(common.alerts(spark, d))
 
 
-def monsoon_departure(spark: SparkSession, d: str) -> DataFrame:
+def monsoon_departure(spark: SparkSession, d: str, dedup_path: str | None = None) -> DataFrame:
     """Monsoon rainfall departure classes per district and year."""
-    return H.monsoon_departure(_rain_dedup(spark, d))
+    return H.monsoon_departure(_rain_dedup(spark, d, dedup_path))

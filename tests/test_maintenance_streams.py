@@ -206,3 +206,18 @@ def test_merge_into_year_partitions_rewrites_only_touched_years(spark, sf001):
     assert sorted(os.listdir(untouched)) == before
     want = H.groundwater_latest(early.unionByName(late))
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+
+
+def test_reports_read_published_history(spark, sf001):
+    from hydroframe.plans import maintenance, reports
+
+    latest = maintenance.groundwater_latest(spark, sf001)
+    dedup = maintenance.rainfall_dedupe(spark, sf001)
+    latest_path = latest.inputFiles()[0].rsplit("/assessment_year=", 1)[0]
+    dedup_path = dedup.inputFiles()[0].rsplit("/record_year=", 1)[0]
+    for job, kwargs in ((reports.well_depth_slope, {"latest_path": latest_path}),
+                        (reports.district_year_water_balance, {"latest_path": latest_path, "dedup_path": dedup_path}),
+                        (reports.monsoon_departure, {"dedup_path": dedup_path})):
+        from tests.compare import assert_same_rows, rows_of
+        a, b = job(spark, sf001), job(spark, sf001, **kwargs)
+        assert_same_rows(rows_of(tuple(r) for r in a.collect()), rows_of(tuple(r) for r in b.collect()), a.columns)
