@@ -29,8 +29,12 @@ def format_measure(col: Column | str, decimals: int, unit: str = "",
 
 
 def stamp_as_of(at_utc: Column, zone: str = "Asia/Kolkata", suffix: str = "IST") -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` wall time in ``zone`` of a UTC timestamp."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), at_utc.cast("timestamp_ntz"))
+    """``yyyy-MM-dd HH:mm:ss`` wall time in ``zone`` of a timestamp (an instant).
+
+    The instant is first taken as wall time of the session time zone and then
+    converted to ``zone``, so the text is the same whatever the session zone.
+    """
+    local = F.convert_timezone(F.current_timezone(), F.lit(zone), at_utc.cast("timestamp_ntz"))
     return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit(" " + suffix))
 
 

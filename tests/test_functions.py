@@ -100,3 +100,16 @@ def test_dataframe_level_helpers(spark):
     assert (row.risk_level, row.stress_level, row.rainfall_category, row.ph_level) == ("Critical", "Low", "Extreme", 7.0)
     stamped = add_report_stamp(df, datetime(2024, 1, 1, 0, 0, tzinfo=timezone.utc)).first()
     assert stamped.as_of == "2024-01-01 05:30:00 IST"
+
+
+def test_stamp_does_not_depend_on_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from hydroframe.functions import stamp_as_of
+
+    df = spark.createDataFrame([(datetime(2024, 3, 1, 18, 45, 30, tzinfo=timezone.utc),)], "ts timestamp")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(stamp_as_of(df.ts)).first()[0] == "2024-03-02 00:15:30 IST"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
