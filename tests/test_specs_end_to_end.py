@@ -94,3 +94,40 @@ def test_station_predicates(spark, sf001, values):
              "turbidity_ntu, status, last_reading_at")
     _nonempty_and_same(dashboard.search_stations_job(spark, sf001, spec), sf001,
                        _sql("st", ["ph_level BETWEEN 0 AND 8", "turbidity_ntu BETWEEN 10 AND 100"], order))
+
+
+def test_filter_summary_with_every_predicate(spark, sf001, values):
+    from tests.compare import duck
+
+    specs = dict(
+        source_spec=SourceSpec(state=values["state"], district=values["district"], source_type=values["type"],
+                               risk="Good", min_cap=61, max_cap=99),
+        rainfall_spec=RainfallSpec(district=values["rain_district"], year=2010, season="Monsoon", category="High",
+                                   min_rain=151, max_rain=299),
+        groundwater_spec=GroundwaterSpec(district=values["gw_district"], year=2015, stress="Moderate", min_depth=21,
+                                         max_depth=39, min_ext=10, max_ext=95, min_recharge=5, max_recharge=900),
+        station_spec=StationSpec(state=values["st_state"], district=values["st_district"], status="Active",
+                                 min_ph=6, max_ph=9, min_do=2, max_do=12, min_turb=1, max_turb=80),
+    )
+    out = {r.table_name: r for r in dashboard.filter_summary_job(spark, sf001, **specs).collect()}
+    assert [out[t].n_filters for t in ("water_sources", "rainfall_history", "groundwater_levels",
+                                       "water_monitoring_stations")] == [5, 5, 6, 6]
+    conds = {
+        "srcp": [f"state = {_q(values['state'])}", f"district = {_q(values['district'])}",
+                 f"source_type = {_q(values['type'])}", "risk_level = 'Good'", "capacity_percent BETWEEN 61 AND 99"],
+        "rainp": [f"district_name = {_q(values['rain_district'])}", "record_year = 2010", "season = 'Monsoon'",
+                  "rainfall_category = 'High'", "rainfall_cm BETWEEN 151 AND 299"],
+        "gwp": [f"district_name = {_q(values['gw_district'])}", "assessment_year = 2015", "stress_level = 'Moderate'",
+                "avg_depth_meters BETWEEN 21 AND 39", "extraction_pct BETWEEN 10 AND 95",
+                "recharge_rate_mcm BETWEEN 5 AND 900"],
+        "st": [f"state_name = {_q(values['st_state'])}", f"district_name = {_q(values['st_district'])}",
+               "status = 'Active'", "ph_level BETWEEN 6 AND 9", "dissolved_oxygen_mg_l BETWEEN 2 AND 12",
+               "turbidity_ntu BETWEEN 1 AND 80"],
+    }
+    names = {"srcp": "water_sources", "rainp": "rainfall_history", "gwp": "groundwater_levels",
+             "st": "water_monitoring_stations"}
+    for view, table in names.items():
+        sql = f"WITH {PREPARED_CTES} SELECT count(*) AS n FROM {view} WHERE " + " AND ".join(conds[view])
+        assert out[table].matched_rows == int(duck(sf001, sql)["n"][0]), table
+        assert out[table].total_rows == int(duck(sf001, f"SELECT count(*) AS n FROM {table}")["n"][0])
+    assert out["water_sources"].active_filters.startswith(f"State: {values['state']}; District: ")
