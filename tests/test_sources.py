@@ -60,3 +60,21 @@ def test_jdbc_options_partition_and_secure_defaults():
     assert "not-a-real-secret" not in opts["url"]
     plain = jdbc_options("jdbc:postgresql://db.example/water?sslmode=disable", "t", require_ssl=True)
     assert "sslmode" not in plain and "partitionColumn" not in plain
+
+
+def test_command_line_writes_a_job_result(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([str(root), os.environ.get("PYTHONPATH", "")])}
+    out = tmp_path / "alert_counts"
+    done = subprocess.run([sys.executable, "-m", "hydroframe", "alert_counts", str(data_root / "sf0.001"), str(out)],
+                          env=env, cwd=str(tmp_path), capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
+    usage = subprocess.run([sys.executable, "-m", "hydroframe"], env=env, cwd=str(tmp_path), capture_output=True,
+                           timeout=120)
+    assert usage.returncode == 2 and b"dashboard_kpis" in usage.stdout
