@@ -108,8 +108,9 @@ def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFra
     """
     st = stations.select("station_id").distinct().withColumn("_st", F.lit(True))
     so = sources.select("source_id").distinct().withColumn("_so", F.lit(True))
-    j = salted_join(salted_join(alerts, st, "station_id", "left", hot_rows, salts), so, "source_id", "left",
-                    hot_rows, salts)
+    delivery = ["alert_id", "received_at", "alert_status"]
+    j = salted_join(salted_join(alerts, st, "station_id", "left", hot_rows, salts, delivery), so, "source_id", "left",
+                    hot_rows, salts, delivery)
     status_ok = F.coalesce(F.col("alert_status").isin(*ALERT_STATUSES), F.lit(False))
     reason = (F.when(F.col("station_id").isNull() & F.col("source_id").isNull(), F.lit("no_target"))
               .when(F.col("station_id").isNotNull() & F.col("_st").isNull(), F.lit("unknown_station"))
@@ -129,7 +130,7 @@ def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame,
     low = latest_deliveries(alerts.where(F.col("alert_type") == "LOW_STORAGE"),
                             ["source_id", "alert_status"]).where(F.col("source_id").isNotNull())
     src = sources_prepared.select("source_id", "capacity_percent", "risk_level")
-    return salted_join(low, src, "source_id", "inner", hot_rows, salts).select(
+    return salted_join(low, src, "source_id", "inner", hot_rows, salts, ["alert_id"]).select(
         "alert_id", "source_id", "alert_status", "capacity_percent", "risk_level",
         F.coalesce((F.col("alert_status") == "CRITICAL")
                    & ~F.coalesce(F.col("risk_level") == "Critical", F.lit(False)), F.lit(False)).alias("mismatch"))

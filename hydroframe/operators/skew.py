@@ -29,16 +29,19 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataF
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS,
+                salt_cols: list[str] | None = None) -> DataFrame:
     """``left.join(right, key, how)`` for a ``right`` with at most one row per key.
 
     ``how`` is ``inner`` or ``left``.  The result has the columns and rows of
-    the plain join.
+    the plain join.  ``salt_cols`` (all left columns by default) are hashed to
+    pick a hot row's sub-key; a few columns that tell rows apart are cheaper
+    than hashing long text.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = F.broadcast(hot_keys(left, key, hot_rows))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_cols or left.columns)])
     salted_left = (left.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
                                .otherwise(F.lit(0)).cast(T.IntegerType()))
