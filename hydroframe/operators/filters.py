@@ -26,6 +26,11 @@ from pyspark.sql import types as T
 from hydroframe.operators.ordering import tie_break_order, top_positions, with_positions
 
 
+# Menu entries that mean "no selection" in the dashboard's filter widgets.
+ALL_SELECTIONS = frozenset({"All States", "All Districts", "All Types", "All Risk Levels", "All Years",
+                            "All Seasons", "All Categories", "All Levels", "All Status"})
+
+
 @dataclass(frozen=True)
 class _Spec:
     # (field, column, label) for equality fields
@@ -33,6 +38,11 @@ class _Spec:
     # (min field, max field, column, default min, default max, label, unit)
     RANGES: ClassVar[tuple[tuple[str, str, str, float, float, str, str], ...]] = ()
 
+    @classmethod
+    def from_selection(cls, **values):
+        """A spec from widget selections: an "All ..." entry means unset."""
+        return cls(**{k: (None if isinstance(v, str) and v in ALL_SELECTIONS else v) for k, v in values.items()})
+
     def set_equalities(self) -> list[tuple[str, object, str]]:
         return [(col, getattr(self, f), label) for f, col, label in self.EQUALITIES
                 if getattr(self, f) is not None]

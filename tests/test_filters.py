@@ -147,3 +147,10 @@ def test_identical_rows_spread_over_tasks_and_stay_together(spark):
         assert got == sorted(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_spec_from_widget_selection():
+    spec = SourceSpec.from_selection(state="All States", district="D1", source_type="All Types", min_cap=10)
+    assert spec == SourceSpec(district="D1", min_cap=10)
+    assert GroundwaterSpec.from_selection(year="All Years", stress="High").set_equalities() == [
+        ("stress_level", "High", "Stress")]
