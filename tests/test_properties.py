@@ -27,6 +27,7 @@ def python_reading(text):
 measure_text = st.one_of(
     st.none(),
     st.text(alphabet=" +-.eE0123456789,%naNd", max_size=9),
+    st.text(alphabet=" 1.\t\u0661\u0662\uff11\u00a0", max_size=5),  # tabs, Arabic-Indic and full-width digits
     st.from_regex(r"\A *[+-]?[0-9]{1,4}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})? *\Z"),
 )
 

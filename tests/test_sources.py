@@ -78,3 +78,20 @@ def test_command_line_writes_a_job_result(data_root, tmp_path):
     usage = subprocess.run([sys.executable, "-m", "hydroframe"], env=env, cwd=str(tmp_path), capture_output=True,
                            timeout=120)
     assert usage.returncode == 2 and b"dashboard_kpis" in usage.stdout
+
+
+def test_conform_casts_declared_columns_and_keeps_extra_ones(spark):
+    from datetime import datetime
+
+    from hydroframe.operators.prepare import prepare_water_sources
+    from hydroframe.sources.tables import conform
+
+    # capacity stored as a number and an extra column the jobs do not know
+    df = spark.createDataFrame([(1, "a", 30.0, "x", datetime(2024, 1, 1))],
+                               "source_id int, source_name string, capacity_percent double, owner string, "
+                               "updated_at timestamp")
+    out = prepare_water_sources(conform(df, RAW_SCHEMAS["water_sources"]))
+    assert out.columns == ["source_id", "source_name", "capacity_percent", "updated_at", "owner", "risk_level"]
+    row = out.first()
+    assert (row.capacity_percent, row.risk_level, row.owner) == (30.0, "Critical", "x")
+    assert dict(out.dtypes)["source_id"] == "bigint"
