@@ -113,3 +113,13 @@ def test_stamp_does_not_depend_on_session_time_zone(spark):
         assert df.select(stamp_as_of(df.ts)).first()[0] == "2024-03-02 00:15:30 IST"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stored_band_columns_are_overwritten(spark):
+    from hydroframe.operators.prepare import prepare_groundwater, prepare_water_sources
+
+    src = spark.createDataFrame([("70", "Critical")], "capacity_percent string, risk_level string")
+    assert prepare_water_sources(src).columns == ["capacity_percent", "risk_level"]
+    assert prepare_water_sources(src).first().risk_level == "Good"
+    gw = spark.createDataFrame([("0", "High")], "avg_depth_meters string, stress_level string")
+    assert prepare_groundwater(gw).first().stress_level is None
