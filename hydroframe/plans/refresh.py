@@ -11,42 +11,71 @@ import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydroframe.functions import add_report_stamp
-from hydroframe.plans import dashboard
+from hydroframe.operators import geo, metrics
+from hydroframe.plans import common, dashboard
 from hydroframe.schemas import REFRESH_SECONDS
 
-# The results the dashboard shows, by name.
-DASHBOARD_RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "kpis": dashboard.kpis,
-    "source_type_counts": dashboard.source_type_counts,
-    "stress_counts": dashboard.stress_counts,
-    "risk_counts": dashboard.risk_counts,
-    "rainfall_by_season": dashboard.rainfall_by_season,
-    "rainfall_trend": dashboard.rainfall_trend,
-    "groundwater_trend": dashboard.groundwater_trend,
-    "capacity_histogram": dashboard.capacity_histogram,
-    "ph_histogram": dashboard.ph_histogram,
-    "water_quality_summary": dashboard.water_quality_summary,
-    "alert_counts": dashboard.alert_counts,
-    "top_states_by_capacity": dashboard.top_states_by_capacity,
-    "station_preview": dashboard.station_preview,
-    "filter_summary": dashboard.filter_summary_job,
-    "map_markers": dashboard.map_markers,
-    "map_center": dashboard.map_center,
-    "map_coverage": dashboard.map_coverage,
-    "marker_clusters": dashboard.marker_clusters,
-    "density_grid": dashboard.density_grid,
-    "extraction_vs_recharge": dashboard.extraction_vs_recharge,
-    "list_alerts": dashboard.list_alerts,
-}
+# The results the dashboard shows.
+DASHBOARD_RESULTS = (
+    "kpis", "source_type_counts", "stress_counts", "risk_counts", "rainfall_by_season", "rainfall_trend",
+    "groundwater_trend", "capacity_histogram", "ph_histogram", "water_quality_summary", "alert_counts",
+    "top_states_by_capacity", "station_preview", "filter_summary", "map_markers", "map_center", "map_coverage",
+    "marker_clusters", "density_grid", "extraction_vs_recharge", "list_alerts",
+)
+
+
+def build_results(spark: SparkSession, tables_dir: str, sources: DataFrame | None = None,
+                  stations: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every dashboard result, from default-filtered tables.
+
+    ``sources`` and ``stations`` (default-filtered) may be passed in already
+    persisted: a dozen results read them.
+    """
+    src = sources if sources is not None else dashboard.filtered_sources(spark, tables_dir)
+    wq = stations if stations is not None else dashboard.filtered_stations(spark, tables_dir)
+    rain = dashboard.filtered_rainfall(spark, tables_dir)
+    gw = dashboard.filtered_groundwater(spark, tables_dir)
+    alerts = common.alerts(spark, tables_dir)
+    located = geo.geolocated(src)
+    return {
+        "kpis": metrics.kpi_overview(src, rain, gw),
+        "source_type_counts": metrics.source_type_counts(src),
+        "stress_counts": metrics.stress_counts(gw),
+        "risk_counts": metrics.risk_counts(src),
+        "rainfall_by_season": metrics.rainfall_by_season(rain),
+        "rainfall_trend": metrics.rainfall_trend(rain),
+        "groundwater_trend": metrics.groundwater_trend(gw),
+        "capacity_histogram": metrics.capacity_histogram(src),
+        "ph_histogram": metrics.ph_histogram(wq),
+        "water_quality_summary": metrics.water_quality_summary(wq),
+        "alert_counts": metrics.alert_counts(alerts),
+        "top_states_by_capacity": metrics.top_states_by_capacity(src),
+        "station_preview": metrics.station_preview(wq),
+        "filter_summary": dashboard.filter_summary_job(spark, tables_dir),
+        "map_markers": geo.map_markers(located),
+        "map_center": geo.map_center(located),
+        "map_coverage": geo.map_coverage(src),
+        "marker_clusters": geo.marker_clusters(located),
+        "density_grid": geo.density_grid(located),
+        "extraction_vs_recharge": metrics.extraction_vs_recharge(gw),
+        "list_alerts": metrics.list_alerts(alerts),
+    }
 
 
 class DashboardRefresher:
-    """Recomputes the dashboard results on demand or every ``interval_s`` seconds."""
+    """Recomputes the dashboard results on demand or every ``interval_s`` seconds.
+
+    The filtered source and station tables feed most results, so each cycle
+    persists them (memory, spilling to disk) and releases the previous
+    cycle's copies; nothing else in the session's cache is touched.  The
+    large groundwater and rainfall tables are not cached.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, interval_s: float = REFRESH_SECONDS):
         self.spark = spark
@@ -55,11 +84,16 @@ class DashboardRefresher:
         self.loaded_at: float | None = None
         self.refreshed_at_utc: datetime | None = None
         self._results: dict[str, DataFrame] = {}
+        self._persisted: list[DataFrame] = []
 
     def refresh(self) -> dict[str, DataFrame]:
         """Reload the tables and rebuild every result now."""
-        self.spark.catalog.clearCache()
-        self._results = {name: job(self.spark, self.tables_dir) for name, job in DASHBOARD_RESULTS.items()}
+        for df in self._persisted:
+            df.unpersist()
+        src = dashboard.filtered_sources(self.spark, self.tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        wq = dashboard.filtered_stations(self.spark, self.tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted = [src, wq]
+        self._results = build_results(self.spark, self.tables_dir, src, wq)
         self.loaded_at = time.monotonic()
         self.refreshed_at_utc = datetime.now(timezone.utc)
         return self._results
@@ -108,6 +142,5 @@ def refresh_forever(spark: SparkSession, tables_dir: str, out_dir: str, interval
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One on-demand refresh: every dashboard result rebuilt, its row count and the refresh time."""
-    refresher = DashboardRefresher(spark, tables_dir)
-    results = refresher.refresh()
-    return result_sizes(results, refresher.refreshed_at_utc)
+    # one rebuild, returned lazily, so nothing is left persisted in the session
+    return result_sizes(build_results(spark, tables_dir), datetime.now(timezone.utc))
