@@ -86,10 +86,15 @@ class DashboardRefresher:
         self._results: dict[str, DataFrame] = {}
         self._persisted: list[DataFrame] = []
 
-    def refresh(self) -> dict[str, DataFrame]:
-        """Reload the tables and rebuild every result now."""
+    def close(self) -> None:
+        """Release the tables this refresher persisted."""
         for df in self._persisted:
             df.unpersist()
+        self._persisted = []
+
+    def refresh(self) -> dict[str, DataFrame]:
+        """Reload the tables and rebuild every result now."""
+        self.close()
         src = dashboard.filtered_sources(self.spark, self.tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         wq = dashboard.filtered_stations(self.spark, self.tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted = [src, wq]
@@ -107,11 +112,14 @@ class DashboardRefresher:
     def run(self, publish: Callable[[dict[str, DataFrame]], None], cycles: int | None = None) -> None:
         """Refresh and ``publish`` every interval; stop after ``cycles`` if given."""
         done = 0
-        while cycles is None or done < cycles:
-            publish(self.refresh())
-            done += 1
-            if cycles is None or done < cycles:
-                time.sleep(self.interval_s)
+        try:
+            while cycles is None or done < cycles:
+                publish(self.refresh())
+                done += 1
+                if cycles is None or done < cycles:
+                    time.sleep(self.interval_s)
+        finally:
+            self.close()
 
 
 def result_sizes(results: dict[str, DataFrame], as_of_utc: datetime | None = None) -> DataFrame:

@@ -79,6 +79,7 @@ def test_refresh_rebuilds_every_result(spark, sf001):
     refresher.interval_s = 0
     refresher.run(published.append, cycles=2)
     assert len(published) == 2
+    assert not any(df.is_cached for df in refresher._persisted)
 
 
 def test_stamp_as_of_in_india_time(spark):
