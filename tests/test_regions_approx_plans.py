@@ -17,9 +17,14 @@ def test_regions_assign_every_point_to_its_nearest_centre(spark, sf001):
     assert len(out) == located.count()
     centres = {r.region: (r.center_lat, r.center_lon) for r in out}
     assert len(centres) == 5
+    shrink = math.cos(math.radians(sum(r.latitude for r in out) / len(out)))
+
+    def km(r, c):
+        return math.dist((r.latitude, r.longitude * shrink), (c[0], c[1] * shrink)) * 111.195
+
     for r in out:
-        best = min(math.dist((r.latitude, r.longitude), c) for c in centres.values())
-        assert abs(r.distance_deg - best) < 1e-9
+        best = min(km(r, c) for c in centres.values())
+        assert abs(r.distance_km - best) < 1e-6
 
 
 def test_approx_quantiles_within_rank_error(spark, sf001):
