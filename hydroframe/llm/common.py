@@ -20,12 +20,22 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder.
 
     Use it where a costly result is read more than once.  The files survive
     lost executors, and Spark's context cleaner removes them once the result
     is no longer referenced (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    Shuffle files of the computation are released as soon as it ends.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)

@@ -7,9 +7,9 @@ Counting all windows would shuffle one row per word of the corpus.  Windows are
 found level by level instead, from half the length: only where a short window
 is repeated is it extended to twice the length and counted again.  The first
 level needs no row per word either.  Of all short windows inside one long
-window, the one with the smallest hash stands for it; equal long windows have
-equal representatives at equal places, so a long window can only be repeated if
-its representative is.  About one word in ten starts a representative.
+window, that with the smallest hash stands for it.  Equal long windows have
+equal representatives, so a long window can only be repeated if its
+representative is.  About one word in ten starts a representative.
 
 Windows are compared by 64-bit hashes of their words, and one must match at
 both lengths to be removed.
@@ -17,7 +17,6 @@ both lengths to be removed.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,99 +29,96 @@ from pyspark.sql import functions as F
 from hydroframe.llm.common import read_stored, saved
 
 MIN_WORDS = 35
-HASHES_AND_PLACES = "hashes array<long>, places array<int>"
 
-_word_hash = functools.partial(xxhash.xxh64_intdigest, seed=0)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(31)
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """The words of ``text`` in UTF-8, parted by ASCII white space; none for NULL."""
-    return (text or "").encode("utf-8", "surrogatepass").split()
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word of the UTF-8 ``text``; ASCII white space parts words."""
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(words: list[bytes], length: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` words, built from runs of half that length by doubling."""
-    hashes, have = np.fromiter(map(_word_hash, words), np.uint64, len(words)), 1
+    hashes, have = words, 1
     while have < length and len(hashes):
         step = min(have, length - have)
-        mixed = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + (hashes[step:] ^ (hashes[step:] >> np.uint64(29)))
-        mixed ^= mixed >> np.uint64(32)
-        hashes, have = mixed * np.uint64(0xD6E8FEB86659FD93), have + step
+        hashes = hashes[:-step] * _MULTIPLIER + hashes[step:]
+        hashes ^= hashes >> _SHIFT
+        have += step
     return hashes
 
 
-def representatives(short: np.ndarray, span: int) -> np.ndarray:
-    """For each run of ``span`` short windows, the place of the first one with the smallest hash."""
-    if len(short) < span:
-        return np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(short, span)
-    return np.concatenate([runs[i:i + 65536].argmin(axis=1) for i in range(0, len(runs), 65536)]) + np.arange(len(runs))
+def running(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each run of ``span`` values."""
+    have = 1
+    while have < span and len(values):
+        step = min(have, span - have)
+        values, have = pick(values[:-step], values[step:]), have + step
+    return values
 
 
-def _packed(rows: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    return pd.DataFrame({"hashes": [h.view(np.int64) for h, _ in rows], "places": [p.astype(np.int32) for _, p in rows]})
+def representatives(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the half-length windows, and for each window of ``min_words`` the smallest inside it."""
+    half = (min_words + 1) // 2
+    short = window_hashes(words, half)
+    return short, running(np.minimum, short, min_words - half + 1)
 
 
 def first_level(text: Column, min_words: int) -> Column:
-    """Hashes and places of the half-length windows that stand for the windows of ``min_words``."""
-    half = (min_words + 1) // 2
+    """The hashes of the half-length windows that stand for a window of ``min_words``, one per place."""
+    span = min_words - (min_words + 1) // 2 + 1
 
-    @F.pandas_udf(HASHES_AND_PLACES)
-    def level(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<long>")
+    def level(texts: pd.Series) -> pd.Series:
         rows = []
         for text in texts:
-            short = window_hashes(split_words(text), half)
-            places = np.unique(representatives(short, min_words - half + 1))
-            rows.append((short[places], places))
-        return _packed(rows)
+            short, least = representatives(word_hashes(text), min_words)
+            if len(least):
+                around = np.concatenate([np.zeros(span - 1, np.uint64), least, np.zeros(span - 1, np.uint64)])
+                short = short[running(np.maximum, around, span) == short]
+            rows.append(short.view(np.int64) if len(least) else np.zeros(0, np.int64))
+        return pd.Series(rows, dtype=object)
 
-    return level(text)
+    return level(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def second_level(packed_text: Column, survivors: Column, min_words: int) -> Column:
     """Hashes and places of the windows of ``min_words`` whose representative is among ``survivors``."""
-    half = (min_words + 1) // 2
 
-    @F.pandas_udf(HASHES_AND_PLACES)
+    @F.pandas_udf("hashes array<long>, places array<int>")
     def level(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
-        rows = []
-        for words, places in zip(_unpacked(texts), kept, strict=True):
-            alive = np.zeros(len(words) + 1, bool)
-            alive[places] = True
-            starts = np.flatnonzero(alive[representatives(window_hashes(words, half), min_words - half + 1)])
-            rows.append((window_hashes(words, min_words)[starts], starts))
-        return _packed(rows)
+        hashes, places = [], []
+        for text, alive in zip(_unpacked(texts), kept, strict=True):
+            words = word_hashes(text)
+            starts = np.flatnonzero(np.isin(representatives(words, min_words)[1].view(np.int64), alive))
+            hashes.append(window_hashes(words, min_words)[starts].view(np.int64))
+            places.append(starts.astype(np.int32))
+        return pd.DataFrame({"hashes": hashes, "places": places})
 
     return level(packed_text, survivors)
 
 
-def repeated_places(windows: DataFrame) -> DataFrame:
-    """(row_key, places) of the windows whose hash comes more than once.
-
-    ``windows`` has one row per document: row_key, and found, a struct of
-    hashes and places.
-    """
-    each = windows.select("row_key", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("w")).select(
-        "row_key", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place"))
-    repeated = each.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    return each.join(repeated, "hash", "left_semi").groupBy("row_key").agg(F.collect_list("place").alias("places"))
+def repeated(windows: DataFrame) -> DataFrame:
+    """The rows of ``windows`` whose column ``hash`` has a value that comes more than once."""
+    often = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return windows.join(often, "hash", "left_semi")
 
 
 def compressed(text: Column) -> Column:
-    """``text`` as compressed UTF-8, for texts that have to be shuffled; NULL stays NULL."""
+    """``text`` as compressed UTF-8, for texts that have to be shuffled; NULL becomes empty."""
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
-        squeeze = zstandard.ZstdCompressor(level=3).compress
-        return pd.Series([None if t is None else squeeze(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
+        return pd.Series(list(map(zstandard.ZstdCompressor(level=3).compress, texts)), dtype=object)
 
-    return pack(text)
+    return pack(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _unpacked(texts: pd.Series) -> Iterator[list[bytes]]:
-    """The words of each compressed text."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    return (b"".split() if t is None else unpack(t).split() for t in texts)
+def _unpacked(texts: pd.Series) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, texts)
 
 
 def kept_words(packed_text: Column, places: Column, min_words: int) -> Column:
@@ -131,7 +127,8 @@ def kept_words(packed_text: Column, places: Column, min_words: int) -> Column:
     @F.pandas_udf("n_words long, n_removed long, text string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
-        for words, places in zip(_unpacked(texts), starts, strict=True):
+        for text, places in zip(_unpacked(texts), starts, strict=True):
+            words = text.split()
             if places is None:
                 rows.append((len(words), 0, b" ".join(words).decode("utf-8", "replace")))
                 continue
@@ -158,13 +155,18 @@ def repeats_removed(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     keyed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text",
                         F.xxhash64("doc_id", "text").alias("row_key"))
-    short = saved(keyed.select("row_key", first_level(F.col("text"), min_words).alias("found"))
-                  .where(F.size("found.hashes") > 0))
+    short = saved(keyed.select("row_key", first_level(F.col("text"), min_words).alias("hashes"))
+                  .where(F.size("hashes") > 0))
+    survivors = (repeated(short.select("row_key", F.explode("hashes").alias("hash")))
+                 .groupBy("row_key").agg(F.collect_set("hash").alias("survivors")))
     texts = keyed.select("row", "row_key", compressed(F.col("text")).alias("packed"))
-    long = saved(texts.select("row_key", "packed").join(repeated_places(short), "row_key")
-                 .select("row_key", second_level(F.col("packed"), F.col("places"), min_words).alias("found"))
+    long = saved(texts.select("row_key", "packed").join(survivors, "row_key")
+                 .select("row_key", second_level(F.col("packed"), F.col("survivors"), min_words).alias("found"))
                  .where(F.size("found.hashes") > 0))
-    return (texts.join(repeated_places(long), "row_key", "left")
+    windows = long.select("row_key", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("w")).select(
+        "row_key", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place"))
+    places = repeated(windows).groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    return (texts.join(places, "row_key", "left")
             .select("row", kept_words(F.col("packed"), F.col("places"), min_words).alias("kept")))
 
 
