@@ -11,11 +11,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroframe.llm import simhash, substring_dedup
+from hydroframe.llm import decontamination, language_id, packing, simhash, substring_dedup
 from hydroframe.llm.common import read_stored
 from hydroframe.sources.sinks import job_output_dir, write_table
 
 
+def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose text is in no language."""
+    return language_id.with_known_language(docs, language_id.learned_from(docs))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.without_near_duplicates(docs)
@@ -26,9 +31,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return substring_dedup.without_repeats(docs)
 
 
+def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a question of the table ``benchmark``."""
+    return decontamination.without_contamination(docs, read_stored(spark, sf_dir, "benchmark"))
+
+
+def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Assign the documents to training batches."""
+    return packing.packed_documents(docs)
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("near duplicates", drop_near_duplicates),
-    ("repeated passages", cut_repeated_passages),
+    ("language", drop_without_language),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("benchmark_questions", drop_benchmark_questions),
+    ("packing", pack_into_batches),
 ]
 
 
@@ -36,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage in turn to the table ``documents`` under ``sf_dir``."""
     docs = read_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), job_output_dir(spark, f"corpus_{name.replace(' ', '_')}"))
+        docs = write_table(stage(spark, docs, sf_dir), job_output_dir(spark, f"corpus_{name}"))
     return docs

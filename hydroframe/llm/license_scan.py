@@ -19,7 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import lower_ascii, read_stored
+from hydroframe.llm.common import lower_ascii, read_stored, row_key
 
 #: Runs of characters that part words: ASCII without digits and letters.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,7 +85,7 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
                   run_words: int = RUN_WORDS, min_share: float = MIN_SHARE) -> DataFrame:
     """Every place in ``docs`` where a phrase or notice stands.
 
-    Columns: row_key (:func:`row_key` of the document), label, phrase (whether
+    Columns: row_key (``row_key`` of the document), label, phrase (whether
     a phrase, else a notice), first and last word (from 0) and share, the part
     of the template's words that is covered.  Phrases have to stand word for
     word; a notice needs ``min_share`` of its words, in order, within one and a
@@ -123,11 +123,6 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
             .select("row_key", "label", "phrase", "first", "last", "share"))
 
 
-def row_key() -> Column:
-    """What tells documents apart: a hash of doc_id and text, so that NULL and repeated ids are no trouble."""
-    return F.xxhash64("doc_id", "text")
-
-
 def license_summary(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (columns doc_id and text; others may have any name).
 

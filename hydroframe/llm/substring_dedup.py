@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import read_stored, saved
+from hydroframe.llm.common import read_stored, row_key, saved
 
 MIN_WORDS = 35
 
@@ -154,7 +154,7 @@ def repeats_removed(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     all its windows, so both rows lose them.
     """
     keyed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text",
-                        F.xxhash64("doc_id", "text").alias("row_key"))
+                        row_key().alias("row_key"))
     short = saved(keyed.select("row_key", first_level(F.col("text"), min_words).alias("hashes"))
                   .where(F.size("hashes") > 0))
     survivors = (repeated(short.select("row_key", F.explode("hashes").alias("hash")))
