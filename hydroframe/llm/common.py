@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.sources.sinks import shared_dir
@@ -44,3 +44,21 @@ def saved(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint(eager=True)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def most_frequent(counted: DataFrame, size: int) -> list[Row]:
+    """The rows of ``counted`` with the largest ``n``, at most ``size``, to the driver.
+
+    A histogram of n in steps of a few percent gives the least n that keeps
+    within ``size``, so no task or driver holds more than the rows returned.
+    Rows of one step are taken or left together.
+    """
+    step = F.floor(F.log2("n") * 16)
+    counted = saved(counted)
+    least, total = 0, 0
+    for row in sorted(counted.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        total += row["count"]
+        if total > size:
+            least = row["step"] + 1
+            break
+    return counted.where(step >= least).collect()

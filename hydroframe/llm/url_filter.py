@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import lower_ascii, read_stored
+from hydroframe.llm.common import lower_ascii, most_frequent, read_stored
 
 ALLOW, BLOCK = "allow", "block"
 #: (verdict, host and start of path); a rule holds for all subdomains too.
@@ -100,8 +100,8 @@ def page_words(pages: DataFrame, size: int) -> dict[str, int]:
     """The ``size`` most frequent words of the pages' visible text, with their counts over all pages."""
     text = F.lower(F.regexp_replace("html", r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " "))
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    rows = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()
-    return {r["word"]: r["count"] for r in rows}
+    rows = most_frequent(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), size)
+    return {r["word"]: r["n"] for r in rows}
 
 
 def learn(judged: DataFrame, size: int) -> NaiveBayes:
@@ -109,8 +109,8 @@ def learn(judged: DataFrame, size: int) -> NaiveBayes:
     allowed = F.count_if(F.col("verdict") == ALLOW)
     blocked = F.count_if(F.col("verdict") == BLOCK)
     classes = judged.agg(allowed.alias("a"), blocked.alias("b")).first()
-    rows = (judged.select("verdict", F.explode("tokens").alias("token")).groupBy("token")
-            .agg(allowed.alias("a"), blocked.alias("b")).orderBy(F.desc(F.col("a") + F.col("b")), "token").limit(size).collect())
+    rows = most_frequent(judged.select("verdict", F.explode("tokens").alias("token")).groupBy("token")
+                         .agg(allowed.alias("a"), blocked.alias("b"), F.count(F.lit(1)).alias("n")), size)
     all_a, all_b = (sum(r[c] for r in rows) + len(rows) + 1 for c in "ab")
     return NaiveBayes(math.log((classes["a"] + 1) / (classes["b"] + 1)),
                       {r["token"]: math.log((r["a"] + 1) / all_a) - math.log((r["b"] + 1) / all_b) for r in rows})

@@ -36,6 +36,7 @@ from hydroframe.llm.url_filter import url_host
 from hydroframe.sources.sinks import job_output_dir
 
 BLOCK_LINES = 1000
+CAPTURES_PER_TASK = 10_000
 MIN_REVISIT_BYTES = 0
 GZIP = 31
 NO_PAGE = "none"
@@ -247,7 +248,8 @@ def read_captures(wanted: DataFrame, archives: str, index: str, files: list[Inde
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     keyed = wanted.select(url_key(F.col("url")).alias("key"), F.coalesce(F.col("page_id").cast("string"), F.lit(NO_PAGE)).alias("page_id"))
-    found = keyed.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInPandas(
+    tasks = max(1, -(-keyed.count() // CAPTURES_PER_TASK))
+    found = keyed.repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id").mapInPandas(
         read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
     return found.withColumn("page_id", F.expr("try_cast(page_id as long)")).withColumn("refers_to", F.col("refers_to").cast("long"))
 
