@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.sources.sinks import shared_dir
 
+T = TypeVar("T")
+
 
 def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``tables_dir``."""
@@ -25,6 +29,21 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+_kept_in_worker: dict[str, object] = {}
+
+
+def kept_in_worker(name: str, make: Callable[[], T]) -> T:
+    """An object that the tasks of one Python worker share, such as a memo of words.
+
+    A worker keeps only the last one asked for, so the memos of several jobs
+    never fill its memory together.
+    """
+    if name not in _kept_in_worker:
+        _kept_in_worker.clear()
+        _kept_in_worker[name] = make()
+    return _kept_in_worker[name]
+
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -16,21 +16,23 @@ from __future__ import annotations
 import functools
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import read_stored, saved
+from hydroframe.llm.common import kept_in_worker, read_stored, saved
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1000
 ROUNDS = 3
-MEMO_WORDS = 500_000
+MEMO_WORDS = 600_000
+WORDS_AT_ONCE = 1 << 13
 TEXTS_AT_ONCE = 256
 #: Runs of letters; longer ones are scored in parts.
 WORDS = re.compile(r"[^\W\d_]{1,30}")
@@ -66,24 +68,24 @@ class Lattice:
 
     @classmethod
     def of(cls, words: list[str], pieces: tuple[str, ...]) -> Lattice:
-        """A letter that is no piece counts as the unknown piece, numbered after the last."""
+        """Takes up to ``WORDS_AT_ONCE`` words.  A letter that is no piece counts as the unknown piece, numbered after the last."""
         table, unknown, found = _prefixes(pieces), len(pieces), []
         for w, word in enumerate(words):
             word = WORD_START + word
             for i in range(len(word)):
-                single = True
-                for j in range(i + 1, len(word) + 1):
-                    piece = table.get(word[i:j])
-                    if single:
-                        found.append((w, i, j, unknown if piece is None or piece < 0 else piece))
-                        single = False
-                    elif piece is not None and piece >= 0:
-                        found.append((w, i, j, piece))
+                # End, word, start and piece in one number, so that sorting the numbers sorts the pieces.
+                place = w << 26 | i << 20
+                piece = table.get(word[i:i + 1])
+                found.append((i + 1) << 40 | place | (unknown if piece is None or piece < 0 else piece))
+                for j in range(i + 2, len(word) + 1):
                     if piece is None:
                         break
-        edges = np.array(found, np.int64).reshape(-1, 4)
-        edges = edges[np.lexsort((edges[:, 0], edges[:, 2]))]
-        return cls(*edges.T, np.array([len(w) + 1 for w in words], np.int64))
+                    piece = table.get(word[i:j])
+                    if piece is not None and piece >= 0:
+                        found.append(j << 40 | place | piece)
+        edges = np.sort(np.array(found, np.int64))
+        return cls(edges >> 26 & 0x3FFF, edges >> 20 & 0x3F, edges >> 40, edges & 0xFFFFF,
+                   np.array([len(w) + 1 for w in words], np.int64))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """For each word, place and language, the summed probability of all cuts of the letters before it."""
@@ -120,15 +122,44 @@ class LanguageModel:
     pieces: tuple[str, ...]
     languages: tuple[str, ...]
     chances: np.ndarray
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The log probability of each word in each language."""
-        lattice = Lattice.of(words, self.pieces)
-        return np.log(lattice.forward(self.chances)[np.arange(len(words)), lattice.lengths])
+        scores = np.empty((len(words), len(self.languages)))
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            lattice = Lattice.of(words[i:i + WORDS_AT_ONCE], self.pieces)
+            ends = lattice.forward(self.chances)[np.arange(len(lattice.lengths)), lattice.lengths]
+            scores[i:i + WORDS_AT_ONCE] = np.log(ends)
+        return scores
+
+
+class WordScores:
+    """Scores of words under one model, each worked out once."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.rows = model, {}
+        self.scores = np.empty((MEMO_WORDS, len(model.languages)))
+
+    def text_scores(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The log probability in each language of each text, given as its words."""
+        new = [w for w in set().union(*texts) if w not in self.rows]
+        if len(self.rows) + len(new) > len(self.scores):
+            self.rows, new = {}, list(set().union(*texts))
+            self.scores = np.empty((max(MEMO_WORDS, len(new)), len(self.model.languages)))
+        if new:
+            at = len(self.rows)
+            self.scores[at:at + len(new)] = self.model.word_scores(new)
+            self.rows.update(zip(new, range(at, at + len(new)), strict=True))
+        row = self.rows.__getitem__
+        return [self.scores[np.fromiter(map(row, words), np.int64, len(words))].sum(axis=0) for words in texts]
 
 
 def expected_counts(words: list[str], counts: np.ndarray, pieces: tuple[str, ...], chances: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in ``words``, whose ``counts`` have a column per language."""
+    if len(words) > WORDS_AT_ONCE:
+        return sum(expected_counts(words[i:i + WORDS_AT_ONCE], counts[i:i + WORDS_AT_ONCE], pieces, chances)
+                   for i in range(0, len(words), WORDS_AT_ONCE))
     lattice = Lattice.of(words, pieces)
     before, after = lattice.forward(chances), lattice.backward(chances)
     whole = before[np.arange(len(words)), lattice.lengths]
@@ -199,24 +230,17 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     """
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows: dict[str, int] = {}
-        scores = np.zeros((0, len(model.languages)))
+        known = kept_in_worker(f"languages {model.name}", lambda: WordScores(model))
         for batch in batches:
             out: list[tuple[str, float]] = []
             texts = batch.tolist()
             for i in range(0, len(texts), TEXTS_AT_ONCE):
-                found = [WORDS.findall(t.lower()) if t and model.languages else [] for t in texts[i:i + TEXTS_AT_ONCE]]
-                if len(rows) > MEMO_WORDS:
-                    rows, scores = {}, scores[:0]
-                new = [w for w in set().union(*found) if w not in rows]
-                if new:
-                    rows.update(zip(new, range(len(rows), len(rows) + len(new))))
-                    scores = np.concatenate([scores, model.word_scores(new)])
-                for text, words in zip(texts[i:i + TEXTS_AT_ONCE], found):
+                some = texts[i:i + TEXTS_AT_ONCE]
+                found = [WORDS.findall(t.lower()) if t and model.languages else [] for t in some]
+                for text, words, total in zip(some, found, known.text_scores(found), strict=True):
                     if not words or not any(c.isalpha() for c in text):
                         out.append((UNDETERMINED, 0.0))
                         continue
-                    total = scores[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
                     best = int(total.argmax())
                     out.append((model.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import read_stored
+from hydroframe.llm.common import kept_in_worker, read_stored
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
@@ -130,12 +130,6 @@ class TokenCounter:
                 else sum(map(self.memo.__getitem__, w)) for t, w in zip(texts, words, strict=True)]
 
 
-@functools.lru_cache(maxsize=2)
-def shared_counter(spec: str) -> TokenCounter:
-    """The counter of this tokenizer that all tasks of one Python worker use, memo included."""
-    return TokenCounter(spec)
-
-
 def token_count(text: Column, tokenizer_file: str) -> Column:
     """Tokens of ``text`` without begin, end or added special tokens; a NULL text has none.
 
@@ -149,7 +143,7 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = shared_counter(spec)
+        counter = kept_in_worker(f"tokens {hash(spec)}", lambda: TokenCounter(spec))
         for batch in batches:
             texts = batch.tolist()
             counts: list[int] = []
