@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rainfall_dedupe": maintenance.rainfall_dedupe,
     "quarantine_bad_measures": maintenance.quarantine_bad_measures,
     "alert_feed_validation": maintenance.alert_feed_validation,
+    "sources_upsert": maintenance.sources_upsert,
     "write_history_by_year": maintenance.write_history_by_year,
     "well_depth_slope": reports.well_depth_slope,
     "groundwater_year_change": reports.groundwater_year_change,

@@ -4,5 +4,5 @@
 dashboard filters, searches and menus; ``metrics``, ``geo``, ``summaries``,
 ``history``, ``alerts`` and ``quality`` compute the reports; ``ordering``
 numbers whole sorted results; ``maintenance`` writes partitioned history and
-keyed upserts; ``skew`` salts joins on hot keys; ``regions`` clusters sources.
+keyed upserts; ``regions`` clusters sources.
 """

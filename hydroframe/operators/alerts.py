@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from hydroframe.functions import coerce_measure
 from hydroframe.operators.history import latest_by
-from hydroframe.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
 from hydroframe.schemas import ALERT_STATUSES
 
 _MICROS_PER_SECOND = 1_000_000
@@ -97,20 +96,26 @@ def late_alerts(alerts: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     )
 
 
-def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFrame,
-                        hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+def _known(alerts: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+    """``alerts`` with ``flag`` true where ``ids`` has the row's ``key``, else NULL.
+
+    Rows without the key match nothing; a hash spreads them over all tasks.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64("alert_id", "received_at")).otherwise(F.lit(0))
+    known = ids.select(key, F.lit(0).cast("long").alias("_spread")).where(F.col(key).isNotNull()).distinct()
+    return (alerts.withColumn("_spread", spread)
+            .join(known.withColumn(flag, F.lit(True)), [key, "_spread"], "left").drop("_spread"))
+
+
+def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFrame) -> DataFrame:
     """Every delivery with ``reason``: NULL when valid, else the first failed check.
 
     Checks in order: no target id, unknown station, unknown source, status not
     one of the four exact codes, received before raised.  The id tables are
     reduced to their distinct keys before the left joins, so deliveries are
-    never multiplied, and the joins are salted on hot ids.
+    never multiplied.  Adaptive execution splits a station or source with many.
     """
-    st = stations.select("station_id").distinct().withColumn("_st", F.lit(True))
-    so = sources.select("source_id").distinct().withColumn("_so", F.lit(True))
-    delivery = ["alert_id", "received_at", "alert_status"]
-    j = salted_join(salted_join(alerts, st, "station_id", "left", hot_rows, salts, delivery), so, "source_id", "left",
-                    hot_rows, salts, delivery)
+    j = _known(_known(alerts, stations, "station_id", "_st"), sources, "source_id", "_so")
     status_ok = F.coalesce(F.col("alert_status").isin(*ALERT_STATUSES), F.lit(False))
     reason = (F.when(F.col("station_id").isNull() & F.col("source_id").isNull(), F.lit("no_target"))
               .when(F.col("station_id").isNotNull() & F.col("_st").isNull(), F.lit("unknown_station"))
@@ -120,17 +125,15 @@ def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFra
     return j.select(*alerts.columns, reason.alias("reason"))
 
 
-def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame,
-                            hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+def low_storage_alert_check(alerts: DataFrame, sources_prepared: DataFrame) -> DataFrame:
     """Latest LOW_STORAGE alerts beside their source's capacity and risk band.
 
-    The join is salted, so a source drawing a large share of the alerts is
-    spread over several tasks.
+    Adaptive execution splits a source that draws a large share of the alerts.
     """
     low = latest_deliveries(alerts.where(F.col("alert_type") == "LOW_STORAGE"),
                             ["source_id", "alert_status"]).where(F.col("source_id").isNotNull())
     src = sources_prepared.select("source_id", "capacity_percent", "risk_level")
-    return salted_join(low, src, "source_id", "inner", hot_rows, salts, ["alert_id"]).select(
+    return low.join(src, "source_id").select(
         "alert_id", "source_id", "alert_status", "capacity_percent", "risk_level",
         F.coalesce((F.col("alert_status") == "CRITICAL")
                    & ~F.coalesce(F.col("risk_level") == "Critical", F.lit(False)), F.lit(False)).alias("mismatch"))

@@ -154,6 +154,8 @@ def predicate(df: DataFrame, spec: _Spec, mode: str = "dashboard") -> Column:
     return out
 
 
+#: Columns that preparing a table works out anew, whatever a stored table holds under their names.
+_BANDS = frozenset({"risk_level", "stress_level", "category", "rainfall_category"})
 _NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType)
 
 
@@ -169,7 +171,7 @@ def raw_prefilter(raw: DataFrame, spec: _Spec, mode: str = "dashboard") -> DataF
     fields = {f.name: f.dataType for f in raw.schema.fields}
     conds: list[Column] = []
     for col, value, _ in spec.set_equalities():
-        if col in fields:
+        if col in fields and col not in _BANDS:
             conds.append(F.col(col) == F.lit(value))
     for col, lo, hi, narrowed, _, _ in spec.ranges():
         if isinstance(fields.get(col), _NUMERIC) and (mode == "dashboard" or narrowed):

@@ -142,17 +142,17 @@ def rainfall_anomaly(rain_dedup: DataFrame) -> DataFrame:
 
     The long-term mean is over all reports of the district and season, so it
     is built from per-year sums and counts rather than a mean of means.
+    Reports without a year count for it too, but form no group of their own.
     """
     r = parse_decimal_text("rainfall_cm")
     rows = (rain_dedup.select("district_name", "record_year", "season", r.alias("cm"))
-            .where(F.col("district_name").isNotNull() & F.col("record_year").isNotNull()
-                   & F.col("season").isNotNull() & (F.col("cm") >= 0.0) & (F.col("cm") <= 500.0)))
+            .where(F.col("district_name").isNotNull() & F.col("season").isNotNull() & (F.col("cm") >= 0.0) & (F.col("cm") <= 500.0)))
     g = rows.groupBy("district_name", "record_year", "season").agg(F.sum("cm").alias("s"), F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("district_name", "season")
     out = g.select("district_name", "record_year", "season", (F.col("s") / F.col("n")).alias("avg_cm"),
                    (F.sum("s").over(w) / F.sum("n").over(w)).alias("long_term_cm"))
     lt = F.col("long_term_cm")
-    return out.withColumn("anomaly_pct", F.when(lt != 0.0, 100.0 * (F.col("avg_cm") - lt) / lt))
+    return out.where(F.col("record_year").isNotNull()).withColumn("anomaly_pct", F.when(lt != 0.0, 100.0 * (F.col("avg_cm") - lt) / lt))
 
 
 def rainfall_season_pivot(rain_raw: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +45,11 @@ class KeyedUpsertTable:
     """A table keyed by ``key`` where the row with the greatest ``order_col`` wins.
 
     Layout under ``path``: ``log/batch_id=<id>`` holds each merged batch
-    (already reduced to one row per key), and ``snapshot/upto=<id>`` holds the
-    table resolved over every batch up to ``<id>``.  A read takes the newest
-    snapshot and only the batches after it, so old batches are pruned by
-    partition and reads stay proportional to the table plus recent changes.
+    (already reduced to one row per key).  ``rows/snapshot=<n>`` holds the table
+    resolved at one compaction, and ``folded/snapshot=<n>`` the names of the
+    log files it covers.  A read takes the newest complete snapshot and every
+    log file that it does not cover: later batches, late ones with a smaller
+    id, and batches written again since.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str, order_col: str):
@@ -63,40 +63,35 @@ class KeyedUpsertTable:
         newest = latest_by(batch, self.key, self.order_col)
         newest.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={int(batch_id)}")
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.path}/log").parquet(f"{self.path}/log/batch_id=*")
-
-    def _snapshot_upto(self) -> int | None:
-        return newest_partition(self.spark, f"{self.path}/snapshot", "upto")
-
-    def _rows_through(self, last_batch: int | None = None) -> DataFrame:
-        upto = self._snapshot_upto()
-        log = self._log()
-        if last_batch is not None:
-            log = log.where(F.col("batch_id") <= last_batch)
-        if upto is None:
-            return log.drop("batch_id")
-        snap = self.spark.read.parquet(f"{self.path}/snapshot").where(F.col("upto") == upto).drop("upto")
-        return snap.unionByName(log.where(F.col("batch_id") > upto).drop("batch_id"))
+    def _snapshot(self) -> int:
+        """Number of the newest complete snapshot, 0 without one.  The list of folded files is written last."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/folded/snapshot=*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done) or []
+        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
+
+    def _state(self) -> tuple[int, list[str], DataFrame]:
+        """The snapshot's number, the log files it covers, and all rows that count."""
+        number = self._snapshot()
+        log = self.spark.read.parquet(f"{self.path}/log/batch_id=*")
+        if not number:
+            return 0, [], log
+        folded = [r["file"] for r in self.spark.read.parquet(f"{self.path}/folded/snapshot={number}").collect()]
+        rows = self.spark.read.parquet(f"{self.path}/rows/snapshot={number}")
+        new = sorted(set(log.inputFiles()) - set(folded))
+        return number, folded, rows.unionByName(self.spark.read.parquet(*new)) if new else rows
 
     def read(self) -> DataFrame:
         """Current table: one row per key, the newest across all merged batches."""
-        return latest_by(self._rows_through(), self.key, self.order_col)
+        return latest_by(self._state()[2], self.key, self.order_col)
 
     def compact(self) -> int:
-        """Fold every merged batch into a new snapshot; returns the last batch id it covers."""
-        last = self._log().agg(F.max("batch_id")).first()[0]
-        resolved = latest_by(self._rows_through(last), self.key, self.order_col)
-        resolved.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={int(last)}")
-        return int(last)
-
-
-def newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
-    """Greatest value of the partition ``column`` under ``path``; None if nothing is there."""
-    try:
-        return spark.read.parquet(path).agg(F.max(column)).first()[0]
-    except AnalysisException:
-        return None
+        """Fold every merged batch into a new snapshot; returns its number."""
+        number, folded, rows = self._state()
+        covered = sorted({*folded, *(f for f in rows.inputFiles() if "/log/batch_id=" in f)})
+        latest_by(rows, self.key, self.order_col).write.mode("overwrite").parquet(f"{self.path}/rows/snapshot={number + 1}")
+        files = self.spark.createDataFrame([(f,) for f in covered], "file string")
+        files.write.mode("overwrite").parquet(f"{self.path}/folded/snapshot={number + 1}")
+        return number + 1
 
 
 def merge_into_year_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],

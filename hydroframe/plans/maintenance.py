@@ -94,6 +94,13 @@ def merge_source_batch(table: KeyedUpsertTable, raw_batch: DataFrame, batch_id:
     table.merge(prepare_water_sources(raw_batch), batch_id)
 
 
+def sources_upsert(spark: SparkSession, d: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Merge the stored sources as one batch into the source table under ``out_dir``; return the table."""
+    table = source_upsert_table(spark, out_dir or job_output_dir(spark, "sources_upsert"))
+    merge_source_batch(table, common.raw(spark, d, schemas.WATER_SOURCES), batch_id)
+    return table.read()
+
+
 def read_history(spark: SparkSession, history_dir: str, table: str) -> DataFrame:
     """A prepared history table written by :func:`write_history_by_year`.
 

@@ -358,8 +358,9 @@ FROM (SELECT district_name, record_year, season, s / n AS avg_cm,
              sum(s) OVER (PARTITION BY district_name, season) / sum(n) OVER (PARTITION BY district_name, season) AS long_term_cm
       FROM (SELECT district_name, record_year, season, sum(cm) AS s, count(*) AS n
             FROM (SELECT district_name, record_year, season, {_num('rainfall_cm')} AS cm FROM rdd)
-            WHERE district_name IS NOT NULL AND record_year IS NOT NULL AND season IS NOT NULL AND cm BETWEEN 0 AND 500
-            GROUP BY 1, 2, 3))""")
+            WHERE district_name IS NOT NULL AND season IS NOT NULL AND cm BETWEEN 0 AND 500
+            GROUP BY 1, 2, 3))
+WHERE record_year IS NOT NULL""")
 
 RAINFALL_SEASON_PIVOT_SQL = _with("""
 SELECT district_name, record_year,
@@ -509,9 +510,12 @@ FROM (SELECT district_name, record_year, avg_cm, long_term_cm,
                    sum(s) OVER (PARTITION BY district_name) / sum(n) OVER (PARTITION BY district_name) AS long_term_cm
             FROM (SELECT district_name, record_year, sum(cm) AS s, count(*) AS n
                   FROM (SELECT district_name, record_year, season, {_num('rainfall_cm')} AS cm FROM rdd)
-                  WHERE district_name IS NOT NULL AND record_year IS NOT NULL AND season = 'Monsoon'
+                  WHERE district_name IS NOT NULL AND season = 'Monsoon'
                         AND cm BETWEEN 0 AND 500
-                  GROUP BY 1, 2)))""")
+                  GROUP BY 1, 2)))
+WHERE record_year IS NOT NULL""")
+
+SOURCES_UPSERT_SQL = PREPARE_WATER_SOURCES_SQL
 
 ALERTS_STREAM_INGEST_SQL = _with("SELECT * FROM latest_alert")
 

@@ -111,13 +111,14 @@ class DashboardRefresher:
 
     def run(self, publish: Callable[[dict[str, DataFrame]], None], cycles: int | None = None) -> None:
         """Refresh and ``publish`` every interval; stop after ``cycles`` if given."""
-        done = 0
+        done, due = 0, time.monotonic()
         try:
             while cycles is None or done < cycles:
                 publish(self.refresh())
                 done += 1
                 if cycles is None or done < cycles:
-                    time.sleep(self.interval_s)
+                    due += self.interval_s
+                    time.sleep(max(0.0, due - time.monotonic()))
         finally:
             self.close()
 

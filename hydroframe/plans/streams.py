@@ -28,11 +28,10 @@ def alerts_stream_ingest(spark: SparkSession, d: str, out_dir: str | None = None
 
 
 def alert_status_stream_counts(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into live status counts; return the counts."""
+    """Stream the feed into the alert table; return its alerts per current status."""
     base = out_dir or job_output_dir(spark, "alert_status_stream_counts")
-    q = S.start_status_counts(_feed(spark, d), f"{base}/counts", f"{base}/checkpoint")
-    q.awaitTermination()
-    return S.read_status_counts(spark, f"{base}/counts")
+    alerts_stream_ingest(spark, d, base)
+    return S.alert_status_counts(spark, f"{base}/table")
 
 
 def alerts_hourly_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,9 @@ def load_tables(spark: SparkSession, base_dir: str, on_error: str = "raise",
         try:
             # Drop any cached data and file listing of this path before reading.
             spark.catalog.refreshByPath(table_path(base_dir, name))
+            if on_error == "empty":
+                # Reads the footer of every file, so one damaged file is noticed here and not in a later job.
+                spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name))
             tables[name] = read_table(spark, base_dir, name)
         except Exception as exc:
             if on_error == "raise":

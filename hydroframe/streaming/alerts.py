@@ -14,17 +14,14 @@ so neither lateness nor redelivery changes the result.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from urllib.parse import urlparse
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hydroframe.operators.maintenance import KeyedUpsertTable, newest_partition
+from hydroframe.operators.maintenance import KeyedUpsertTable
 from hydroframe.schemas import ALERTS, RAW_SCHEMAS
 
 
@@ -81,94 +78,10 @@ def start_alert_ingest(feed: DataFrame, table_path: str, checkpoint: str, availa
     return _start(feed, upsert, checkpoint, "append", available_now, processing_time)
 
 
-# --- live count of alerts per current status -----------------------------------------
-
-_TRANSITION_SCHEMA = "alert_status string, delta long"
-_STATUS_STATE_SCHEMA = "received_us long, alert_status string"
-
-
-def _status_transitions():
-    # Built inside a function so the state function ships by value to Python workers.
-    def transitions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        newest_us, newest_status = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ts = pdf["received_at"]
-            if getattr(ts.dt, "tz", None) is not None:
-                ts = ts.dt.tz_convert(None)
-            # microseconds since the epoch, whatever resolution pandas chose
-            us = ts.to_numpy().astype("datetime64[us]").astype("int64")
-            i = int(us.argmax())
-            if newest_us is None or int(us[i]) > newest_us:
-                newest_us, newest_status = int(us[i]), pdf["alert_status"].iloc[i]
-        if newest_us is None:
-            return
-        if isinstance(newest_status, float):  # pandas NaN for a NULL status
-            newest_status = None
-        if state.exists:
-            old_us, old_status = state.get
-            if newest_us <= old_us:
-                return
-            state.update((newest_us, newest_status))
-            if old_status == newest_status:
-                return
-            yield pd.DataFrame({"alert_status": [old_status, newest_status], "delta": [-1, 1]})
-        else:
-            state.update((newest_us, newest_status))
-            yield pd.DataFrame({"alert_status": [newest_status], "delta": [1]})
-
-    return transitions
-
-
-def start_status_counts(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Keep each alert's current status in checkpointed state; log count changes.
-
-    When an alert is first seen it adds one to its status; when a later
-    delivery changes its status it moves one from the old status to the new.
-    The changes are logged per batch; :func:`read_status_counts` sums them.
-    """
-    changes = (feed.select("alert_id", "alert_status", "received_at")
-               .groupBy("alert_id")
-               .applyInPandasWithState(_status_transitions(), _TRANSITION_SCHEMA, _STATUS_STATE_SCHEMA,
-                                       "append", GroupStateTimeout.NoTimeout))
-
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("alert_status").agg(F.sum("delta").alias("delta"))
-         .write.mode("overwrite").parquet(f"{out_path}/log/batch_id={int(batch_id)}"))
-
-    return _start(changes, log_changes, checkpoint, "append", available_now, processing_time)
-
-
-def _status_deltas(spark: SparkSession, out_path: str, last_batch: int | None = None) -> DataFrame:
-    log = (spark.read.option("basePath", f"{out_path}/log").schema("alert_status string, delta long, batch_id long")
-           .parquet(f"{out_path}/log/batch_id=*"))
-    if last_batch is not None:
-        log = log.where(F.col("batch_id") <= last_batch)
-    upto = newest_partition(spark, f"{out_path}/snapshot", "upto")
-    if upto is None:
-        return log.select("alert_status", "delta")
-    snap = spark.read.parquet(f"{out_path}/snapshot").where(F.col("upto") == upto).select("alert_status", "delta")
-    return snap.unionByName(log.where(F.col("batch_id") > upto).select("alert_status", "delta"))
-
-
-def read_status_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current alerts per status (exact text; NULL status is its own row).
-
-    The newest snapshot plus the changes logged after it, summed per status.
-    """
-    return (_status_deltas(spark, out_path).groupBy("alert_status")
-            .agg(F.sum("delta").cast(T.LongType()).alias("n_alerts")).where(F.col("n_alerts") > 0))
-
-
-def compact_status_counts(spark: SparkSession, out_path: str) -> int:
-    """Fold the logged changes into a snapshot of counts; returns the last batch id covered."""
-    last = spark.read.parquet(f"{out_path}/log").agg(F.max("batch_id")).first()[0]
-    counts = (_status_deltas(spark, out_path, int(last)).groupBy("alert_status")
-              .agg(F.sum("delta").cast(T.LongType()).alias("delta")))
-    counts.write.mode("overwrite").parquet(f"{out_path}/snapshot/upto={int(last)}")
-    return int(last)
+def alert_status_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Alerts per current status (exact text; NULL is its own row), from the maintained alert table."""
+    return (alert_table(spark, table_path).read().groupBy("alert_status")
+            .agg(F.count(F.lit(1)).cast(T.LongType()).alias("n_alerts")))
 
 
 # --- alerts raised per hour and type ---------------------------------------------------

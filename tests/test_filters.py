@@ -154,3 +154,16 @@ def test_spec_from_widget_selection():
     assert spec == SourceSpec(district="D1", min_cap=10)
     assert GroundwaterSpec.from_selection(year="All Years", stress="High").set_equalities() == [
         ("stress_level", "High", "Stress")]
+
+
+def test_band_filters_ignore_a_stored_band(spark):
+    """A band column that the stored table brings along is worked out anew before and after the scan."""
+    from hydroframe.operators.filters import SourceSpec, apply_filter, raw_prefilter
+    from hydroframe.operators.prepare import prepare_water_sources
+
+    raw = spark.createDataFrame([(1, "12", "Good"), (2, "90", "Critical"), (3, "15\n", "Critical")],
+                                "source_id long, capacity_percent string, risk_level string")
+    raw = raw.selectExpr("*", "cast(null as double) latitude", "cast(null as double) longitude")
+    spec = SourceSpec(risk="Critical")
+    found = apply_filter(prepare_water_sources(raw_prefilter(raw, spec)), spec)
+    assert [r["source_id"] for r in found.collect()] == [1]

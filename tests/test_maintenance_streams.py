@@ -59,12 +59,11 @@ def test_stream_jobs_resume_and_follow_updates(spark):
     def run_all():
         stream = S.alert_feed_stream(spark, f"{feed}/*")
         for q in (S.start_alert_ingest(stream, f"{base}/table", f"{base}/ck1"),
-                  S.start_status_counts(stream, f"{base}/counts", f"{base}/ck2"),
                   S.start_hourly_counts(stream, f"{base}/hourly", f"{base}/ck3")):
             q.awaitTermination()
 
     run_all()
-    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
+    counts = {r.alert_status: r.n_alerts for r in S.alert_status_counts(spark, f"{base}/table").collect()}
     assert counts == {"WARNING": 1, "INFO": 1}
     run_all()  # restart with nothing new changes nothing
     assert S.alert_table(spark, f"{base}/table").read().count() == 2
@@ -73,7 +72,7 @@ def test_stream_jobs_resume_and_follow_updates(spark):
     run_all()
     table = {r.alert_id: r.alert_status for r in S.alert_table(spark, f"{base}/table").read().collect()}
     assert table == {1: "CRITICAL", 2: "INFO"}
-    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
+    counts = {r.alert_status: r.n_alerts for r in S.alert_status_counts(spark, f"{base}/table").collect()}
     assert counts == {"CRITICAL": 1, "INFO": 1}
     hourly = sorted((r.window_start, r.n_alerts) for r in S.read_hourly_counts(spark, f"{base}/hourly").collect())
     assert hourly == [(T0, 1), (T0 + timedelta(hours=1), 1)]
@@ -145,45 +144,36 @@ def test_out_of_order_deliveries_over_many_batches(spark):
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed_dir}/part={i}")
     stream = S.alert_feed_stream(spark, f"{feed_dir}/*", max_files_per_trigger=1)
-    S.start_status_counts(stream, f"{base}/counts", f"{base}/ck").awaitTermination()
     S.start_alert_ingest(stream, f"{base}/table", f"{base}/ck2").awaitTermination()
-    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
+    counts = {r.alert_status: r.n_alerts for r in S.alert_status_counts(spark, f"{base}/table").collect()}
     assert counts == {"CRITICAL": 1, "RESOLVED": 1, None: 1}
     table = {r.alert_id: r.alert_status for r in S.alert_table(spark, f"{base}/table").read().collect()}
     assert table == {1: "CRITICAL", 2: "RESOLVED", 3: None}
-    assert spark.read.parquet(f"{base}/counts/log").select("batch_id").distinct().count() == 3
+    assert spark.read.parquet(f"{base}/table/log").select("batch_id").distinct().count() == 3
 
 
-def test_compaction_keeps_answers_and_prunes_old_batches(spark):
-    table = KeyedUpsertTable(spark, f"{_scratch()}/t", "id", "updated_at")
-    schema = "id long, v string, updated_at timestamp"
-    table.merge(spark.createDataFrame([(1, "a", T0), (2, "b", T0)], schema), 1)
-    table.merge(spark.createDataFrame([(1, "c", T0 + timedelta(days=1))], schema), 2)
-    assert table.compact() == 2
-    table.merge(spark.createDataFrame([(2, "d", T0 + timedelta(days=1)), (1, "old", T0)], schema), 3)
-    assert sorted((r.id, r.v) for r in table.read().collect()) == [(1, "c"), (2, "d")]
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan and "> 2)" in plan
-    table.merge(spark.createDataFrame([(3, "e", T0)], schema), 4)
-    assert table.compact() == 4
-    assert sorted((r.id, r.v) for r in table.read().collect()) == [(1, "c"), (2, "d"), (3, "e")]
+def test_compaction_loses_no_batch(spark):
+    path = f"{_scratch()}/t"
+    table = KeyedUpsertTable(spark, path, "id", "updated_at")
 
+    def merge(batch_id, *rows):
+        table.merge(spark.createDataFrame([(i, v, T0 + timedelta(days=d)) for i, v, d in rows],
+                                          "id long, v string, updated_at timestamp"), batch_id)
 
-def test_status_count_compaction(spark):
-    base = _scratch()
-    feed_dir = f"{base}/feed"
-    schema = RAW_SCHEMAS["active_alerts"]
-    # made-up deliveries
-    first = _alert_rows([(1, "WARNING", T0, T0 + timedelta(minutes=1)), (2, "INFO", T0, T0 + timedelta(minutes=1))])
-    second = _alert_rows([(1, "CRITICAL", T0, T0 + timedelta(hours=1))])
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{feed_dir}/part=1")
-    S.start_status_counts(S.alert_feed_stream(spark, f"{feed_dir}/*"), f"{base}/counts", f"{base}/ck").awaitTermination()
-    assert S.compact_status_counts(spark, f"{base}/counts") == 0
-    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{feed_dir}/part=2")
-    S.start_status_counts(S.alert_feed_stream(spark, f"{feed_dir}/*"), f"{base}/counts", f"{base}/ck").awaitTermination()
-    counts = {r.alert_status: r.n_alerts for r in S.read_status_counts(spark, f"{base}/counts").collect()}
-    assert counts == {"CRITICAL": 1, "INFO": 1}
+    def now():
+        return sorted((r.id, r.v) for r in table.read().collect())
+
+    merge(5, (1, "a", 0), (2, "b", 0))
+    assert table.compact() == 1
+    assert now() == [(1, "a"), (2, "b")]
+    merge(4, (1, "newer", 1), (3, "late", 0))  # a smaller id, after the snapshot
+    assert now() == [(1, "newer"), (2, "b"), (3, "late")]
+    merge(5, (1, "a", 0), (2, "corrected", 2))  # a folded batch, written again
+    assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
+    table.read().limit(1).write.parquet(f"{path}/rows/snapshot=2")  # a snapshot that was never completed
+    assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
+    assert table.compact() == 2
+    assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
 
 
 def test_merge_into_year_partitions_rewrites_only_touched_years(spark, sf001):

@@ -41,31 +41,20 @@ def test_exact_under_skew(spark, skewed_dir, name):
     compare(JOBS[name](spark, skewed_dir), skewed_dir, ORACLE[name])
 
 
-def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
-    from hydroframe.operators.skew import salted_join
-
-    left = spark.createDataFrame([(1 if i % 3 == 0 else i, f"r{i}") for i in range(3000)] + [(None, "n")],
-                                 "k long, v string")
-    right = spark.createDataFrame([(i, f"s{i}") for i in range(0, 3000, 2)], "k long, w string")
-    for how in ("inner", "left"):
-        got = salted_join(left, right, "k", how, hot_rows=100, salts=8)
-        want = left.join(right, "k", how).select("k", "v", "w")
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    plan = salted_join(left, right, "k", "inner", hot_rows=100, salts=8)._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
-
-
-def test_alert_jobs_with_salting_forced(spark, skewed_dir):
-    from hydroframe.operators import alerts as A
-    from hydroframe.plans import common
-
-    al = common.alerts(spark, skewed_dir)
-    st = common.raw(spark, skewed_dir, STATIONS)
-    so = common.raw(spark, skewed_dir, WATER_SOURCES)
-    forced = A.validate_alert_feed(al, st, so, hot_rows=50, salts=8)
-    plain = A.validate_alert_feed(al, st, so, hot_rows=10**12)
-    assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
-    src = common.sources(spark, skewed_dir)
-    forced = A.low_storage_alert_check(al, src, hot_rows=5, salts=8)
-    plain = A.low_storage_alert_check(al, src, hot_rows=10**12)
-    assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
+def test_rows_without_a_target_are_spread(spark, skewed_dir):
+    """No task gets most of the deliveries though most of them name no source."""
+    from hydroframe.operators.alerts import validate_alert_feed
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        alerts = spark.read.parquet(f"{skewed_dir}/{ALERTS}.parquet").where("source_id is null")
+        checked = validate_alert_feed(alerts, spark.read.parquet(f"{skewed_dir}/{STATIONS}.parquet"),
+                                      spark.read.parquet(f"{skewed_dir}/{WATER_SOURCES}.parquet"))
+        sizes = [r["n"] for r in checked.withColumn("task", F.spark_partition_id()).groupBy("task")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("reason")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 2 * sum(sizes) / 8
