@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroframe.llm import decontamination, language_id, packing, simhash, substring_dedup
-from hydroframe.llm.common import read_stored
+from hydroframe.llm.common import read_stored, small_batches
 from hydroframe.sources.sinks import job_output_dir, write_table
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language."""
+    small_batches(spark)
     return language_id.with_known_language(docs, language_id.learned_from(docs))
 
 

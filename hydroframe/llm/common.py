@@ -15,7 +15,8 @@ T = TypeVar("T")
 
 
 def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``tables_dir``."""
+    """The Parquet table ``name`` under ``tables_dir``, to be worked on in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -29,6 +30,18 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of ``TEXTS_PER_BATCH``, from now on in this session.
+
+    Spark's default of 10,000 rows suits numbers.  Texts of many kilobytes
+    would take hundreds of megabytes in each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 _kept_in_worker: dict[str, object] = {}
 
 

@@ -30,7 +30,7 @@ from hydroframe.llm.substring_dedup import window_hashes
 WINDOW_WORDS = 8
 MIN_SHARE = 0.5
 BITMAP_BITS = 20
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 TOKENS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?]")
 #: Units of measure and money.
 UNITS = frozenset("""

@@ -28,7 +28,7 @@ from hydroframe.llm.common import kept_in_worker, read_stored
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 700_000
 TEXTS_AT_ONCE = 256
 #: White space to every tokenizer's pattern language.
 BLANKS = " \t\n\r"
