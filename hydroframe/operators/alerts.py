@@ -96,7 +96,7 @@ def late_alerts(alerts: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     )
 
 
-def _known(alerts: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+def with_known_id(alerts: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
     """``alerts`` with ``flag`` true where ``ids`` has the row's ``key``, else NULL.
 
     Rows without the key match nothing; a hash spreads them over all tasks.
@@ -115,7 +115,7 @@ def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFra
     reduced to their distinct keys before the left joins, so deliveries are
     never multiplied.  Adaptive execution splits a station or source with many.
     """
-    j = _known(_known(alerts, stations, "station_id", "_st"), sources, "source_id", "_so")
+    j = with_known_id(with_known_id(alerts, stations, "station_id", "_st"), sources, "source_id", "_so")
     status_ok = F.coalesce(F.col("alert_status").isin(*ALERT_STATUSES), F.lit(False))
     reason = (F.when(F.col("station_id").isNull() & F.col("source_id").isNull(), F.lit("no_target"))
               .when(F.col("station_id").isNotNull() & F.col("_st").isNull(), F.lit("unknown_station"))

@@ -43,18 +43,17 @@ def test_exact_under_skew(spark, skewed_dir, name):
 
 def test_rows_without_a_target_are_spread(spark, skewed_dir):
     """No task gets most of the deliveries though most of them name no source."""
-    from hydroframe.operators.alerts import validate_alert_feed
+    from hydroframe.operators.alerts import with_known_id
 
     before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        alerts = spark.read.parquet(f"{skewed_dir}/{ALERTS}.parquet").where("source_id is null")
-        checked = validate_alert_feed(alerts, spark.read.parquet(f"{skewed_dir}/{STATIONS}.parquet"),
-                                      spark.read.parquet(f"{skewed_dir}/{WATER_SOURCES}.parquet"))
+        alerts = spark.read.parquet(f"{skewed_dir}/{ALERTS}.parquet").repartition(8)
+        checked = with_known_id(alerts, spark.read.parquet(f"{skewed_dir}/{WATER_SOURCES}.parquet"), "source_id", "known")
         sizes = [r["n"] for r in checked.withColumn("task", F.spark_partition_id()).groupBy("task")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count("reason")).collect()]
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("known")).collect()]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert max(sizes) < 2 * sum(sizes) / 8
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
