@@ -101,10 +101,10 @@ def with_known_id(alerts: DataFrame, ids: DataFrame, key: str, flag: str) -> Dat
 
     Rows without the key match nothing; a hash spreads them over all tasks.
     """
-    spread = F.when(F.col(key).isNull(), F.xxhash64("alert_id", "received_at")).otherwise(F.lit(0))
-    known = ids.select(key, F.lit(0).cast("long").alias("_spread")).where(F.col(key).isNotNull()).distinct()
-    return (alerts.withColumn("_spread", spread)
-            .join(known.withColumn(flag, F.lit(True)), [key, "_spread"], "left").drop("_spread"))
+    nowhere = F.concat(F.lit("none "), F.xxhash64("alert_id", "received_at").cast("string"))
+    known = ids.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("_id"), F.lit(True).alias(flag)).distinct()
+    return (alerts.withColumn("_id", F.coalesce(F.col(key).cast("string"), nowhere))
+            .join(known, "_id", "left").drop("_id"))
 
 
 def validate_alert_feed(alerts: DataFrame, stations: DataFrame, sources: DataFrame) -> DataFrame:
