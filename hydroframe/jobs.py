@@ -100,6 +100,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "alert_status_stream_counts": streams.alert_status_stream_counts,
     "alerts_hourly_stream": streams.alerts_hourly_stream,
     "dashboard_refresh": refresh.dashboard_refresh,
+    "source_history": maintenance.source_history,
+    "source_capacity_change": reports.source_capacity_change,
+    "alert_incidents": reports.alert_incidents,
+    "rainfall_depth_response": reports.rainfall_depth_response,
+    "district_watchlist": reports.district_watchlist,
+    "dashboard_values": refresh.dashboard_values,
 }
 
 

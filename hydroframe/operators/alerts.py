@@ -214,3 +214,37 @@ def alert_resolution_times(alerts: DataFrame) -> DataFrame:
             .select("alert_type", "n_alerts", "n_resolved",
                     (1.0 - F.col("n_resolved") / F.col("n_alerts")).alias("unresolved_share"),
                     "avg_minutes_to_resolve", "max_minutes_to_resolve"))
+
+
+def alert_incidents(alerts: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Alerts of one station or source, grouped while each is raised at most ``gap_hours`` after the one before.
+
+    An alert is raised at the least ``raised_at`` of its deliveries; deliveries
+    with neither a station nor a source are left out.  Alerts of one target
+    within one period of ``gap_hours`` always belong together, so they are added up
+    per period first.  The window then holds a row per period, however many
+    alerts a target has.
+    """
+    gap = gap_hours * 3600 * _MICROS_PER_SECOND
+    on_station = F.col("station_id").isNotNull()
+    target = ["target_type", "target_id"]
+    per_alert = (alerts.where(on_station | F.col("source_id").isNotNull())
+                 .select(F.when(on_station, "station").otherwise("source").alias("target_type"),
+                         F.coalesce("station_id", "source_id").alias("target_id"),
+                         "alert_id", "alert_type", "alert_status", "raised_at")
+                 .groupBy(*target, "alert_id")
+                 .agg(F.min("raised_at").alias("at"), F.collect_set("alert_type").alias("types"),
+                      F.coalesce(F.bool_or(F.col("alert_status") == "CRITICAL"), F.lit(False)).alias("critical")))
+    all_types = F.array_distinct(F.flatten(F.collect_set("types")))
+    periods = (per_alert.groupBy(*target, F.floor(F.unix_micros("at") / F.lit(gap)).alias("period"))
+               .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("alerts"),
+                    F.count_if("critical").alias("criticals"), all_types.alias("types")))
+    by_time = Window.partitionBy(*target).orderBy("period")
+    apart = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_time)) > gap
+    return (periods.withColumn("starts", F.coalesce(apart, F.lit(True)))
+            .withColumn("incident", F.count_if("starts").over(by_time))
+            .groupBy(*target, "incident")
+            .agg(F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at"),
+                 F.sum("alerts").alias("n_alerts"), F.size(all_types).cast(T.LongType()).alias("n_types"),
+                 F.sum("criticals").alias("n_critical"))
+            .drop("incident"))

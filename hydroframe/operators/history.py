@@ -252,3 +252,25 @@ def monsoon_departure(rain_dedup: DataFrame) -> DataFrame:
            .otherwise("Large deficient"))
     return anomaly.select("district_name", "record_year", avg.alias("monsoon_cm"), lt.alias("long_term_monsoon_cm"),
                           d.alias("departure_pct"), cls.alias("departure_class"))
+
+
+def rainfall_depth_response(groundwater: DataFrame, rainfall: DataFrame) -> DataFrame:
+    """How each district's yearly change in depth to water goes with the year's rainfall.
+
+    Takes prepared and filtered rows.  A year counts if the district has
+    rainfall for it, and depths for it and the year before.  With fewer than
+    three such years, or the same rainfall in all, there is no correlation or slope.
+    """
+    district = F.col("district_name").isNotNull()
+    depth = (groundwater.where(district & F.col("assessment_year").isNotNull())
+             .groupBy("district_name", F.col("assessment_year").alias("year")).agg(F.avg("avg_depth_meters").alias("depth")))
+    rain = (rainfall.where(district & F.col("record_year").isNotNull())
+            .groupBy("district_name", F.col("record_year").alias("year")).agg(F.avg("rainfall_cm").alias("rain")))
+    by_year = Window.partitionBy("district_name").orderBy("year")
+    change = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.col("depth") - F.lag("depth").over(by_year))
+    years = depth.withColumn("change", change).where(F.col("change").isNotNull()).join(rain, ["district_name", "year"])
+    varied_rain = (F.count(F.lit(1)) >= 3) & (F.min("rain") < F.max("rain"))
+    return years.groupBy("district_name").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.when(varied_rain & (F.min("change") < F.max("change")), F.corr("rain", "change")).alias("correlation"),
+        F.when(varied_rain, F.regr_slope("change", "rain")).alias("slope_m_per_cm"))

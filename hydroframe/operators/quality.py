@@ -78,7 +78,7 @@ def normal_name(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text.strip()).casefold()
 
 
-def _normal_name_udf():
+def normal_name_udf():
     # Built inside a function so the UDF ships by value to Python workers.
     def normalise(text):
         if text is None:
@@ -86,10 +86,10 @@ def _normal_name_udf():
         return unicodedata.normalize("NFC", text.strip()).casefold()
 
     @F.pandas_udf(T.StringType())
-    def normal_name_udf(names: pd.Series) -> pd.Series:
+    def normalised(names: pd.Series) -> pd.Series:
         return names.map(normalise)
 
-    return normal_name_udf
+    return normalised
 
 
 def name_variants(names: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def name_variants(names: DataFrame) -> DataFrame:
     built-in Unicode normalisation or full case folding.
     """
     spellings = names.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    normed = spellings.withColumn("normal_name", _normal_name_udf()("name"))
+    normed = spellings.withColumn("normal_name", normal_name_udf()("name"))
     return normed.groupBy("normal_name").agg(
         F.min(F.struct(F.negative("n"), F.col("name"))).getField("name").alias("canonical"),
         F.count(F.lit(1)).alias("n_variants"),

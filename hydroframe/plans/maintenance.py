@@ -15,6 +15,7 @@ from hydroframe.operators.maintenance import (
     write_by_year,
 )
 from hydroframe.operators.prepare import prepare_water_sources
+from hydroframe.operators.snapshots import source_history as history_of_sources
 from hydroframe.plans import common
 from hydroframe.plans.reports import bad_measures
 from hydroframe.sources.sinks import job_output_dir, write_table
@@ -115,3 +116,9 @@ def filtered_groundwater_history(spark: SparkSession, history_dir: str, spec) ->
     """The dashboard groundwater filter over the year-partitioned prepared history."""
     from hydroframe.operators.filters import apply_filter
     return apply_filter(read_history(spark, history_dir, schemas.GROUNDWATER), spec)
+
+
+def source_history(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated versions of every source's name, place, type and position."""
+    history = history_of_sources(common.raw(spark, d, schemas.SNAPSHOTS))
+    return write_table(history, out_dir or job_output_dir(spark, "source_history"))

@@ -528,6 +528,63 @@ FROM (SELECT date_trunc('hour', raised_at AT TIME ZONE 'UTC') AS window_start, a
 GROUP BY window_start, alert_type"""
 
 
+_SNAPSHOT_CTE = """WITH counted AS (
+  SELECT * REPLACE (CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+                    CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude)
+  FROM water_source_snapshots
+  QUALIFY row_number() OVER (PARTITION BY source_id, snapshot_at ORDER BY updated_at DESC, snapshot_id DESC) = 1)"""
+
+SOURCE_HISTORY_SQL = f"""{_SNAPSHOT_CTE}, flagged AS (
+  SELECT *, row_number() OVER w = 1 OR source_name IS DISTINCT FROM lag(source_name) OVER w
+            OR state IS DISTINCT FROM lag(state) OVER w OR district IS DISTINCT FROM lag(district) OVER w
+            OR source_type IS DISTINCT FROM lag(source_type) OVER w OR latitude IS DISTINCT FROM lag(latitude) OVER w
+            OR longitude IS DISTINCT FROM lag(longitude) OVER w AS starts
+  FROM counted WINDOW w AS (PARTITION BY source_id ORDER BY snapshot_at)),
+starts AS (
+  SELECT *, lead(snapshot_at) OVER (PARTITION BY source_id ORDER BY snapshot_at) AS valid_to FROM flagged WHERE starts)
+SELECT s.source_id, s.snapshot_at AS valid_from, s.valid_to, s.source_name, s.state, s.district, s.source_type,
+       s.latitude, s.longitude, count(*) AS n_snapshots
+FROM starts s JOIN counted c ON c.source_id = s.source_id AND c.snapshot_at >= s.snapshot_at
+     AND (s.valid_to IS NULL OR c.snapshot_at < s.valid_to)
+GROUP BY ALL"""
+
+SOURCE_CAPACITY_CHANGE_SQL = f"""{_SNAPSHOT_CTE}, measured AS (
+  SELECT source_id, snapshot_at, {_num('capacity_percent')} AS capacity_percent FROM counted)
+SELECT *, lag(snapshot_at) OVER w AS prev_snapshot_at, lag(capacity_percent) OVER w AS prev_capacity_percent,
+       capacity_percent - lag(capacity_percent) OVER w AS capacity_change
+FROM measured WINDOW w AS (PARTITION BY source_id ORDER BY snapshot_at)"""
+
+ALERT_INCIDENTS_SQL = """WITH deliveries AS (
+  SELECT *, CASE WHEN station_id IS NOT NULL THEN 'station' ELSE 'source' END AS target_type,
+         coalesce(station_id, source_id) AS target_id
+  FROM active_alerts WHERE station_id IS NOT NULL OR source_id IS NOT NULL),
+raised AS (SELECT target_type, target_id, alert_id, min(raised_at) AS first_raised FROM deliveries GROUP BY ALL),
+flagged AS (
+  SELECT *, CASE WHEN first_raised <= lag(first_raised) OVER w + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts
+  FROM raised WINDOW w AS (PARTITION BY target_type, target_id ORDER BY first_raised, alert_id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY target_type, target_id ORDER BY first_raised, alert_id
+                              ROWS UNBOUNDED PRECEDING) AS incident FROM flagged)
+SELECT target_type, target_id, min(first_raised) AS started_at, max(first_raised) AS ended_at,
+       count(DISTINCT alert_id) AS n_alerts, count(DISTINCT alert_type) AS n_types,
+       count(DISTINCT CASE WHEN alert_status = 'CRITICAL' THEN alert_id END) AS n_critical
+FROM numbered JOIN deliveries USING (target_type, target_id, alert_id)
+GROUP BY target_type, target_id, incident"""
+
+RAINFALL_DEPTH_RESPONSE_SQL = _with("""
+, depth AS (SELECT district_name, assessment_year AS year, avg(avg_depth_meters) AS depth FROM fgw
+            WHERE district_name IS NOT NULL AND assessment_year IS NOT NULL GROUP BY ALL),
+wet AS (SELECT district_name, record_year AS year, avg(rainfall_cm) AS cm FROM frain
+        WHERE district_name IS NOT NULL AND record_year IS NOT NULL GROUP BY ALL),
+changes AS (SELECT a.district_name, cm, a.depth - b.depth AS change FROM depth a
+            JOIN depth b ON b.district_name = a.district_name AND b.year = a.year - 1
+            JOIN wet ON wet.district_name = a.district_name AND wet.year = a.year)
+SELECT district_name, count(*) AS n_years,
+       CASE WHEN count(*) >= 3 AND min(cm) < max(cm) AND min(change) < max(change) THEN corr(change, cm) END AS correlation,
+       CASE WHEN count(*) >= 3 AND min(cm) < max(cm) THEN regr_slope(change, cm) END AS slope_m_per_cm
+FROM changes GROUP BY district_name""")
+
+
 def load_all() -> dict[str, str]:
     """Oracle SQL by job name."""
     return {

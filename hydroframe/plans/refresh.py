@@ -7,6 +7,7 @@ caller collects or writes the ones it displays.
 
 from __future__ import annotations
 
+import functools
 import time
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -20,6 +21,7 @@ from hydroframe.functions import add_report_stamp
 from hydroframe.operators import geo, metrics
 from hydroframe.plans import common, dashboard
 from hydroframe.schemas import REFRESH_SECONDS
+from hydroframe.sources.sinks import job_output_dir, write_table
 
 # The results the dashboard shows.
 DASHBOARD_RESULTS = (
@@ -153,3 +155,38 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One on-demand refresh: every dashboard result rebuilt, its row count and the refresh time."""
     # one rebuild, returned lazily, so nothing is left persisted in the session
     return result_sizes(build_results(spark, tables_dir), datetime.now(timezone.utc))
+
+
+# The small results with one row per key: the result, its key column and its value.
+KEYED_VALUES = (
+    ("source_type_counts", "source_type", "n"), ("risk_counts", "risk_level", "n"), ("stress_counts", "stress_level", "n"),
+    ("rainfall_by_season", "season", "avg_rainfall_cm"), ("rainfall_trend", "record_year", "avg_rainfall_cm"),
+    ("groundwater_trend", "assessment_year", "avg_depth_meters"), ("top_states_by_capacity", "state", "avg_capacity"),
+    ("capacity_histogram", "bin", "n"), ("ph_histogram", "bin", "n"),
+)
+# The results of one row, whose columns are the keys.
+ONE_ROW_VALUES = ("kpis", "water_quality_summary", "alert_counts", "map_center", "map_coverage")
+
+
+def result_values(results: dict[str, DataFrame]) -> DataFrame:
+    """The small dashboard results as one table of result, key and value."""
+    parts = [results[name].select(F.lit(name).alias("result"), F.col(key).cast("string").alias("key"),
+                                  F.col(value).cast("double").alias("value")) for name, key, value in KEYED_VALUES]
+    for name in ONE_ROW_VALUES:
+        one = results[name]
+        cells = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value")) for c in one.columns])
+        parts.append(one.select(F.lit("dashboard_kpis" if name == "kpis" else name).alias("result"), F.inline(cells)))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_values(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the tables and publish every small dashboard result as result, key and value.
+
+    The table is written to ``out_dir`` (a new folder by default), replacing the one before.
+    """
+    refresher = DashboardRefresher(spark, tables_dir)
+    try:
+        values = result_values(refresher.refresh())
+        return write_table(values.coalesce(1), out_dir or job_output_dir(spark, "dashboard_values"))
+    finally:
+        refresher.close()

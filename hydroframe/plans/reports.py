@@ -9,9 +9,10 @@ from hydroframe import schemas
 from hydroframe.operators import alerts as A
 from hydroframe.operators import history as H
 from hydroframe.operators import quality as Q
+from hydroframe.operators import snapshots as P
 from hydroframe.operators import summaries as S
 from hydroframe.plans import common
-from hydroframe.plans.dashboard import filtered_sources
+from hydroframe.plans.dashboard import filtered_groundwater, filtered_rainfall, filtered_sources
 from hydroframe.functions import coerce_measure
 
 
@@ -217,3 +218,23 @@ def alert_resolution_times(spark: SparkSession, d: str) -> DataFrame:
 def monsoon_departure(spark: SparkSession, d: str, dedup_path: str | None = None) -> DataFrame:
     """Monsoon rainfall departure classes per district and year."""
     return H.monsoon_departure(_rain_dedup(spark, d, dedup_path))
+
+
+def source_capacity_change(spark: SparkSession, d: str) -> DataFrame:
+    """Change in each source's capacity between consecutive inventory snapshots."""
+    return P.source_capacity_change(common.raw(spark, d, schemas.SNAPSHOTS))
+
+
+def alert_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts of each station or source grouped into incidents."""
+    return A.alert_incidents(common.alerts(spark, d))
+
+
+def rainfall_depth_response(spark: SparkSession, d: str) -> DataFrame:
+    """How strongly each district's water table responds to the year's rainfall."""
+    return H.rainfall_depth_response(filtered_groundwater(spark, d), filtered_rainfall(spark, d))
+
+
+def district_watchlist(spark: SparkSession, d: str) -> DataFrame:
+    """Districts with their storage, depth to water, rainfall and number of warnings."""
+    return S.district_watchlist(filtered_sources(spark, d), filtered_groundwater(spark, d), filtered_rainfall(spark, d))

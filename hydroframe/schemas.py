@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables and the constants the jobs share."""
+"""Declared schemas of the raw tables and the constants the jobs share."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ GROUNDWATER = "groundwater_levels"
 RAINFALL = "rainfall_history"
 STATIONS = "water_monitoring_stations"
 ALERTS = "active_alerts"
+SNAPSHOTS = "water_source_snapshots"
 
+# The tables behind the dashboard; snapshots of the inventory only feed reports.
 TABLE_NAMES = (WATER_SOURCES, GROUNDWATER, RAINFALL, STATIONS, ALERTS)
 
 
@@ -46,6 +48,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("alert_status", S), ("alert_value", D), ("message", S),
         ("raised_at", TS), ("received_at", TS),
     ),
+    SNAPSHOTS: _fields(
+        ("snapshot_id", L), ("source_id", L), ("snapshot_at", TS), ("source_name", S), ("state", S),
+        ("district", S), ("source_type", S), ("capacity_percent", S), ("latitude", D), ("longitude", D),
+        ("updated_at", TS),
+    ),
 }
 
 # Measures stored as text that every job reads as numbers.

@@ -8,13 +8,13 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-from hydroframe.schemas import TABLE_NAMES
+from hydroframe.schemas import RAW_SCHEMAS
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
+    for t in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.execute(sql).df()
 
