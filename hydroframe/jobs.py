@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "filter_summary": dashboard.filter_summary_job,
     "geolocated_sources": dashboard.geolocated_sources,
     "map_markers": dashboard.map_markers,
+    "nearest_backup_source": dashboard.nearest_backup_source,
     "map_center": dashboard.map_center,
     "map_coverage": dashboard.map_coverage,
     "marker_clusters": dashboard.marker_clusters,

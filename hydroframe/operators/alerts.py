@@ -63,20 +63,18 @@ def top_alerting_stations(alerts: DataFrame, stations: DataFrame, k: int = 20) -
 
 
 def critical_escalations(alerts: DataFrame) -> DataFrame:
-    """Alerts first delivered below CRITICAL and later escalated to CRITICAL."""
-    per_alert = alerts.groupBy("alert_id").agg(
-        F.min(F.struct("received_at", "alert_status", "alert_type")).alias("_first"),
-        F.min(F.when(F.col("alert_status") == "CRITICAL", F.col("received_at"))).alias("escalated_at"),
-    )
-    first_status = F.col("_first.alert_status")
-    first_at = F.col("_first.received_at")
-    return (per_alert
-            .where(~F.coalesce(first_status == "CRITICAL", F.lit(False)) & F.col("escalated_at").isNotNull()
-                   & (F.col("escalated_at") >= first_at))
-            .select("alert_id", F.col("_first.alert_type").alias("alert_type"),
-                    first_status.alias("first_status"), first_at.alias("first_received_at"), "escalated_at",
-                    F.floor((F.unix_micros("escalated_at") - F.unix_micros(first_at)) / 60_000_000)
-                    .cast(T.LongType()).alias("minutes_to_escalate")))
+    """Alerts first delivered below CRITICAL and escalated by a later delivery."""
+    critical = F.col("alert_status") == "CRITICAL"
+    first = (alerts.groupBy("alert_id")
+             .agg(F.min(F.struct("received_at", "alert_status", "alert_type")).alias("_first"))
+             .select("alert_id", "_first.*").where(~F.coalesce(critical, F.lit(False)))
+             .select("alert_id", "alert_type", F.col("alert_status").alias("first_status"),
+                     F.col("received_at").alias("first_received_at")))
+    later = alerts.where(critical).select("alert_id", F.col("received_at").alias("escalated_at"))
+    return (first.join(later, "alert_id").where("escalated_at > first_received_at")
+            .groupBy(*first.columns).agg(F.min("escalated_at").alias("escalated_at"))
+            .withColumn("minutes_to_escalate", F.floor(
+                (F.unix_micros("escalated_at") - F.unix_micros("first_received_at")) / 60_000_000).cast(T.LongType())))
 
 
 def late_alerts(alerts: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:

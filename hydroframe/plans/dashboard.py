@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hydroframe import schemas
 from hydroframe.functions import format_measure
-from hydroframe.operators import geo, metrics
+from hydroframe.operators import geo, metrics, nearest
 from hydroframe.operators.filters import (
     GroundwaterSpec,
     RainfallSpec,
@@ -209,6 +209,11 @@ def geolocated_sources(spark: SparkSession, d: str) -> DataFrame:
     return geo.geolocated(filtered_sources(spark, d))
 
 
+def nearest_backup_source(spark: SparkSession, d: str) -> DataFrame:
+    """The nearest well-filled source of every critically low one."""
+    return nearest.nearest_backup_source(geolocated_sources(spark, d))
+
+
 def map_markers(spark: SparkSession, d: str) -> DataFrame:
     """One coloured, labelled marker per located filtered source."""
     return geo.map_markers(geolocated_sources(spark, d))

@@ -45,9 +45,21 @@ def rainfall_dedupe(spark: SparkSession, d: str) -> DataFrame:
     return write_table(dedup, job_output_dir(spark, "rainfall_dedupe"), ["record_year"])
 
 
-def quarantine_bad_measures(spark: SparkSession, d: str) -> DataFrame:
-    """Write unreadable measure cells to a quarantine table; return counts per text."""
-    quarantine = write_table(bad_measures(spark, d), job_output_dir(spark, "measure_quarantine"))
+def validated_measures(spark: SparkSession, d: str, out_dir: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The measured tables with numeric measures, and a table of the texts that are no numbers.
+
+    An unreadable or missing measure is NULL in the first.  Everything is
+    written under ``out_dir`` (a new folder by default) and returned as read back.
+    """
+    base = out_dir or job_output_dir(spark, "measure_quarantine")
+    good = {name: write_table(Q.split_measures(common.raw(spark, d, name), name, measures)[0], f"{base}/{name}")
+            for name, measures in schemas.TEXT_MEASURES.items()}
+    return good, write_table(bad_measures(spark, d), f"{base}/quarantine")
+
+
+def quarantine_bad_measures(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Set unreadable measures aside and pass the rest on as numbers; return the bad texts with their counts."""
+    _, quarantine = validated_measures(spark, d, out_dir)
     return Q.bad_value_counts(quarantine)
 
 

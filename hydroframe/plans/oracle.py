@@ -236,6 +236,17 @@ UNION ALL SELECT 'water_monitoring_stations', '', 0, (SELECT count(*) FROM water
 
 GEOLOCATED_SOURCES_SQL = _with("SELECT * FROM fsrc WHERE latitude IS NOT NULL AND longitude IS NOT NULL")
 
+NEAREST_BACKUP_SOURCE_SQL = _with("""
+, placed AS (SELECT * FROM fsrc WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (
+  SELECT c.source_id, g.source_id AS backup_source_id, g.capacity_percent AS backup_capacity_percent,
+         12742.0 * asin(sqrt(least(1.0, pow(sin(radians(g.latitude - c.latitude) / 2), 2)
+           + cos(radians(c.latitude)) * cos(radians(g.latitude)) * pow(sin(radians(g.longitude - c.longitude) / 2), 2)
+         ))) AS distance_km
+  FROM placed c LEFT JOIN placed g ON g.risk_level = 'Good' WHERE c.risk_level = 'Critical')
+SELECT source_id, backup_source_id, distance_km, backup_capacity_percent FROM pairs
+QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY round(distance_km, 9), backup_source_id) = 1""")
+
 MAP_MARKERS_SQL = _with("""
 SELECT source_id, latitude, longitude,
        CASE WHEN capacity_percent < 30 THEN 'red' WHEN capacity_percent < 60 THEN 'orange' ELSE 'green' END AS color,
@@ -394,14 +405,14 @@ LEFT JOIN water_monitoring_stations s USING (station_id)
 WHERE rank <= 20"""
 
 CRITICAL_ESCALATIONS_SQL = """
-SELECT f.alert_id, f.alert_type, f.alert_status AS first_status, f.received_at AS first_received_at,
-       e.escalated_at,
-       CAST(floor((epoch_us(e.escalated_at) - epoch_us(f.received_at)) / 60000000) AS BIGINT) AS minutes_to_escalate
+SELECT alert_id, f.alert_type, f.alert_status AS first_status, f.received_at AS first_received_at,
+       min(e.received_at) AS escalated_at,
+       CAST(floor((epoch_us(min(e.received_at)) - epoch_us(f.received_at)) / 60000000) AS BIGINT) AS minutes_to_escalate
 FROM (SELECT * FROM active_alerts
       QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY received_at, alert_status NULLS FIRST) = 1) f
-JOIN (SELECT alert_id, min(received_at) AS escalated_at FROM active_alerts WHERE alert_status = 'CRITICAL'
-      GROUP BY alert_id) e USING (alert_id)
-WHERE (f.alert_status IS NULL OR f.alert_status <> 'CRITICAL') AND e.escalated_at >= f.received_at"""
+JOIN (SELECT alert_id, received_at FROM active_alerts WHERE alert_status = 'CRITICAL') e USING (alert_id)
+WHERE (f.alert_status IS NULL OR f.alert_status <> 'CRITICAL') AND e.received_at > f.received_at
+GROUP BY alert_id, f.alert_type, f.alert_status, f.received_at"""
 
 LATE_ALERTS_SQL = """
 SELECT alert_id, raised_at, first_received_at,

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 
 from hydroframe.operators import alerts as A
 from hydroframe.operators import quality as Q
-from hydroframe.schemas import RAW_SCHEMAS
+from hydroframe.plans.maintenance import validated_measures
+from hydroframe.schemas import RAW_SCHEMAS, TEXT_MEASURES
+from hydroframe.sources.tables import read_table
 
 T0 = datetime(2024, 1, 1, 10, 0, 0)
 M = timedelta(minutes=1)
@@ -27,9 +29,15 @@ def test_escalation_after_lower_first_status(spark):
         (3, 10, None, "PH", None, T0, T0 + M),
         (3, 10, None, "PH", "CRITICAL", T0, T0 + 3 * M),
         (4, 10, None, "PH", "critical", T0, T0 + 3 * M),
+        (5, 10, None, "PH", None, T0, T0 + M),
+        (5, 10, None, "PH", "CRITICAL", T0, T0 + M),
+        (6, 10, None, "PH", None, T0, T0 + M),
+        (6, 10, None, "PH", "CRITICAL", T0, T0 + M),
+        (6, 10, None, "PH", "CRITICAL", T0, T0 + 5 * M),
     ])
     out = {r.alert_id: r for r in A.critical_escalations(al).collect()}
-    assert sorted(out) == [1, 3]
+    assert sorted(out) == [1, 3, 6]
+    assert out[6].minutes_to_escalate == 4
     assert out[1].minutes_to_escalate == 90 and out[1].first_status == "WARNING"
     assert out[3].first_status is None and out[3].minutes_to_escalate == 2
 
@@ -122,3 +130,14 @@ def test_resolution_times_per_type(spark):
     assert (out["PH"].n_alerts, out["PH"].n_resolved, out["PH"].unresolved_share) == (2, 1, 0.5)
     assert out["PH"].avg_minutes_to_resolve == 30.0 and out["PH"].max_minutes_to_resolve == 30.0
     assert (out["LOW"].n_resolved, out["LOW"].avg_minutes_to_resolve) == (0, None)
+
+
+def test_validated_measures_pass_on_every_row(spark, odd_dir, tmp_path):
+    good, bad = validated_measures(spark, odd_dir, str(tmp_path))
+    for name, measures in TEXT_MEASURES.items():
+        raw = read_table(spark, odd_dir, name)
+        assert good[name].count() == raw.count()
+        for measure in measures:
+            assert dict(good[name].dtypes)[measure] == "double"
+            lost = good[name].where(f"{measure} is null").count() - raw.where(f"{measure} is null").count()
+            assert lost == bad.where((bad.table_name == name) & (bad.column_name == measure)).count()
