@@ -3,7 +3,7 @@
 Both sides are brought to a template form: numbers, names (capitalised words
 inside a sentence) and units after a number become placeholders of their type.
 Windows of a few template words are hash-joined.  The windows of one document
-and one question that lie on one alignment are put together, and the values in
+and one question at neighbouring offsets are put together, and the values in
 their placeholders are compared: the same value of the question must always
 meet the same value in the document, and different ones different values.
 Only then is it the question with other parameters, not a chance likeness.
@@ -92,12 +92,30 @@ def question_windows(questions: DataFrame, size: int) -> DataFrame:
     return questions.select("item_id", "text").mapInPandas(cut, "item_id long, n_words int, " + WINDOWS)
 
 
+def _along_offsets(words: DataFrame, pair: list[str]) -> DataFrame:
+    """One row per stretch of a document and word of the question that is found there.
+
+    Every added or missing word moves the rest of a question to another offset.
+    A stretch takes in all offsets within the question's length.  Stretches
+    overlap by half, so offsets up to half that length apart always share one.
+    A word found at several offsets of a stretch counts at the one with most words.
+    """
+    stretches = F.array(*[F.struct(F.lit(k).alias("k"), F.floor((2 * F.col("offset") + k * F.col("n_words"))
+                                                               / (2 * F.col("n_words"))).alias("number")) for k in (0, 1)])
+    return (words.groupBy(*pair, "offset").agg(F.collect_list(F.struct("word", "words", "found_words", "slots")).alias("run"))
+            .select(*pair, "offset", "run", F.explode(stretches).alias("stretch"))
+            .select(*pair, "offset", "stretch", F.size("run").alias("length"), F.inline("run"))
+            .groupBy(*pair, "stretch", "word")
+            .agg(F.max(F.struct("length", "offset", "words", "found_words", "slots")).alias("best"))
+            .select(*pair, "stretch", "word", "best.*"))
+
+
 def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WORDS,
                    min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and question that it holds.
 
     Columns: row_key, doc_id, item_id, share (part of the question's words
-    found on one alignment, at least ``min_share``), same_values (whether all
+    found in one stretch, at least ``min_share``), same_values (whether all
     numbers, names and units are the question's own).  Needs doc_id and text in
     ``docs``, item_id and text in ``questions``.  NULL and empty texts, and
     questions of fewer than ``size`` words, match nothing.
@@ -117,13 +135,14 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
 
     found = docs.select(row_key().alias("row_key"), "doc_id", "text").mapInPandas(
         find, "row_key long, doc_id long, at int, hash long, found_words array<long>, found_slots array<int>")
-    pair = ["row_key", "doc_id", "item_id", "n_words", "offset"]
+    pair = ["row_key", "doc_id", "item_id", "n_words"]
     words = (found.join(asked, "hash").where(F.col("found_slots") == F.col("slots"))
-             .select("row_key", "doc_id", "item_id", "n_words", (F.col("at") - F.col("place")).alias("offset"), "place",
+             .select(*pair, (F.col("at") - F.col("place")).alias("offset"), "place",
                      F.posexplode(F.arrays_zip("words", "found_words", "slots")).alias("i", "w"))
-             .select(*pair, (F.col("place") + F.col("i")).alias("word"), "w.*").distinct())
+             .select(*pair, "offset", (F.col("place") + F.col("i")).alias("word"), "w.*").distinct())
+    aligned = _along_offsets(words, pair)
     slot = F.col("slots") > 0
-    aligned = words.groupBy(*pair).agg(
+    aligned = aligned.groupBy(*pair, "stretch").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(F.when(slot, F.struct("words", "found_words"))).alias("pairs"),
         F.count_distinct(F.when(slot, F.col("words"))).alias("asked_values"),

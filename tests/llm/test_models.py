@@ -105,6 +105,21 @@ def test_questions_with_other_values_are_found(spark):
     assert decontamination.contaminations(docs, asked.limit(0)).count() == 0
 
 
+def held_questions(spark, question, *texts):
+    """The numbers of the texts that hold the question."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return sorted(r["doc_id"] for r in decontamination.contaminations(docs, asked).collect())
+
+
+def test_questions_with_added_and_missing_words_are_found(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "re") for b in ("ba", "do", "fe", "gi", "hu", "po", "sa")]
+    added = " ".join([*words[:12], "really", *words[12:24], "very", *words[24:]])
+    missing = " ".join([*words[:11], *words[12:23], *words[24:]])
+    apart = " ".join([*words[:12], *["other"] * 100, *words[12:24], *["other"] * 100, *words[24:]])
+    assert held_questions(spark, " ".join(words), added, missing, apart) == [0, 1]
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.org/es/x?q=1": ("a.example.org", "/es/x", "example.org/es/", "block"),
