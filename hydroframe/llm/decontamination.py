@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, even with other numbers, names or units.
 
-Both sides are brought to a template form: numbers, names (capitalised words
-inside a sentence) and units after a number become placeholders of their type.
+Both sides are brought to a template form: numbers, names (capitalised words)
+and units after a number become placeholders of their type.  A capitalised word
+that begins a sentence is tried as a name and as a plain word.
 Windows of a few template words are hash-joined.  The windows of one document
 and one question at neighbouring offsets are put together, and the values in
 their placeholders are compared: the same value of the question must always
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -40,7 +42,7 @@ UNITS = frozenset("""
     percent cent cents dollar dollars euro euros usd eur gbp
 """.split())
 WORD, NUMBER, CAPITALISED, STOP, UNIT = range(5)
-WINDOWS = "place int, hash long, words array<long>, slots array<int>"
+WINDOWS = "places array<int>, hash long, words array<long>, slots array<int>"
 
 
 class _Tokens(dict):
@@ -56,8 +58,30 @@ class _Tokens(dict):
         return value
 
 
-def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of ``text``: its hash, the hash of its template form, and the type of its placeholder or 0."""
+@dataclass(frozen=True)
+class Template:
+    """The words of a text as they are compared: a number, unit or name is a placeholder."""
+
+    #: The hash of each word, of its template form, and the type of its placeholder or 0.
+    values: np.ndarray
+    forms: np.ndarray
+    slots: np.ndarray
+    #: The place in the text of each word, and of the end after the last.
+    places: np.ndarray
+    #: Which words differ from those of the first template of the text.
+    own: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, slots: np.ndarray, places: np.ndarray, own: np.ndarray) -> Template:
+        return cls(values, np.where(slots > 0, slots.astype(np.uint64), values), slots, places, own)
+
+
+def templates(text: str, tokens: _Tokens) -> tuple[Template, Template]:
+    """Two templates of ``text``, as a capitalised word that begins a sentence may be a name or not.
+
+    The first takes it for a plain word.  The second takes it for a name, and
+    names of several words for one.
+    """
     found = TOKENS.findall(text)
     values = np.fromiter(map(tokens.__getitem__, found), np.uint64, len(found))
     kinds = (values & np.uint64(7)).astype(np.int32)
@@ -66,17 +90,31 @@ def template(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.nda
     slots[(kinds == CAPITALISED) & (before != STOP)] = CAPITALISED
     slots[(kinds == UNIT) & (before == NUMBER)] = UNIT
     words = kinds != STOP
-    values, slots = (values & ~np.uint64(7))[words], slots[words]
-    return values, np.where(slots > 0, slots.astype(np.uint64), values), slots
+    values, slots, kinds, before = (values & ~np.uint64(7))[words], slots[words], kinds[words], before[words]
+    places = np.arange(len(values) + 1)
+    plain = Template.of(values, slots, places, np.ones(len(values), bool))
+    if not len(values):
+        return plain, plain
+    name = kinds == CAPITALISED
+    starts = np.flatnonzero(~(name & (before == CAPITALISED)))
+    ends = np.append(starts, len(values))
+    own = (name & (before == STOP))[starts] | (np.diff(ends) > 1)
+    return plain, Template.of(np.add.reduceat(values, starts), np.where(name, CAPITALISED, slots)[starts], ends, own)
 
 
 def _windows(text: str | None, size: int, tokens: _Tokens, bitmap: np.ndarray | None) -> list[tuple]:
-    """(place, hash, words, slots) of each window of ``text`` that the bitmap lets pass."""
-    values, forms, slots = template(text or "", tokens)
-    hashes = window_hashes(forms, size)[:max(0, len(values) - size + 1)]
-    places = range(len(hashes)) if bitmap is None else np.flatnonzero(bitmap[hashes >> np.uint64(64 - BITMAP_BITS)])
-    signed, hashes = values.view(np.int64), hashes.view(np.int64)
-    return [(int(p), int(hashes[p]), signed[p:p + size], slots[p:p + size]) for p in places]
+    """(places, hash, words, slots) of each window of ``text`` that the bitmap lets pass."""
+    rows = []
+    for t in templates(text or "", tokens):
+        hashes = window_hashes(t.forms, size)[:max(0, len(t.values) - size + 1)]
+        sums = np.concatenate([[0], np.cumsum(t.own)])
+        passed = sums[size:] > sums[:-size]
+        if bitmap is not None:
+            passed = passed & bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]
+        signed, hashes = t.values.view(np.int64), hashes.view(np.int64)
+        rows += [(t.places[p:p + size + 1], int(hashes[p]), signed[p:p + size], t.slots[p:p + size])
+                 for p in np.flatnonzero(passed)]
+    return rows
 
 
 def question_windows(questions: DataFrame, size: int) -> DataFrame:
@@ -85,9 +123,9 @@ def question_windows(questions: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _Tokens()
         for batch in batches:
-            rows = [(i, len(template(t or "", tokens)[0]), *w) for i, t in zip(batch["item_id"], batch["text"], strict=True)
+            rows = [(i, len(templates(t or "", tokens)[0].values), *w) for i, t in zip(batch["item_id"], batch["text"], strict=True)
                     for w in _windows(t, size, tokens, None)]
-            yield pd.DataFrame(rows, columns=["item_id", "n_words", "place", "hash", "words", "slots"])
+            yield pd.DataFrame(rows, columns=["item_id", "n_words", "places", "hash", "words", "slots"])
 
     return questions.select("item_id", "text").mapInPandas(cut, "item_id long, n_words int, " + WINDOWS)
 
@@ -128,8 +166,9 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _Tokens()
         for batch in batches:
-            rows = [(k, i, *w) for k, i, t in zip(batch["row_key"], batch["doc_id"].astype(object), batch["text"], strict=True)
-                    for w in _windows(t, size, tokens, bitmap)]
+            rows = [(k, i, int(places[0]), *w)
+                    for k, i, t in zip(batch["row_key"], batch["doc_id"].astype(object), batch["text"], strict=True)
+                    for places, *w in _windows(t, size, tokens, bitmap)]
             out = pd.DataFrame(rows, columns=["row_key", "doc_id", "at", "hash", "found_words", "found_slots"])
             yield out.astype({"doc_id": "Int64"})
 
@@ -137,9 +176,10 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
         find, "row_key long, doc_id long, at int, hash long, found_words array<long>, found_slots array<int>")
     pair = ["row_key", "doc_id", "item_id", "n_words"]
     words = (found.join(asked, "hash").where(F.col("found_slots") == F.col("slots"))
-             .select(*pair, (F.col("at") - F.col("place")).alias("offset"), "place",
+             .select(*pair, (F.col("at") - F.col("places")[0]).alias("offset"), "places",
                      F.posexplode(F.arrays_zip("words", "found_words", "slots")).alias("i", "w"))
-             .select(*pair, "offset", (F.col("place") + F.col("i")).alias("word"), "w.*").distinct())
+             .select(*pair, "offset", "w.*", F.explode(F.sequence(
+                 F.get("places", F.col("i")), F.get("places", F.col("i") + 1) - 1)).alias("word")).distinct())
     aligned = _along_offsets(words, pair)
     slot = F.col("slots") > 0
     aligned = aligned.groupBy(*pair, "stretch").agg(

@@ -120,6 +120,13 @@ def test_questions_with_added_and_missing_words_are_found(spark):
     assert held_questions(spark, " ".join(words), added, missing, apart) == [0, 1]
 
 
+def test_names_that_begin_sentences_and_longer_names_are_found(spark):
+    question = "Tom has 3 red apples. Tom buys 4 more apples. Tom eats 2 apples. How many apples are left?"
+    others = [question.replace("Tom", name) for name in ("Sam", "Mary Ann", "Tom")]
+    assert held_questions(spark, question, *others, "Sam has a red car. How many cars are left?") == [0, 1, 2]
+    assert held_questions(spark, others[1], *others) == [0, 1, 2]
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.org/es/x?q=1": ("a.example.org", "/es/x", "example.org/es/", "block"),
