@@ -5,9 +5,10 @@ and units after a number become placeholders of their type.  A capitalised word
 that begins a sentence is tried as a name and as a plain word.
 Windows of a few template words are hash-joined.  The windows of one document
 and one question at neighbouring offsets are put together, and the values in
-their placeholders are compared: the same value of the question must always
-meet the same value in the document, and different ones different values.
-Only then is it the question with other parameters, not a chance likeness.
+their placeholders are compared.  Where too few words are the question's own to
+tell, most values of the question must always meet the same value in the
+document, and different ones different values.  Otherwise it is a chance
+likeness, not the question with other parameters.
 
 Documents send a window into the join only if a fixed-size bitmap of the
 questions' windows has its place set, so clean text is never shuffled however
@@ -187,11 +188,14 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
         F.count_distinct(F.when(slot, F.struct("words", "found_words"))).alias("pairs"),
         F.count_distinct(F.when(slot, F.col("words"))).alias("asked_values"),
         F.count_distinct(F.when(slot, F.col("found_words"))).alias("found_values"),
-        F.min(F.col("words") == F.col("found_words")).alias("same_values"))
-    return (aligned.where("pairs = asked_values and pairs = found_values")
+        F.count_if(F.col("words") == F.col("found_words")).alias("n_same"))
+    # Pairs beyond the first of a value, on either side.
+    clashes = 2 * F.col("pairs") - F.col("asked_values") - F.col("found_values")
+    mostly_agree = 2 * clashes < F.greatest("pairs", F.lit(1))
+    return (aligned.where((F.col("n_same") / F.col("n_words") >= min_share) | mostly_agree)
             .withColumn("share", F.col("n") / F.col("n_words")).where(F.col("share") >= min_share)
             .groupBy("row_key", "doc_id", "item_id")
-            .agg(F.max("share").alias("share"), F.max("same_values").alias("same_values")))
+            .agg(F.max("share").alias("share"), F.max(F.col("n_same") == F.col("n")).alias("same_values")))
 
 
 def without_contamination(docs: DataFrame, questions: DataFrame) -> DataFrame:

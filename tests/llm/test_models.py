@@ -100,8 +100,8 @@ def test_questions_with_other_values_are_found(spark):
     asked = spark.createDataFrame([(10, question), (11, None), (12, "short one"), (None, question)], "item_id long, text string")
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["same_values"]) for r in decontamination.contaminations(docs, asked).collect()}
-    assert found == {(1, 10, True), (2, 10, False), (None, 10, True)}
-    assert sorted(r["doc_id"] for r in decontamination.without_contamination(docs, asked).collect()) == [3, 4, 5, 6, 7]
+    assert found == {(1, 10, True), (2, 10, False), (3, 10, False), (None, 10, True)}
+    assert sorted(r["doc_id"] for r in decontamination.without_contamination(docs, asked).collect()) == [4, 5, 6, 7]
     assert decontamination.contaminations(docs, asked.limit(0)).count() == 0
 
 
@@ -127,6 +127,15 @@ def test_names_that_begin_sentences_and_longer_names_are_found(spark):
     assert held_questions(spark, others[1], *others) == [0, 1, 2]
 
 
+def test_clashing_values_count_in_weak_matches_only(spark):
+    question = "A shop sells 4 red pens and 6 blue pens each day while another shop nearby sells 4 green pens every day"
+    parted = question.replace("4 red", "5 red").replace("4 green", "7 green")
+    joined = question.replace("4", "5").replace("6", "5")
+    assert held_questions(spark, question, parted, joined) == [0, 1]
+    numbers = "add 1 2 1 2 1 2 1 2 1 2 1 2"
+    assert held_questions(spark, numbers, "add 3 4 3 4 3 4 3 4 3 4 3 4", "add 3 4 5 6 7 8 9 10 11 12 13 14") == [0]
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.org/es/x?q=1": ("a.example.org", "/es/x", "example.org/es/", "block"),
