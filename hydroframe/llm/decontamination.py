@@ -103,10 +103,14 @@ def templates(text: str, tokens: _Tokens) -> tuple[Template, Template]:
     return plain, Template.of(np.add.reduceat(values, starts), np.where(name, CAPITALISED, slots)[starts], ends, own)
 
 
-def _windows(text: str | None, size: int, tokens: _Tokens, bitmap: np.ndarray | None) -> list[tuple]:
-    """(places, hash, words, slots) of each window of ``text`` that the bitmap lets pass."""
-    rows = []
-    for t in templates(text or "", tokens):
+def _windows(text: str | None, size: int, shorter: list[int], tokens: _Tokens, bitmap: np.ndarray | None) -> list[tuple]:
+    """(places, hash, words, slots) of each window of ``text`` that the bitmap lets pass.
+
+    Windows of the ``shorter`` lengths have no placeholders.
+    """
+    rows, (plain, names) = [], templates(text or "", tokens)
+    as_is = Template.of(plain.values, np.zeros_like(plain.slots), plain.places, plain.own)
+    for t, size in [(plain, size), (names, size), *((as_is, n) for n in shorter)]:
         hashes = window_hashes(t.forms, size)[:max(0, len(t.values) - size + 1)]
         sums = np.concatenate([[0], np.cumsum(t.own)])
         passed = sums[size:] > sums[:-size]
@@ -119,13 +123,18 @@ def _windows(text: str | None, size: int, tokens: _Tokens, bitmap: np.ndarray |
 
 
 def question_windows(questions: DataFrame, size: int) -> DataFrame:
-    """item_id, n_words and the windows of every question (columns item_id and text)."""
+    """item_id, n_words and the windows of every question (columns item_id and text).
+
+    A question shorter than ``size`` is one window.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _Tokens()
         for batch in batches:
-            rows = [(i, len(templates(t or "", tokens)[0].values), *w) for i, t in zip(batch["item_id"], batch["text"], strict=True)
-                    for w in _windows(t, size, tokens, None)]
+            rows = []
+            for i, t in zip(batch["item_id"], batch["text"], strict=True):
+                n = len(templates(t or "", tokens)[0].values)
+                rows += [(i, n, *w) for w in _windows(t, size, [n] if 0 < n < size else [], tokens, None)]
             yield pd.DataFrame(rows, columns=["item_id", "n_words", "places", "hash", "words", "slots"])
 
     return questions.select("item_id", "text").mapInPandas(cut, "item_id long, n_words int, " + WINDOWS)
@@ -156,20 +165,24 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
     Columns: row_key, doc_id, item_id, share (part of the question's words
     found in one stretch, at least ``min_share``), same_values (whether all
     numbers, names and units are the question's own).  Needs doc_id and text in
-    ``docs``, item_id and text in ``questions``.  NULL and empty texts, and
-    questions of fewer than ``size`` words, match nothing.
+    ``docs``, item_id and text in ``questions``.  NULL and empty texts match
+    nothing, and questions without an item_id are left out.  A question of fewer
+    than ``size`` words is too little to tell by its template, so it has to stand
+    word for word.
     """
     asked = saved(question_windows(questions.where("item_id is not null"), size))
     high = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
-    bitmap[[r[0] for r in asked.select(high).distinct().collect()]] = True
+    known = asked.select(high, F.size("words")).distinct().collect()
+    bitmap[[r[0] for r in known]] = True
+    shorter = sorted({r[1] for r in known} - {size})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _Tokens()
         for batch in batches:
             rows = [(k, i, int(places[0]), *w)
                     for k, i, t in zip(batch["row_key"], batch["doc_id"].astype(object), batch["text"], strict=True)
-                    for places, *w in _windows(t, size, tokens, bitmap)]
+                    for places, *w in _windows(t, size, shorter, tokens, bitmap)]
             out = pd.DataFrame(rows, columns=["row_key", "doc_id", "at", "hash", "found_words", "found_slots"])
             yield out.astype({"doc_id": "Int64"})
 
@@ -199,8 +212,9 @@ def contaminations(docs: DataFrame, questions: DataFrame, size: int = WINDOW_WOR
 
 
 def without_contamination(docs: DataFrame, questions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no question."""
-    found = contaminations(docs, questions).select(F.col("row_key").alias("found_key"))
+    """The rows of ``docs`` that hold no question, whether it has an item_id or not."""
+    asked = questions.select(F.xxhash64("text").alias("item_id"), "text")
+    found = contaminations(docs, asked).select(F.col("row_key").alias("found_key"))
     return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["found_key"], "left_anti")
 
 

@@ -136,6 +136,15 @@ def test_clashing_values_count_in_weak_matches_only(spark):
     assert held_questions(spark, numbers, "add 3 4 3 4 3 4 3 4 3 4 3 4", "add 3 4 5 6 7 8 9 10 11 12 13 14") == [0]
 
 
+def test_short_questions_and_questions_without_an_id_are_found(spark):
+    question = "What is the capital city of France?"
+    texts = [f"Quiz. {question} Paris.", question.replace("France", "Spain"), question, "What is the capital?"]
+    assert held_questions(spark, question, *texts) == [0, 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(None, question), (None, None), (None, "?")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.without_contamination(docs, asked).collect()) == [1, 3]
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.org/es/x?q=1": ("a.example.org", "/es/x", "example.org/es/", "block"),
