@@ -260,7 +260,12 @@ def learned_from(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageM
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; those without letters go."""
+    """The rows of ``docs`` whose text has a language; those without letters go.
+
+    A model that knows no language cannot tell, so every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predicted_language(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 

@@ -55,6 +55,7 @@ def test_languages_of_held_out_texts(spark, pieces):
     assert language_id.with_known_language(docs, model).count() == len(rows) + 2
     untaught = language_id.train(docs.limit(0), pieces)
     assert docs.select(language_id.predicted_language(docs["text"], untaught)["lang_pred"]).distinct().collect() == [("und",)]
+    assert language_id.with_known_language(docs, untaught).count() == len(rows) + 2
 
 
 def test_best_boundaries_match_all_choices():
