@@ -9,7 +9,7 @@ district and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,57 +176,79 @@ def stress_by_district_year(gw_raw: DataFrame) -> DataFrame:
                  F.count_if(band.isNull()).cast(T.LongType()).alias("n_unbanded")))
 
 
+#: Keeps the sums of a fit above zero where years or rainfall do not vary.
+LEAST_PULL = 1e-9
+
+
+def _slopes(year_pull: Column, rain_pull: Column) -> tuple[Column, Column, Column, Column]:
+    """Slopes of depth by year and by rainfall, pulled towards zero, and how uncertain each is for a noise of one."""
+    xx, rr, xr = F.col("xx") + year_pull, F.col("rr") + rain_pull, F.col("xr")
+    det = F.greatest(xx * rr - xr * xr, F.lit(LEAST_PULL ** 2))
+    return ((F.col("xy") * rr - F.col("ry") * xr) / det, (F.col("ry") * xx - F.col("xy") * xr) / det, rr / det, xx / det)
+
+
+def _pulls(fit: DataFrame) -> DataFrame:
+    """One row with how strongly slopes are pulled towards zero: the noise of a year over the spread of true slopes.
+
+    Both are estimated over the districts whose years leave some over after a
+    fit.  Without such a district no slope can be told from noise.
+    """
+    by_year, by_rain, year_error, rain_error = _slopes(F.lit(LEAST_PULL), F.lit(LEAST_PULL))
+    left = F.col("yy") - by_year * F.col("xy") - by_rain * F.col("ry")
+    rainy = F.col("rr") > 0
+    sums = fit.where("n_years > 3").agg(
+        F.greatest(F.try_divide(F.sum(left), F.sum(F.col("n_years") - 3)), F.lit(0.0)).alias("noise"),
+        F.sum(by_year * by_year / year_error).alias("year_squares"), F.sum(1 / year_error).alias("year_weight"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(rainy, by_rain * by_rain / rain_error)).alias("rain_squares"),
+        F.sum(F.when(rainy, 1 / rain_error)).alias("rain_weight"), F.count_if(rainy).alias("n_rainy"))
+
+    def pull(squares: str, weight: str, n: str) -> Column:
+        spread = F.try_divide(F.col(squares) - F.col("noise") * F.col(n), F.col(weight))
+        return F.when(F.col("n") > 0, F.col("noise") / F.greatest(spread, F.lit(1e-12))).otherwise(1e12) + LEAST_PULL
+
+    return sums.select(pull("year_squares", "year_weight", "n").alias("year_pull"),
+                       pull("rain_squares", "rain_weight", "n_rainy").alias("rain_pull"))
+
+
 def depth_forecast(latest: DataFrame, rain_dedup: DataFrame) -> DataFrame:
     """Next year's mean depth per district from its yearly history.
 
-    Fits depth = a + b * year + c * rainfall by least squares over the
-    district's years (yearly mean depth of de-duplicated wells in range,
-    yearly rainfall total), and forecasts the year after the last one with the
-    district's mean yearly rainfall.  With too few years for the rainfall
-    term it falls back to the year trend, and with one year to that year's
-    mean.  All fits are closed-form sums, so the job is two aggregations.
+    Fits depth = a + b * year + c * rainfall over the district's years (yearly
+    mean depth of de-duplicated wells in range, yearly rainfall total), and
+    forecasts the year after the last one with the district's mean yearly
+    rainfall.  All districts are fitted alike: b and c are pulled towards zero,
+    the more so the fewer years there are, so a short history gives about its
+    mean.  A year without rainfall reports counts as one of mean rainfall.
     """
     depth = district_year_depth(latest)
     rain = (rain_dedup.where(F.col("district_name").isNotNull() & F.col("record_year").isNotNull())
             .groupBy("district_name", F.col("record_year").alias("assessment_year"))
             .agg(F.sum(parse_decimal_text("rainfall_cm")).alias("rain_cm")))
-    yearly = depth.join(rain, ["district_name", "assessment_year"], "left")
-    x = F.col("assessment_year").cast(T.DoubleType())
+    mean_rain = F.avg("rain_cm").over(Window.partitionBy("district_name"))
+    yearly = (depth.join(rain, ["district_name", "assessment_year"], "left")
+              .withColumn("rain", F.coalesce("rain_cm", mean_rain, F.lit(0.0))))
+    x, y, n = F.col("assessment_year").cast(T.DoubleType()), F.col("avg_depth_m"), F.count(F.lit(1))
     fit = yearly.groupBy("district_name").agg(
-        F.count(F.lit(1)).alias("n_years"),
+        n.alias("n_years"),
         F.max("assessment_year").alias("last_year"),
         F.max_by("avg_depth_m", "assessment_year").alias("last_avg_depth_m"),
-        F.regr_slope("avg_depth_m", x).alias("trend_slope"),
-        F.regr_intercept("avg_depth_m", x).alias("trend_intercept"),
-        F.avg("rain_cm").alias("mean_rain_cm"),
-        # sums for the two-regressor fit, centred on the means below
-        F.avg(x).alias("mx"), F.avg("rain_cm").alias("mr"), F.avg("avg_depth_m").alias("my"),
-        F.covar_pop(x, "rain_cm").alias("cxr"), F.var_pop(x).alias("vx"),
-        F.var_pop("rain_cm").alias("vr"), F.covar_pop(x, "avg_depth_m").alias("cxy"),
-        F.covar_pop("rain_cm", "avg_depth_m").alias("cry"),
-        F.count("rain_cm").alias("n_rain"),
+        F.avg("rain_cm").alias("mean_rain_cm"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        # sums of products about the means
+        (n * F.var_pop(x)).alias("xx"), (n * F.var_pop("rain")).alias("rr"), (n * F.var_pop(y)).alias("yy"),
+        (n * F.covar_pop(x, "rain")).alias("xr"), (n * F.covar_pop(x, y)).alias("xy"), (n * F.covar_pop("rain", y)).alias("ry"),
     )
-    det = F.col("vx") * F.col("vr") - F.col("cxr") * F.col("cxr")
-    b = (F.col("cxy") * F.col("vr") - F.col("cry") * F.col("cxr")) / det
-    c = (F.col("cry") * F.col("vx") - F.col("cxy") * F.col("cxr")) / det
-    nxt = (F.col("last_year") + 1).cast(T.DoubleType())
-    two_term = F.col("my") + b * (nxt - F.col("mx")) + c * (F.col("mean_rain_cm") - F.col("mr"))
-    trend = F.col("trend_intercept") + F.col("trend_slope") * nxt
-    use_two = (F.col("n_rain") == F.col("n_years")) & (F.col("n_years") >= 4) & (F.abs(det) > 1e-9)
-    forecast = (F.when(use_two, two_term).when(F.col("n_years") >= 2, trend)
-                .otherwise(F.col("last_avg_depth_m")))
-    method = (F.when(use_two, F.lit("year+rainfall")).when(F.col("n_years") >= 2, F.lit("year"))
-              .otherwise(F.lit("last")))
-    return fit.select(
+    slope = _slopes(F.col("year_pull"), F.col("rain_pull"))[0]
+    return fit.crossJoin(F.broadcast(_pulls(fit))).select(
         "district_name", "n_years", "last_year",
         (F.col("last_year") + 1).cast(T.IntegerType()).alias("forecast_year"),
-        "last_avg_depth_m", F.col("trend_slope").alias("slope_m_per_year"),
+        "last_avg_depth_m", slope.alias("slope_m_per_year"),
         F.col("mean_rain_cm").alias("assumed_rainfall_cm"),
-        forecast.alias("forecast_depth_m"), method.alias("method"),
+        (F.col("my") + slope * (F.col("last_year") + 1 - F.col("mx"))).alias("forecast_depth_m"),
+        F.lit("year+rainfall").alias("method"),
     )
 
 
-
 # Departure classes of seasonal rainfall from its long-term mean, in percent:
 # 60 or more Large excess, 20 to 60 Excess, above -20 Normal, above -60
 # Deficient, above -100 Large deficient, -100 (no rain at all) No rain.

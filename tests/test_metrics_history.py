@@ -134,6 +134,28 @@ def test_depth_forecast_recovers_rainfall_effect(spark):
     assert abs(out.forecast_depth_m - (5 + 0.3 * 8 - 0.01 * mean_rain)) < 1e-6
 
 
+def test_depth_forecast_beats_last_year_and_stays_positive(spark, sf001):
+    latest = H.groundwater_latest(spark.read.parquet(f"{sf001}/groundwater_levels.parquet"))
+    rain = H.rainfall_dedupe(spark.read.parquet(f"{sf001}/rainfall_history.parquet"))
+    depth = H.district_year_depth(latest)
+    last = depth.groupBy("district_name").agg(F.max("assessment_year").alias("last"), F.count("*").alias("n")).where("n > 1")
+    before = latest.join(last, "district_name").where("assessment_year < last").drop("last", "n")
+    known = depth.join(last, "district_name").where("assessment_year = last").select("district_name", "avg_depth_m")
+    errors = H.depth_forecast(before, rain).join(known, "district_name").agg(
+        F.avg(F.abs(F.col("forecast_depth_m") - F.col("avg_depth_m"))).alias("forecast"),
+        F.avg(F.abs(F.col("last_avg_depth_m") - F.col("avg_depth_m"))).alias("same")).first()
+    assert errors.forecast < errors.same
+    assert H.depth_forecast(latest, rain).where("forecast_depth_m < 0").count() == 0
+
+
+def test_depth_forecast_of_two_years_is_not_carried_on(spark):
+    rows = [(f"{d}{y}", d, y, str(20 + (y * 7 + i * 5) % 4), 1.0, 1.0, T0) for i, d in enumerate("ABC") for y in range(2000, 2010)]
+    rows += [("S0", "S", 2000, "30", 1.0, 1.0, T0), ("S1", "S", 2001, "10", 1.0, 1.0, T0)]
+    rain = H.rainfall_dedupe(spark.createDataFrame([], RAW_SCHEMAS["rainfall_history"]))
+    found = {r.district_name: r for r in H.depth_forecast(H.groundwater_latest(gw_rows(spark, rows)), rain).collect()}
+    assert 10 < found["S"].forecast_depth_m <= 20
+
+
 def test_missing_columns_give_null_or_zero(spark):
     wq = spark.createDataFrame([(1, "x")], "station_id long, station_name string")
     row = M.water_quality_summary(wq).first()
