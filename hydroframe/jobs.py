@@ -107,6 +107,19 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rainfall_depth_response": reports.rainfall_depth_response,
     "district_watchlist": reports.district_watchlist,
     "dashboard_values": refresh.dashboard_values,
+    "alert_capacity_at_raise": reports.alert_capacity_at_raise,
+    "backup_allocation": reports.backup_allocation,
+    "drought_index": reports.drought_index,
+    "well_depth_changepoints": reports.well_depth_changepoints,
+    "capacity_hotspots": reports.capacity_hotspots,
+    "alert_survival_curve": reports.alert_survival_curve,
+    "similar_source_names": reports.similar_source_names,
+    "state_outlines": reports.state_outlines,
+    "wells_seen_between": maintenance.wells_seen_between,
+    "depth_series_filled": reports.depth_series_filled,
+    "groundwater_revisions": reports.groundwater_revisions,
+    "storage_outlook": reports.storage_outlook,
+    "suspect_well_readings": maintenance.suspect_well_readings,
 }
 
 

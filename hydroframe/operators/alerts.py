@@ -246,3 +246,25 @@ def alert_incidents(alerts: DataFrame, gap_hours: int = 24) -> DataFrame:
                  F.sum("alerts").alias("n_alerts"), F.size(all_types).cast(T.LongType()).alias("n_types"),
                  F.sum("criticals").alias("n_critical"))
             .drop("incident"))
+
+
+def alert_survival_curve(alerts: DataFrame) -> DataFrame:
+    """Share of alerts still open after each number of hours, per alert type (Kaplan-Meier estimate).
+
+    An alert runs from its least ``raised_at`` to its first RESOLVED delivery,
+    or, if it has none, to the newest delivery of the table, when it counts as
+    still open.  Alerts are counted per type and hour first, so the windows hold
+    a row per hour, however many alerts a type has.
+    """
+    newest = alerts.agg(F.max("received_at").alias("newest_at"))
+    resolved_at = F.min(F.when(F.col("alert_status") == "RESOLVED", F.col("received_at")))
+    per_alert = alerts.groupBy("alert_id", "alert_type").agg(F.min("raised_at").alias("raised_at"), resolved_at.alias("resolved_at"))
+    micros = F.unix_micros(F.coalesce("resolved_at", "newest_at")) - F.unix_micros("raised_at")
+    per_hour = (per_alert.crossJoin(F.broadcast(newest))
+                .groupBy("alert_type", F.greatest(F.floor(micros / F.lit(3600 * _MICROS_PER_SECOND)), F.lit(0)).alias("hours"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count("resolved_at").alias("n_resolved")))
+    from_here_on = Window.partitionBy("alert_type").orderBy(F.desc("hours"))
+    so_far = Window.partitionBy("alert_type").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_hour.withColumn("n_at_risk", F.sum("n").over(from_here_on)).where("n_resolved > 0")
+            .select("alert_type", "hours", "n_at_risk", "n_resolved",
+                    F.product(1 - F.col("n_resolved") / F.col("n_at_risk")).over(so_far).alias("share_open")))

@@ -296,3 +296,23 @@ def rainfall_depth_response(groundwater: DataFrame, rainfall: DataFrame) -> Data
         F.count(F.lit(1)).alias("n_years"),
         F.when(varied_rain & (F.min("change") < F.max("change")), F.corr("rain", "change")).alias("correlation"),
         F.when(varied_rain, F.regr_slope("change", "rain")).alias("slope_m_per_cm"))
+
+
+def depth_series_filled(groundwater: DataFrame) -> DataFrame:
+    """A yearly depth series per district without gaps.
+
+    Takes prepared and filtered rows.  A year without rows gets the depth on the
+    straight line between the nearest years with rows on both sides.
+    """
+    yearly = (groundwater.where(F.col("district_name").isNotNull() & F.col("assessment_year").isNotNull())
+              .groupBy("district_name", "assessment_year")
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("avg_depth_meters").alias("depth")))
+    by_year = Window.partitionBy("district_name").orderBy("assessment_year")
+    years = (yearly.withColumn("next_year", F.lead("assessment_year").over(by_year))
+             .withColumn("next_depth", F.lead("depth").over(by_year))
+             .withColumn("year", F.explode(F.sequence("assessment_year", F.coalesce(F.col("next_year") - 1, "assessment_year")))))
+    own, part = F.col("year") == F.col("assessment_year"), F.col("year") - F.col("assessment_year")
+    line = F.col("depth") + (F.col("next_depth") - F.col("depth")) * part / (F.col("next_year") - F.col("assessment_year"))
+    return years.select("district_name", F.col("year").alias("assessment_year"),
+                        F.when(own, F.col("n")).otherwise(0).cast(T.LongType()).alias("n_rows"),
+                        F.when(own, F.col("depth")).otherwise(line).alias("avg_depth_m"))

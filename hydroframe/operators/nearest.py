@@ -32,7 +32,12 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
 
 
-def _with_cube(positions: DataFrame) -> DataFrame:
+def on_the_globe(located: DataFrame) -> DataFrame:
+    """Rows whose latitude and longitude are within the usual degrees."""
+    return located.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
+def with_cube(positions: DataFrame) -> DataFrame:
     """``positions`` with x, y and z of its smallest cube, saved because every step reads them."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     on_sphere = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
@@ -42,7 +47,7 @@ def _with_cube(positions: DataFrame) -> DataFrame:
         k: F.least(F.floor((v + 1) / 2 * (last + 1)), F.lit(last)).cast("long") for k, v in on_sphere.items()}).checkpoint()
 
 
-def _cube(of: str = "", halvings_back: int = 0) -> Column:
+def cube(of: str = "", halvings_back: int = 0) -> Column:
     """The cube around the columns or struct ``of``, ``halvings_back`` sizes larger."""
     return F.struct(*[F.shiftright(F.col(of + c), halvings_back).alias(c) for c in "xyz"])
 
@@ -54,27 +59,27 @@ def nearest_backup_source(located: DataFrame) -> DataFrame:
     degrees are left out.  Equal distances (to a thousandth of a millimetre) go to the
     smallest source_id.  Without any good source the backup's columns are NULL.
     """
-    placed = located.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    placed = on_the_globe(located)
     low = placed.where("risk_level = 'Critical'").select("source_id", "latitude", "longitude")
-    asking = _with_cube(low.select("latitude", "longitude").distinct())
-    backups = _with_cube(placed.where("risk_level = 'Good'").groupBy("latitude", "longitude")
+    asking = with_cube(low.select("latitude", "longitude").distinct())
+    backups = with_cube(placed.where("risk_level = 'Good'").groupBy("latitude", "longitude")
                          .agg(F.min(F.struct("source_id", "capacity_percent")).alias("backup")))
 
     # One cube holds everything at first.
-    near = (asking.select(_cube("", HALVINGS).alias("a")).distinct()
-            .join(backups.select(_cube("", HALVINGS).alias("b")).distinct(), F.col("a") == F.col("b")))
+    near = (asking.select(cube("", HALVINGS).alias("a")).distinct()
+            .join(backups.select(cube("", HALVINGS).alias("b")).distinct(), F.col("a") == F.col("b")))
     for size in range(HALVINGS - HALVINGS_PER_STEP, -1, -HALVINGS_PER_STEP):
-        a = asking.select(_cube("", size).alias("a_part")).distinct()
-        b = backups.select(_cube("", size).alias("b_part")).distinct()
+        a = asking.select(cube("", size).alias("a_part")).distinct()
+        b = backups.select(cube("", size).alias("b_part")).distinct()
         apart = F.sqrt(sum(F.pow(F.col(f"a_part.{c}") - F.col(f"b_part.{c}"), 2) for c in "xyz"))
-        near = (near.join(a, _cube("a_part.", HALVINGS_PER_STEP) == F.col("a"))
-                .join(b, _cube("b_part.", HALVINGS_PER_STEP) == F.col("b"))
+        near = (near.join(a, cube("a_part.", HALVINGS_PER_STEP) == F.col("a"))
+                .join(b, cube("b_part.", HALVINGS_PER_STEP) == F.col("b"))
                 .select(F.col("a_part").alias("a"), F.col("b_part").alias("b"), apart.alias("apart"))
                 .withColumn("least", F.min("apart").over(Window.partitionBy("a")))
                 .where(F.col("apart") <= F.col("least") + SLACK).select("a", "b"))
 
-    here = asking.select(_cube().alias("a"), "latitude", "longitude")
-    there = backups.select(_cube().alias("b"), F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"), "backup")
+    here = asking.select(cube().alias("a"), "latitude", "longitude")
+    there = backups.select(cube().alias("b"), F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"), "backup")
     km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("to_lat"), F.col("to_lon"))
     found = (near.join(here, "a").join(there, "b").withColumn("km", km)
              .groupBy("latitude", "longitude")

@@ -16,6 +16,8 @@ from hydroframe.operators.maintenance import (
 )
 from hydroframe.operators.prepare import prepare_water_sources
 from hydroframe.operators.snapshots import source_history as history_of_sources
+from hydroframe.operators.well_counts import daily_summaries, wells_by_month
+from hydroframe.operators.wells import judged_readings
 from hydroframe.plans import common
 from hydroframe.plans.reports import bad_measures
 from hydroframe.sources.sinks import job_output_dir, write_table
@@ -134,3 +136,26 @@ def source_history(spark: SparkSession, d: str, out_dir: str | None = None) -> D
     """Write the dated versions of every source's name, place, type and position."""
     history = history_of_sources(common.raw(spark, d, schemas.SNAPSHOTS))
     return write_table(history, out_dir or job_output_dir(spark, "source_history"))
+
+
+def checked_readings(spark: SparkSession, d: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Well readings that fit the well's other years, and a quarantine table of those that don't.
+
+    Both are written under ``out_dir`` (a new folder by default) and returned
+    as read back.
+    """
+    base = out_dir or job_output_dir(spark, "well_readings")
+    judged = write_table(judged_readings(common.raw(spark, d, schemas.GROUNDWATER)), base, ["suspect"])
+    suspect = judged["suspect"].cast("boolean")
+    return judged.where(~suspect).drop("suspect"), judged.where(suspect).drop("suspect")
+
+
+def suspect_well_readings(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside depth readings that hardly fit the same well's other years."""
+    return checked_readings(spark, d, out_dir)[1]
+
+
+def wells_seen_between(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write a summary per load date, and count each month's and year's distinct wells from the summaries."""
+    summaries = daily_summaries(common.raw(spark, d, schemas.GROUNDWATER))
+    return wells_by_month(write_table(summaries, out_dir or job_output_dir(spark, "daily_wells")))

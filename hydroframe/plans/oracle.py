@@ -595,6 +595,69 @@ SELECT district_name, count(*) AS n_years,
        CASE WHEN count(*) >= 3 AND min(cm) < max(cm) THEN regr_slope(change, cm) END AS slope_m_per_cm
 FROM changes GROUP BY district_name""")
 
+_MEASURED_SNAPSHOTS = f"""{_SNAPSHOT_CTE}, measured AS (
+  SELECT source_id, snapshot_at, {_num('capacity_percent')} AS capacity_percent FROM counted)"""
+
+ALERT_CAPACITY_AT_RAISE_SQL = f"""{_MEASURED_SNAPSHOTS}, raised AS (
+  SELECT alert_id, source_id, min(raised_at) AS raised_at FROM active_alerts
+  WHERE alert_type = 'LOW_STORAGE' AND source_id IS NOT NULL GROUP BY ALL)
+SELECT alert_id, r.source_id, raised_at, snapshot_at, capacity_percent, {_RISK} AS risk_level
+FROM raised r ASOF LEFT JOIN measured m ON r.source_id = m.source_id AND r.raised_at >= m.snapshot_at"""
+
+STORAGE_OUTLOOK_SQL = f"""{_MEASURED_SNAPSHOTS},
+dates AS (SELECT snapshot_at, lead(snapshot_at) OVER (ORDER BY snapshot_at) AS following
+          FROM (SELECT DISTINCT snapshot_at FROM water_source_snapshots)),
+held AS (SELECT *, CASE WHEN capacity_percent = 100 THEN 90 ELSE CAST(floor(capacity_percent / 10) * 10 AS INTEGER) END AS level
+         FROM measured JOIN dates USING (snapshot_at) WHERE capacity_percent BETWEEN 0 AND 100),
+cases AS (SELECT a.level, b.capacity_percent <= 30 AS critical
+          FROM held a JOIN held b ON a.source_id = b.source_id AND a.following = b.snapshot_at)
+SELECT source_id, capacity_percent, level, (SELECT count(*) FROM cases c WHERE c.level = h.level) AS n_cases,
+       (SELECT avg(CAST(critical AS INTEGER)) FROM cases c WHERE c.level = h.level) AS chance_critical
+FROM held h WHERE following IS NULL"""
+
+ALERT_SURVIVAL_CURVE_SQL = """WITH alerts AS (
+  SELECT alert_type, min(raised_at) AS raised, min(received_at) FILTER (alert_status = 'RESOLVED') AS resolved
+  FROM active_alerts GROUP BY alert_id, alert_type),
+timed AS (SELECT alert_type, resolved, greatest(CAST(floor((epoch_us(coalesce(resolved, (SELECT max(received_at) FROM active_alerts)))
+                 - epoch_us(raised)) / 3600000000) AS BIGINT), 0) AS hours FROM alerts),
+steps AS (SELECT alert_type, hours, count(*) AS n_resolved FROM timed WHERE resolved IS NOT NULL GROUP BY ALL),
+risks AS (SELECT s.*, (SELECT count(*) FROM timed t WHERE t.alert_type = s.alert_type AND t.hours >= s.hours) AS n_at_risk FROM steps s)
+SELECT alert_type, hours, n_at_risk, n_resolved,
+       (SELECT product(1 - r.n_resolved / r.n_at_risk) FROM risks r WHERE r.alert_type = s.alert_type AND r.hours <= s.hours) AS share_open
+FROM risks s"""
+
+DEPTH_SERIES_FILLED_SQL = _with("""
+, yearly AS (SELECT district_name, assessment_year AS year, count(*) AS n, avg(avg_depth_meters) AS depth FROM fgw
+             WHERE district_name IS NOT NULL AND assessment_year IS NOT NULL GROUP BY ALL),
+years AS (SELECT district_name, CAST(unnest(range(min(year), max(year) + 1)) AS INTEGER) AS year FROM yearly GROUP BY district_name)
+SELECT y.district_name, y.year AS assessment_year, coalesce(o.n, 0) AS n_rows,
+       coalesce(o.depth, a.depth + (b.depth - a.depth) * (y.year - a.year) / (b.year - a.year)) AS avg_depth_m
+FROM years y LEFT JOIN yearly o ON o.district_name = y.district_name AND o.year = y.year
+ASOF LEFT JOIN yearly a ON a.district_name = y.district_name AND a.year <= y.year
+ASOF LEFT JOIN yearly b ON b.district_name = y.district_name AND b.year >= y.year""")
+
+_DEPTH_READ = f"""SELECT well_code, assessment_year, loaded_at, {_num('avg_depth_meters')} AS depth_m
+  FROM groundwater_levels WHERE assessment_year IS NOT NULL"""
+
+GROUNDWATER_REVISIONS_SQL = f"""WITH loads AS ({_DEPTH_READ}),
+reports AS (SELECT unnest(range(year(min(loaded_at)), year(max(loaded_at)) + 1)) AS report_year FROM groundwater_levels),
+known AS (SELECT * FROM reports JOIN loads ON year(loaded_at) <= report_year
+          QUALIFY row_number() OVER (PARTITION BY report_year, well_code, assessment_year
+                                     ORDER BY loaded_at DESC, depth_m DESC NULLS LAST) = 1),
+means AS (SELECT CAST(report_year AS INTEGER) AS report_year, assessment_year, count(*) AS n_wells, avg(depth_m) AS avg_depth_m
+          FROM known WHERE depth_m BETWEEN 0 AND 100 GROUP BY ALL)
+SELECT m.*, p.avg_depth_m AS prev_avg_depth_m
+FROM means m LEFT JOIN means p ON p.assessment_year = m.assessment_year AND p.report_year = m.report_year - 1"""
+
+SUSPECT_WELL_READINGS_SQL = f"""WITH loads AS ({_DEPTH_READ}),
+last AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY well_code, assessment_year
+                                                        ORDER BY loaded_at DESC, depth_m DESC NULLS LAST) = 1),
+middles AS (SELECT *, median(depth_m) OVER w AS median_m, count(*) OVER w AS n FROM last WHERE depth_m IS NOT NULL
+            WINDOW w AS (PARTITION BY well_code)),
+spreads AS (SELECT *, median(abs(depth_m - median_m)) OVER (PARTITION BY well_code) AS spread_m FROM middles)
+SELECT well_code, assessment_year, depth_m, median_m, spread_m FROM spreads
+WHERE n >= 5 AND 0.6745 * abs(depth_m - median_m) > 3.5 * spread_m"""
+
 
 def load_all() -> dict[str, str]:
     """Oracle SQL by job name."""

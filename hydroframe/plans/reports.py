@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hydroframe import schemas
 from hydroframe.operators import alerts as A
+from hydroframe.operators import allocation, drought, hotspots, names, outlines, wells
 from hydroframe.operators import history as H
 from hydroframe.operators import quality as Q
 from hydroframe.operators import snapshots as P
@@ -238,3 +239,61 @@ def rainfall_depth_response(spark: SparkSession, d: str) -> DataFrame:
 def district_watchlist(spark: SparkSession, d: str) -> DataFrame:
     """Districts with their storage, depth to water, rainfall and number of warnings."""
     return S.district_watchlist(filtered_sources(spark, d), filtered_groundwater(spark, d), filtered_rainfall(spark, d))
+
+
+def alert_capacity_at_raise(spark: SparkSession, d: str) -> DataFrame:
+    """Low-storage alerts beside their source's capacity when they were raised."""
+    return P.alert_capacity_at_raise(common.alerts(spark, d), common.raw(spark, d, schemas.SNAPSHOTS))
+
+
+def storage_outlook(spark: SparkSession, d: str) -> DataFrame:
+    """Each source's chance of being critically low at the next snapshot."""
+    return P.storage_outlook(common.raw(spark, d, schemas.SNAPSHOTS))
+
+
+def alert_survival_curve(spark: SparkSession, d: str) -> DataFrame:
+    """Share of alerts still open after each number of hours, per type."""
+    return A.alert_survival_curve(common.alerts(spark, d))
+
+
+def drought_index(spark: SparkSession, d: str, dedup_path: str | None = None) -> DataFrame:
+    """Standardised precipitation index of each district, season and year."""
+    return drought.drought_index(H.rainfall_anomaly(_rain_dedup(spark, d, dedup_path)))
+
+
+def depth_series_filled(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly depth to water of each district, without gaps."""
+    return H.depth_series_filled(filtered_groundwater(spark, d))
+
+
+def groundwater_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """Each assessment year's mean depth as known at the end of each year."""
+    return wells.groundwater_revisions(common.raw(spark, d, schemas.GROUNDWATER))
+
+
+def well_depth_changepoints(spark: SparkSession, d: str) -> DataFrame:
+    """Years in which an observation well's depth shifted for good."""
+    return wells.depth_changepoints(common.raw(spark, d, schemas.GROUNDWATER))
+
+
+def state_outlines(spark: SparkSession, d: str) -> DataFrame:
+    """The convex outline of each state's mapped sources."""
+    from hydroframe.plans.dashboard import geolocated_sources
+    return outlines.state_outlines(geolocated_sources(spark, d))
+
+
+def capacity_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    """Sources whose surroundings hold unusually little or much water."""
+    from hydroframe.plans.dashboard import geolocated_sources
+    return hotspots.capacity_hotspots(geolocated_sources(spark, d))
+
+
+def similar_source_names(spark: SparkSession, d: str) -> DataFrame:
+    """Source names of one district that differ by few letters."""
+    return names.similar_source_names(common.raw(spark, d, schemas.WATER_SOURCES))
+
+
+def backup_allocation(spark: SparkSession, d: str) -> DataFrame:
+    """Backups assigned to critically low sources, each to one only."""
+    from hydroframe.plans.dashboard import geolocated_sources
+    return allocation.backup_allocation(geolocated_sources(spark, d))

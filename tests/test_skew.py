@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hydroframe.jobs import JOBS
 from hydroframe.plans.oracle import load_all
-from hydroframe.schemas import ALERTS, GROUNDWATER, RAINFALL, STATIONS, WATER_SOURCES
+from hydroframe.schemas import ALERTS, GROUNDWATER, RAINFALL, SNAPSHOTS, STATIONS, WATER_SOURCES
 from tests.compare import compare
 
 ORACLE = load_all()
@@ -16,7 +16,7 @@ ORACLE = load_all()
 @pytest.fixture(scope="module")
 def skewed_dir(spark, sf001):
     out = tempfile.mkdtemp(prefix="hydroframe-skew-")
-    for name in (WATER_SOURCES, RAINFALL, STATIONS):
+    for name in (WATER_SOURCES, RAINFALL, STATIONS, SNAPSHOTS):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
     gw = spark.read.parquet(f"{sf001}/{GROUNDWATER}.parquet")
     # half as many extra rows again, all in one district, one well and one year: a third of the table
@@ -36,7 +36,9 @@ def skewed_dir(spark, sf001):
 @pytest.mark.parametrize("name", ["groundwater_latest", "stress_by_district_year", "district_year_water_balance",
                                   "groundwater_year_change", "well_depth_slope", "duplicate_loads_report",
                                   "alerts_by_station", "top_alerting_stations", "late_alerts",
-                                  "alert_feed_validation", "state_scorecard", "search_groundwater"])
+                                  "alert_feed_validation", "state_scorecard", "search_groundwater",
+                                  "groundwater_revisions", "suspect_well_readings", "alert_survival_curve",
+                                  "depth_series_filled"])
 def test_exact_under_skew(spark, skewed_dir, name):
     compare(JOBS[name](spark, skewed_dir), skewed_dir, ORACLE[name])
 
