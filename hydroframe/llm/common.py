@@ -30,7 +30,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 500
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -57,6 +57,11 @@ def kept_in_worker(name: str, make: Callable[[], T]) -> T:
     return _kept_in_worker[name]
 
 
+def forget_kept() -> None:
+    """Free what earlier jobs kept in this Python worker."""
+    _kept_in_worker.clear()
+
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -31,8 +31,8 @@ from hydroframe.llm.common import kept_in_worker, read_stored, saved
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1000
 ROUNDS = 3
-MEMO_WORDS = 300_000
-WORDS_AT_ONCE = 1 << 13
+MEMO_WORDS = 150_000
+WORDS_AT_ONCE = 1 << 12
 TEXTS_AT_ONCE = 256
 #: Runs of letters; longer ones are scored in parts.
 WORDS = re.compile(r"[^\W\d_]{1,30}")

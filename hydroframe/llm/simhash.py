@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import read_stored, saved
+from hydroframe.llm.common import forget_kept, read_stored, saved
 from hydroframe.llm.components import star_components
 
 SHINGLE_WORDS = 3
@@ -62,6 +62,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
+        forget_kept()
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")
 
     return prints(text)

@@ -9,7 +9,9 @@ there is one.
 
 Tokenizers of this kind also allow a memo: a word between blanks has the same
 number of tokens wherever it stands, so short texts add up the counts of their
-words, and the library encodes each word about once per Python worker.
+words.  Most new words are letters with marks around them.  What the tokenizer
+makes of a letter or of a run of marks is asked once, and the letters then go to
+its model directly, which takes a fifth of the time of a whole call.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Callable, Iterator
+import re
+import string
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pandas as pd
@@ -28,10 +33,12 @@ from hydroframe.llm.common import kept_in_worker, read_stored
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 TEXTS_AT_ONCE = 256
 #: White space to every tokenizer's pattern language.
 BLANKS = " \t\n\r"
+#: A word of letters, with marks before and after it.
+LETTERS = re.compile(r"([^\w\s]*)([^\W\d_]*)([^\w\s]*)")
 
 Offsets = list[tuple[int, int]]
 
@@ -101,6 +108,26 @@ def _common_boundary(text: str, start: int, tokens: Offsets, end: int, next_star
     return None
 
 
+class LetterForms(dict[int, str]):
+    """For ``str.translate``: the form in which a tokenizer hands each letter to its model.
+
+    A letter that does not stay inside a word, or whose form depends on its
+    place, becomes ``UNCLEAR``.
+    """
+
+    UNCLEAR = "\0"
+
+    def __init__(self, pieces: Callable[[str], list[str]]):
+        self.pieces = pieces
+        self.edge = pieces("a")
+
+    def __missing__(self, letter: int) -> str:
+        found, edge = self.pieces(f"a{chr(letter)}a"), self.edge
+        inside = len(found) == 1 and edge == ["a"] and found[0][:1] + found[0][-1:] == "aa" and chr(letter) != "Σ"
+        self[letter] = found[0][1:-1] if inside else self.UNCLEAR
+        return self[letter]
+
+
 class TokenCounter:
     """Counts the tokens of texts with one tokenizer, given as its JSON."""
 
@@ -110,6 +137,31 @@ class TokenCounter:
         self.memo_words = memo_words
         self.by_word = drops_white_space(spec)
         self.memo: dict[str, int] = {}
+        self.forms = LetterForms(self._pieces) if self.by_word else {}
+        self.marks: dict[tuple[str, str], int | None] = {("", ""): 0}
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces into which ``text`` is cut before the model sees them."""
+        normal = self.tokenizer.normalizer
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
+
+    def _may_be_special(self, before: str, after: str) -> bool:
+        """Whether some word between these marks holds a special string of the tokenizer."""
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if found := LETTERS.fullmatch(token.content):
+                first, letters, last = found.groups()
+                if before.endswith(first) and after.startswith(last) if letters else first in before or first in after:
+                    return True
+        return False
+
+    def _mark_tokens(self, before: str, after: str) -> int | None:
+        """Tokens of the marks around a word, or None if they don't part from every word."""
+        if (before, after) not in self.marks:
+            # "'s" and the like take letters along, so each letter is tried next to the marks.
+            parted = not self._may_be_special(before, after) and all(self._pieces(before + c + after) == [*self._pieces(before), *self._pieces(c), *self._pieces(after)]
+                         for c in string.ascii_letters)
+            self.marks[before, after] = sum(self._encoded_lengths([before, after])) if parted else None
+        return self.marks[before, after]
 
     def offsets_of(self, text: str) -> Offsets:
         return self.tokenizer.encode(text, add_special_tokens=False).offsets
@@ -117,6 +169,20 @@ class TokenCounter:
     def _encoded_lengths(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, words: Iterable[str]) -> None:
+        """Add the number of tokens of each of ``words`` to the memo."""
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for word in words:
+            found = LETTERS.fullmatch(word)
+            if found and found[2] and (word.isascii() or unicodedata.is_normalized("NFC", word)):
+                before, letters, after = found.groups()
+                marks, form = self._mark_tokens(before, after), letters.translate(self.forms)
+                if marks is not None and LetterForms.UNCLEAR not in form:
+                    self.memo[word] = len(tokenize(form)) + marks
+                    continue
+            others.append(word)
+        self.memo.update(zip(others, self._encoded_lengths(others), strict=True))
+
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         if not self.by_word:
@@ -124,8 +190,7 @@ class TokenCounter:
         words = [() if len(t) > self.chunk else t.replace("\n", " ").split(" ") for t in texts]
         if len(self.memo) > self.memo_words:
             self.memo.clear()
-        new = [w for w in set().union(*words) if w not in self.memo]
-        self.memo.update(zip(new, self._encoded_lengths(new), strict=True))
+        self._remember(set().union(*words).difference(self.memo))
         return [count_in_chunks(t, self.offsets_of, self.chunk) if len(t) > self.chunk
                 else sum(map(self.memo.__getitem__, w)) for t, w in zip(texts, words, strict=True)]
 

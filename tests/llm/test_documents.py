@@ -123,6 +123,19 @@ def test_token_counts_do_not_depend_on_chunks(chunk):
     assert counter.count(texts) == expected
 
 
+def test_tokens_of_single_words():
+    """Made-up words with marks, contractions, special strings, composed and rare letters, as the library counts them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    cores = ["a", "Word", "endoftext", "ENDOFTEXT", "été", "a\u0301b", "ΑΣ", "ΑΣΑ", "ǅa", "ßẞ", "ﬁn", "İst", "ſt", "\u1112\u1161\u11ab",
+             "한국", "日本", "𝒜b", "ʰa", "ªa", "x1", "x_y", "", "two.parts", "٣", "re", "s", "til", "x" * 300]
+    marks = ["", ".", "'", "''", "...", "***", "<|", "|>", "(\"", "“", "-", "!?", ",'"]
+    words = [before + core + after for core in cores for before in marks for after in marks]
+    expected = [len(e) for e in counter.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert {w: n for w, n in zip(words, counter.count(words)) if n != expected[words.index(w)]} == {}
+
+
 def test_token_count_column(documents, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = documents.select("doc_id", token_counts.token_count(documents["text"], path).alias("n"))
