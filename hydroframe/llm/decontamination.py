@@ -111,7 +111,13 @@ def _windows(text: str | None, size: int, shorter: list[int], tokens: _Tokens, b
     rows, (plain, names) = [], templates(text or "", tokens)
     as_is = Template.of(plain.values, np.zeros_like(plain.slots), plain.places, plain.own)
     for t, size in [(plain, size), (names, size), *((as_is, n) for n in shorter)]:
-        hashes = window_hashes(t.forms, size)[:max(0, len(t.values) - size + 1)]
+        places = max(0, len(t.values) - size + 1)
+        hashes = window_hashes(t.forms, size)[:places]
+        slots = np.concatenate([[0], np.cumsum(t.slots > 0)])
+        bare = (slots[size:] - slots[:-size] == size)[:places]
+        if bare.any():
+            # Without a plain word all templates are alike, so the values have to be the same.
+            hashes = np.where(bare, window_hashes(t.values, size)[:places], hashes)
         sums = np.concatenate([[0], np.cumsum(t.own)])
         passed = sums[size:] > sums[:-size]
         if bitmap is not None:

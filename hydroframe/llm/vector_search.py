@@ -24,7 +24,7 @@ from hydroframe.llm.common import read_stored, saved
 SCALE = 256
 TOP = 5
 QUERY_STEP = 50
-STEP = 16
+STEP = 4
 QUERY_BLOCK = 512
 VECTOR_BLOCK = 20_000
 CHECKS = 8

@@ -137,6 +137,13 @@ def test_clashing_values_count_in_weak_matches_only(spark):
     assert held_questions(spark, numbers, "add 3 4 3 4 3 4 3 4 3 4 3 4", "add 3 4 5 6 7 8 9 10 11 12 13 14") == [0]
 
 
+def test_lists_of_numbers_match_only_themselves(spark):
+    numbers = " ".join(str(i * i) for i in range(20))
+    others = " ".join(str(i * i + 7) for i in range(40))
+    assert held_questions(spark, f"Add {numbers}", others, f"of {numbers} we", "no number", f"Add {others}") == [1]
+    assert held_questions(spark, numbers, others, f"of {numbers} we") == [1]
+
+
 def test_short_questions_and_questions_without_an_id_are_found(spark):
     question = "What is the capital city of France?"
     texts = [f"Quiz. {question} Paris.", question.replace("France", "Spain"), question, "What is the capital?"]
