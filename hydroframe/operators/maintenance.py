@@ -4,7 +4,6 @@ Without a transactional table format, an upsert is kept as merge-on-read:
 each batch is written to its own ``batch_id=<id>`` partition (rewriting the
 same batch replaces only that partition, so a rerun changes nothing) and a
 read resolves every key to its newest row with one keyed aggregate.
-``compact`` folds the batches into a fresh snapshot folder.
 """
 
 from __future__ import annotations
@@ -44,12 +43,8 @@ def rows_per_year(spark: SparkSession, path: str, year_col: str, table_name: str
 class KeyedUpsertTable:
     """A table keyed by ``key`` where the row with the greatest ``order_col`` wins.
 
-    Layout under ``path``: ``log/batch_id=<id>`` holds each merged batch
-    (already reduced to one row per key).  ``rows/snapshot=<n>`` holds the table
-    resolved at one compaction, and ``folded/snapshot=<n>`` the names of the
-    log files it covers.  A read takes the newest complete snapshot and every
-    log file that it does not cover: later batches, late ones with a smaller
-    id, and batches written again since.
+    It is a folder of Parquet batches, ``log/batch_id=<id>``, each reduced to
+    one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str, order_col: str):
@@ -63,35 +58,9 @@ class KeyedUpsertTable:
         newest = latest_by(batch, self.key, self.order_col)
         newest.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={int(batch_id)}")
 
-    def _snapshot(self) -> int:
-        """Number of the newest complete snapshot, 0 without one.  The list of folded files is written last."""
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/folded/snapshot=*/_SUCCESS")
-        found = done.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(done) or []
-        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
-
-    def _state(self) -> tuple[int, list[str], DataFrame]:
-        """The snapshot's number, the log files it covers, and all rows that count."""
-        number = self._snapshot()
-        log = self.spark.read.parquet(f"{self.path}/log/batch_id=*")
-        if not number:
-            return 0, [], log
-        folded = [r["file"] for r in self.spark.read.parquet(f"{self.path}/folded/snapshot={number}").collect()]
-        rows = self.spark.read.parquet(f"{self.path}/rows/snapshot={number}")
-        new = sorted(set(log.inputFiles()) - set(folded))
-        return number, folded, rows.unionByName(self.spark.read.parquet(*new)) if new else rows
-
     def read(self) -> DataFrame:
         """Current table: one row per key, the newest across all merged batches."""
-        return latest_by(self._state()[2], self.key, self.order_col)
-
-    def compact(self) -> int:
-        """Fold every merged batch into a new snapshot; returns its number."""
-        number, folded, rows = self._state()
-        covered = sorted({*folded, *(f for f in rows.inputFiles() if "/log/batch_id=" in f)})
-        latest_by(rows, self.key, self.order_col).write.mode("overwrite").parquet(f"{self.path}/rows/snapshot={number + 1}")
-        files = self.spark.createDataFrame([(f,) for f in covered], "file string")
-        files.write.mode("overwrite").parquet(f"{self.path}/folded/snapshot={number + 1}")
-        return number + 1
+        return latest_by(self.spark.read.parquet(f"{self.path}/log/batch_id=*"), self.key, self.order_col)
 
 
 def merge_into_year_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],

@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hydroframe.functions import add_report_stamp
 from hydroframe.operators import geo, metrics
@@ -125,18 +124,13 @@ class DashboardRefresher:
             self.close()
 
 
-def result_sizes(results: dict[str, DataFrame], as_of_utc: datetime | None = None) -> DataFrame:
-    """One row per result: its name and row count, computed on the cluster.
-
-    With ``as_of_utc`` each row also carries the refresh time as India
-    Standard Time text, as the dashboard footer shows it.
-    """
+def result_sizes(results: dict[str, DataFrame]) -> DataFrame:
+    """One row per result: its name and row count, computed on the cluster."""
     out = None
     for name, df in results.items():
         one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("result"), "n_rows")
         out = one if out is None else out.unionByName(one)
-    out = out.select("result", F.col("n_rows").cast(T.LongType()).alias("n_rows"))
-    return add_report_stamp(out, as_of_utc, "refreshed_at") if as_of_utc is not None else out
+    return out
 
 
 def publish_results(results: dict[str, DataFrame], out_dir: str) -> None:
@@ -151,12 +145,6 @@ def refresh_forever(spark: SparkSession, tables_dir: str, out_dir: str, interval
     DashboardRefresher(spark, tables_dir, interval_s).run(lambda r: publish_results(r, out_dir), cycles)
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One on-demand refresh: every dashboard result rebuilt, its row count and the refresh time."""
-    # one rebuild, returned lazily, so nothing is left persisted in the session
-    return result_sizes(build_results(spark, tables_dir), datetime.now(timezone.utc))
-
-
 # The small results with one row per key: the result, its key column and its value.
 KEYED_VALUES = (
     ("source_type_counts", "source_type", "n"), ("risk_counts", "risk_level", "n"), ("stress_counts", "stress_level", "n"),
@@ -190,3 +178,18 @@ def dashboard_values(spark: SparkSession, tables_dir: str, out_dir: str | None =
         return write_table(values.coalesce(1), out_dir or job_output_dir(spark, "dashboard_values"))
     finally:
         refresher.close()
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One on-demand refresh: every dashboard result rebuilt and published.
+
+    Each result is written under ``out_dir`` (a new folder by default).  Returns
+    the small ones' values and every result's number of rows, as result, key
+    and value, with the time of the refresh.
+    """
+    out_dir = out_dir or job_output_dir(spark, "dashboard_refresh")
+    refresher = DashboardRefresher(spark, tables_dir)
+    refresher.run(lambda results: publish_results(results, out_dir), cycles=1)
+    published = {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in DASHBOARD_RESULTS}
+    sizes = result_sizes(published).select("result", F.lit("n_rows").alias("key"), F.col("n_rows").cast("double").alias("value"))
+    return add_report_stamp(result_values(published).unionByName(sizes), refresher.refreshed_at_utc, "refreshed_at")

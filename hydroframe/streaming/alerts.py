@@ -87,18 +87,13 @@ def alert_status_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # --- alerts raised per hour and type ---------------------------------------------------
 
 def start_hourly_counts(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None, allowed_lateness: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None) -> StreamingQuery:
     """Distinct alerts per tumbling UTC hour of ``raised_at`` and alert type.
 
     Repeated deliveries of an alert are dropped per (hour, type, alert) in
-    checkpointed state, then counted.  By default every late delivery still
-    counts, so no watermark discards state.  ``allowed_lateness`` (for example
-    ``"3 days"``) sets an event-time watermark instead: state of hours older
-    than the watermark is dropped, and deliveries later than that no longer
-    count.  Updated counts are upserted per window and type.
+    checkpointed state, then counted.  Every late delivery counts, so no
+    watermark discards state.  Updated counts are upserted per window and type.
     """
-    if allowed_lateness:
-        feed = feed.withWatermark("raised_at", allowed_lateness)
     hourly = (feed.select(F.window("raised_at", "1 hour").alias("w"), "alert_type", "alert_id")
               .dropDuplicates(["w", "alert_type", "alert_id"])
               .groupBy("w", "alert_type").agg(F.count(F.lit(1)).alias("n_alerts")))

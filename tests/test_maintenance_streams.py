@@ -121,16 +121,6 @@ def test_year_filter_over_history_prunes_partitions(spark, sf001):
     assert df.select(*exact.columns).exceptAll(exact).count() == 0 and df.count() == exact.count()
 
 
-def test_hourly_counts_with_watermark_match_on_timely_data(spark, sf001):
-    base = _scratch()
-    feed = S.alert_feed_stream(spark, f"{sf001}/active_alerts.parquet")
-    S.start_hourly_counts(feed, f"{base}/a", f"{base}/ck_a").awaitTermination()
-    S.start_hourly_counts(feed, f"{base}/b", f"{base}/ck_b", allowed_lateness="3650 days").awaitTermination()
-    a = S.read_hourly_counts(spark, f"{base}/a")
-    b = S.read_hourly_counts(spark, f"{base}/b")
-    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_out_of_order_deliveries_over_many_batches(spark):
     base = _scratch()
     feed_dir = f"{base}/feed"
@@ -152,9 +142,8 @@ def test_out_of_order_deliveries_over_many_batches(spark):
     assert spark.read.parquet(f"{base}/table/log").select("batch_id").distinct().count() == 3
 
 
-def test_compaction_loses_no_batch(spark):
-    path = f"{_scratch()}/t"
-    table = KeyedUpsertTable(spark, path, "id", "updated_at")
+def test_batches_in_any_order_and_written_again(spark):
+    table = KeyedUpsertTable(spark, f"{_scratch()}/t", "id", "updated_at")
 
     def merge(batch_id, *rows):
         table.merge(spark.createDataFrame([(i, v, T0 + timedelta(days=d)) for i, v, d in rows],
@@ -164,15 +153,10 @@ def test_compaction_loses_no_batch(spark):
         return sorted((r.id, r.v) for r in table.read().collect())
 
     merge(5, (1, "a", 0), (2, "b", 0))
-    assert table.compact() == 1
     assert now() == [(1, "a"), (2, "b")]
-    merge(4, (1, "newer", 1), (3, "late", 0))  # a smaller id, after the snapshot
+    merge(4, (1, "newer", 1), (3, "late", 0))  # a smaller id comes later
     assert now() == [(1, "newer"), (2, "b"), (3, "late")]
-    merge(5, (1, "a", 0), (2, "corrected", 2))  # a folded batch, written again
-    assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
-    table.read().limit(1).write.parquet(f"{path}/rows/snapshot=2")  # a snapshot that was never completed
-    assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
-    assert table.compact() == 2
+    merge(5, (1, "a", 0), (2, "corrected", 2))  # a batch written again
     assert now() == [(1, "newer"), (2, "corrected"), (3, "late")]
 
 

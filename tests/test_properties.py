@@ -95,3 +95,26 @@ def test_refresh_loop_publishes_every_result(spark, sf001, tmp_path):
     published = sorted(p.name for p in (tmp_path / "out").iterdir())
     assert published == sorted(DASHBOARD_RESULTS)
     assert spark.read.parquet(str(tmp_path / "out" / "risk_counts")).count() == 3
+
+
+def test_refresh_returns_new_values(spark, sf001, tmp_path):
+    """A changed capacity shows in the next refresh."""
+    from pyspark.sql import functions as F
+
+    from hydroframe.plans.refresh import dashboard_refresh
+    from hydroframe.schemas import TABLE_NAMES
+
+    tables = str(tmp_path / "tables")
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+
+    def values():
+        return {(r.result, r.key): r.value for r in dashboard_refresh(spark, tables).collect()}
+
+    before = values()
+    assert before["map_markers", "n_rows"] == JOBS["geolocated_sources"](spark, sf001).count()
+    stored = spark.read.parquet(f"{sf001}/water_sources.parquet")
+    stored.withColumn("capacity_percent", F.lit("12.5")).write.mode("overwrite").parquet(f"{tables}/water_sources.parquet")
+    after = values()
+    assert after["dashboard_kpis", "avg_capacity"] == 12.5 != before["dashboard_kpis", "avg_capacity"]
+    assert after["risk_counts", "Critical"] == after["dashboard_kpis", "total_sources"] == stored.count()
