@@ -6,7 +6,8 @@ notice lies on the diagonal p - t; a notice copied word for word puts all its
 matches on one diagonal, and an inserted or missing word moves the rest to a
 neighbouring one.  Matches are aggregated by diagonal, neighbouring diagonals
 are merged into spans, and a span is accepted if it covers enough of the
-notice's words.
+notice's words.  Notices of related licences differ by a word, so where several
+are found at one place, the one with most words there is meant.
 
 Everything runs in DataFrame operations.  Only matches are shuffled.
 """
@@ -39,17 +40,34 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
     ("cc-by", "licensed under cc by 4 0"),
+    ("cc-by", "creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives 4 0 international license"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by-nd", "creative commons attribution noderivatives 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc-by-sa", "creative commons attribution sharealike 4 0 international license"),
+    ("cc0", "cc0 1 0 universal public domain dedication"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to "
+            "this work"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public "
+            "license 2 0"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to "
+            "the warranties of merchantability fitness for a particular purpose and noninfringement"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 TEMPLATE_RUN = "array<struct<label:string,template:int,size:int,phrase:boolean,place:int,n:int,run:array<string>>>"
 
@@ -89,7 +107,9 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
     a phrase, else a notice), first and last word (from 0) and share, the part
     of the template's words that is covered.  Phrases have to stand word for
     word; a notice needs ``min_share`` of its words, in order, within one and a
-    half times its length.  Identical rows give each span once per row.
+    half times its length.  Of notices that overlap, only those with most words
+    found stay, and of these those with the largest share.  Identical rows share
+    their spans.
 
     The runs of the templates are broadcast: they number less than the words
     of the two lists.
@@ -117,9 +137,16 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
                    F.flatten(F.collect_list("runs")).alias("runs")))
     covered = F.size(F.array_distinct(F.flatten(
         F.transform("runs", lambda r: F.sequence(r["place"], r["place"] + r["n"] - 1)))))
-    return (merged.withColumn("share", covered / F.col("size"))
-            .where(F.when(F.col("phrase"), F.col("share") == 1).otherwise(
-                (F.col("share") >= min_share) & (F.col("last") - F.col("first") < 1.5 * F.col("size"))))
+    spans = (merged.withColumn("covered", covered).withColumn("share", F.col("covered") / F.col("size"))
+             .where(F.when(F.col("phrase"), F.col("share") == 1).otherwise(
+                 (F.col("share") >= min_share) & (F.col("last") - F.col("first") < 1.5 * F.col("size")))))
+    # Spans of one document that overlap form a place.
+    in_order = Window.partitionBy("row_key", "phrase").orderBy("first", "last", "template")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    places = spans.withColumn("starts", F.coalesce(F.col("first") > reached, F.lit(True))).withColumn(
+        "place", F.count_if("starts").over(in_order))
+    most = F.max(F.struct("covered", "share")).over(Window.partitionBy("row_key", "phrase", "place"))
+    return (places.withColumn("most", most).where(F.col("phrase") | (F.struct("covered", "share") == F.col("most")))
             .select("row_key", "label", "phrase", "first", "last", "share"))
 
 

@@ -61,6 +61,28 @@ def test_license_phrases_match_a_plain_search(documents, nothing):
     assert license_scan.license_summary(nothing).count() == 0
 
 
+def test_related_licences_are_told_apart(spark):
+    """Notices as their licences word them, whole and with a changed word."""
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        cc.format(""): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-ShareAlike"): "cc-by-sa",
+        cc.format("-NoDerivatives"): "cc-by-nd", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd", "Text licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Text licensed under CC BY 4.0 and more": "cc-by",
+        "To the extent possible under law, the authors has waived all copyright and related or neighboring rights to this work": "cc0",
+        "Permission to use, copy, modify, and/or distribute this code for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0": "epl",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit",
+        cc.format("") + " Figures: " + cc.format("-ShareAlike"): "cc-by,cc-by-sa",
+        "Free software for the public, released without any terms": "",
+    }
+    found = license_scan.license_summary(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == dict(enumerate(texts.values()))
+
+
 def test_near_duplicates_match_all_pairs(documents, nothing):
     prints = [(r[0], simhash.fingerprint_of(r[1])) for r in many_documents()]
     group = list(range(len(prints)))
