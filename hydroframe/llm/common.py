@@ -6,7 +6,7 @@ import string
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.sources.sinks import shared_dir
@@ -83,19 +83,26 @@ def saved(df: DataFrame) -> DataFrame:
         spark.conf.set(RELEASE_SHUFFLES, before)
 
 
-def most_frequent(counted: DataFrame, size: int) -> list[Row]:
-    """The rows of ``counted`` with the largest ``n``, at most ``size``, to the driver.
+HOT_KEYS = 1000
+HOT_ROWS = 1000
+COPIES = 64
 
-    A histogram of n in steps of a few percent gives the least n that keeps
-    within ``size``, so no task or driver holds more than the rows returned.
-    Rows of one step are taken or left together.
+
+def hottest(counted: DataFrame, key: str) -> list:
+    """The keys of ``counted`` that may hold over a thousandth of all rows, by their numbers of rows ``n``.
+
+    There can be no more than ``HOT_KEYS`` such keys, however large the table.
+    """
+    often = counted.where(F.col("n") > HOT_ROWS).orderBy(F.desc("n"), key).limit(HOT_KEYS)
+    return [row[0] for row in often.select(key).collect()]
+
+
+def spread_join(many: DataFrame, few: DataFrame, key: str, by: Column, hot: list, how: str = "inner") -> DataFrame:
+    """``many`` joined on ``key`` with ``few``, which has one row per key, with the rows of ``hot`` keys over many tasks.
+
+    The hash ``by`` deals the rows of a hot key to ``COPIES`` copies of its row in ``few``.
     """
-    step = F.floor(F.log2("n") * 16)
-    counted = saved(counted)
-    least, total = 0, 0
-    for row in sorted(counted.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
-        total += row["count"]
-        if total > size:
-            least = row["step"] + 1
-            break
-    return counted.where(step >= least).collect()
+    is_hot = F.col(key).isin(hot)
+    left = many.withColumn("copy", F.when(is_hot, F.pmod(by, F.lit(COPIES))).otherwise(0))
+    right = few.withColumn("copy", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(COPIES - 1))).otherwise(F.array(F.lit(0)))))
+    return left.join(right, [key, "copy"], how).drop("copy")

@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hydroframe.llm import decontamination, language_id, packing, url_filter, vector_search, warc
+from hydroframe.llm import common, decontamination, language_id, packing, url_filter, vector_search, warc
 
 ENGLISH = "the house and the garden are near the river where they were walking with their friends".split()
 GERMAN = "das haus und der garten sind nahe am fluss wo sie mit ihren freunden spazieren gingen".split()
@@ -172,7 +173,58 @@ def test_url_rules_and_model(spark):
         assert (rows[i]["host"], rows[i]["path"], rows[i]["rule"]) == (host, path, rule)
         assert rows[i]["verdict"] == verdict if verdict else rows[i]["verdict"] in ("allow", "block")
     assert url_filter.judged_urls(pages.limit(0)).count() == 0
-    assert url_filter.Segmenter({"green": 5, "garden": 5, "gar": 1}).split("greengarden") == ("green", "garden")
+
+
+def test_segmentation_is_the_best_of_all_ways_to_split(spark):
+    pick = random.Random(11)
+    counts = {"".join(pick.choices("abc", k=pick.randint(1, 10))): pick.randint(1, 90) for _ in range(60)}
+    counts |= {"abcabcabcabc": 40, "zz": 3}
+    names = sorted({"".join(pick.choices("abcd", k=pick.randint(1, 13))) for _ in range(60)} | {"xabcabcabcabcx", "q"})
+    total = sum(counts.values()) + 1
+
+    def score(words):
+        return sum(np.log(counts[w] / total) if w in counts else -np.log(total) - url_filter.UNKNOWN_LETTER * len(w) for w in words)
+
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    found = {r["name"]: r["words"] for r in url_filter.segmented(spark.createDataFrame([(n,) for n in names], "name string"), words).collect()}
+    assert sorted(found) == names
+    for name, split in found.items():
+        assert "".join(split) == name
+        ways = ([name[a:b] for a, b in itertools.pairwise([0, *cuts, len(name)])]
+                for k in range(len(name)) for cuts in itertools.combinations(range(1, len(name)), k))
+        assert np.isclose(score(split), max(map(score, ways)))
+
+
+def test_url_model_matches_plain_counts(spark):
+    rules = [("allow", "good.net/"), ("block", "bad.net/")]
+    urls = ["x://good.net/green/garden12", "x://good.net/greengarden", "x://bad.net/pills", "x://bad.net/pills/77", "x://bad.net/greenpills",
+            "x://new.com/gardengreen", "x://new.com/pills34", "x://new.com/pills34", "x://unheard.com/", None]
+    pages = spark.createDataFrame([(i, u, "<b>green</b> garden pills good bad net new com") for i, u in enumerate(urls)],
+                                  "page_id long, url string, html string")
+    split = [("allow", "host:good host:net path:green path:garden path:2_digits"), ("allow", "host:good host:net path:green path:garden"),
+             ("block", "host:bad host:net path:pills"), ("block", "host:bad host:net path:pills path:2_digits"),
+             ("block", "host:bad host:net path:green path:pills"), (None, "host:new host:com path:garden path:green"),
+             (None, "host:new host:com path:pills path:2_digits"), (None, "host:new host:com path:pills path:2_digits"),
+             (None, "host:unheard host:com"), (None, "")]
+    seen = {v: Counter(w for verdict, words in split for w in words.split() if verdict == v) for v in ("allow", "block")}
+    kinds = len({w for _, words in split for w in words.split()})
+    expected = []
+    for _, words in split:
+        odds = np.log(3 / 4) + sum(np.log((seen["allow"][w] + 1) / (seen["allow"].total() + kinds + 1))
+                                   - np.log((seen["block"][w] + 1) / (seen["block"].total() + kinds + 1)) for w in words.split())
+        expected.append(1 / (1 + np.exp(-odds)))
+    rows = sorted(url_filter.judged_urls(pages, rules).collect())
+    assert np.allclose([r["score"] for r in rows], expected)
+    assert [r["verdict"] for r in rows] == ["allow"] * 2 + ["block"] * 3 + ["allow"] + ["block"] * 4
+
+
+def test_hot_keys_are_spread_without_losing_rows(spark):
+    many = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    few = many.groupBy("key").agg(F.count("*").alias("n"))
+    hot = common.hottest(few, "key")
+    assert hot == [7]
+    joined = common.spread_join(many, few, "key", F.xxhash64("id"), hot)
+    assert joined.agg(F.count("*"), F.countDistinct("id"), F.sum("n")).first() == (30_000, 30_000, 10_001**2 + 19_999)
 
 
 @pytest.mark.parametrize("spread", [30, 2])
