@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import read_stored, row_key, saved
+from hydroframe.llm.common import hottest, read_stored, row_key, saved, spread_join
 
 MIN_WORDS = 35
 
@@ -102,9 +102,12 @@ def second_level(packed_text: Column, survivors: Column, min_words: int) -> Colu
 
 
 def repeated(windows: DataFrame) -> DataFrame:
-    """The rows of ``windows`` whose column ``hash`` has a value that comes more than once."""
-    often = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    return windows.join(often, "hash", "left_semi")
+    """The rows of ``windows`` whose column ``hash`` has a value that comes more than once.
+
+    A passage that very many documents share is looked up by many tasks.
+    """
+    often = saved(windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return spread_join(windows, often.select("hash"), "hash", F.xxhash64(*windows.columns), hottest(often, "hash"), "left_semi")
 
 
 def compressed(text: Column) -> Column:
@@ -133,9 +136,8 @@ def kept_words(packed_text: Column, places: Column, min_words: int) -> Column:
                 rows.append((len(words), 0, b" ".join(words).decode("utf-8", "replace")))
                 continue
             edges = np.zeros(len(words) + 1, np.int32)
-            first = np.unique(places)
-            edges[first] += 1
-            edges[first + min_words] -= 1
+            edges[places] += 1
+            edges[places + min_words] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             kept = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)
             rows.append((len(words), int(gone.sum()), kept.decode("utf-8", "replace")))
@@ -165,7 +167,7 @@ def repeats_removed(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                  .where(F.size("found.hashes") > 0))
     windows = long.select("row_key", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("w")).select(
         "row_key", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place"))
-    places = repeated(windows).groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    places = repeated(windows).groupBy("row_key").agg(F.collect_set("place").alias("places"))
     return (texts.join(places, "row_key", "left")
             .select("row", kept_words(F.col("packed"), F.col("places"), min_words).alias("kept")))
 
