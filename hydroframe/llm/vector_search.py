@@ -25,8 +25,8 @@ SCALE = 256
 TOP = 5
 QUERY_STEP = 50
 STEP = 4
-QUERY_BLOCK = 512
-VECTOR_BLOCK = 20_000
+QUERY_BLOCK = 4096
+VECTOR_BLOCK = 10_000
 CHECKS = 8
 
 
