@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import forget_kept, read_stored, saved
+from hydroframe.llm.common import forget_kept, hottest, read_stored, saved, spread_join
 from hydroframe.llm.components import star_components
 
 SHINGLE_WORDS = 3
@@ -92,8 +92,8 @@ def grid_masks(max_bits: int) -> list[int]:
 def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct values of column ``fingerprint`` within ``max_bits`` bits.
 
-    ``max_bits`` may be 1 to 16.  A pair that shares several cells is listed
-    once for each.
+    ``max_bits`` may be 1 to 16.  A pair that shares several cells is taken
+    from the first of them.
     """
     points = prints.select("fingerprint").distinct().withColumn("point", segment_counts(F.col("fingerprint")))
     masks = F.array(*map(F.lit, grid_masks(max_bits)))
@@ -103,21 +103,25 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     b = cells.withColumnRenamed("fingerprint", "b")
     counts_apart = F.bit_count(segment_counts(F.col("a")).bitwiseXOR(segment_counts(F.col("b"))))
     bits_apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    points_apart = segment_counts(F.col("a")).bitwiseXOR(segment_counts(F.col("b")))
+    shared = F.transform(masks, lambda mask: points_apart.bitwiseAND(mask) == 0)
     return (a.join(b, ["grid", "cell"]).where(F.col("a") < F.col("b"))
-            .where(counts_apart <= max_bits).where(bits_apart <= max_bits).select("a", "b"))
+            .where(counts_apart <= max_bits).where(bits_apart <= max_bits)
+            .where(F.array_position(shared, True) == F.col("grid") + 1).select("a", "b"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The columns of :func:`near_duplicates`, and text_key, a hash of the row's text."""
     prints = saved(docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                                fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n")))
     stars = star_components(similar_fingerprints(prints, max_bits))
     rooted = (classes.join(stars, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
     components = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = rooted.join(components, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    by_row = F.xxhash64("doc_id", "text_key")
+    return spread_join(prints, named, "fingerprint", by_row, hottest(classes, "fingerprint")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
 
 
