@@ -207,22 +207,22 @@ class ArchiveReader:
         lines = json.loads(zlib.decompress(self.handle("index", name).read_at(size, start)))
         return lines, [self._order(line) for line in lines]
 
-    def find(self, key: str, page_id: str) -> list | None:
-        """The index line of a capture, or None."""
+    def find(self, key: str, page_id: str) -> Iterator[list]:
+        """The index lines of all captures of a page; one index file holds them, in neighbouring blocks."""
         wanted = self._order((key, page_id))
         at = bisect.bisect_right(self.firsts, wanted) - 1
         if at < 0:
-            return None
+            return
         file = self.files[at]
         directory, firsts = self.lines(file.name, file.start, file.size)
-        block = directory[bisect.bisect_right(firsts, wanted) - 1]
-        lines, keys = self.lines(file.name, block[2], block[3])
-        place = bisect.bisect_left(keys, wanted)
-        return lines[place] if place < len(keys) and keys[place] == wanted else None
+        for block in directory[max(bisect.bisect_left(firsts, wanted) - 1, 0):bisect.bisect_right(firsts, wanted)]:
+            lines, keys = self.lines(file.name, block[2], block[3])
+            yield from lines[bisect.bisect_left(keys, wanted):bisect.bisect_right(keys, wanted)]
 
-    def read(self, key: str, page_id: str) -> tuple[dict[str, str], dict[str, str], bytes] | None:
-        line = self.find(key, page_id)
-        return None if line is None else read_record(self.handle("archive", line[2]).read_at(line[4], line[3]))
+    def read(self, key: str, page_id: str) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
+        """The records of all captures of a page, one at a time."""
+        for line in self.find(key, page_id):
+            yield read_record(self.handle("archive", line[2]).read_at(line[4], line[3]))
 
 
 def read_captures(wanted: DataFrame, archives: str, index: str, files: list[IndexFile]) -> DataFrame:
@@ -231,15 +231,18 @@ def read_captures(wanted: DataFrame, archives: str, index: str, files: list[Inde
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to.
     Rows are sorted by key first, so a task reads each index block about once.
     A capture that is not there gives no row.  Rows that share page_id and URL
-    all read the first such record.
+    stand together and read one such record each, so none is lost.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = ArchiveReader(archives, index, files)
+        page, records = None, iter(())
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                if record := reader.read(row.key, row.page_id):
+                if (row.key, row.page_id) != page:
+                    page, records = (row.key, row.page_id), reader.read(row.key, row.page_id)
+                if record := next(records, None):
                     warc, http, payload = record
                     response = warc["WARC-Type"] == "response"
                     rows.append((row.page_id, len(payload) if response else int(http["Content-Length"]),

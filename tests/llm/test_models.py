@@ -175,6 +175,18 @@ def test_url_rules_and_model(spark):
     assert url_filter.judged_urls(pages.limit(0)).count() == 0
 
 
+def test_url_model_agrees_with_the_rules_on_held_back_urls(spark, data_root):
+    """A dot after the host hides a URL from the rules but leaves its words, so the model has to judge it."""
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet").select("page_id", "url", "html")
+    ruled = {r["page_id"]: r["verdict"] for r in url_filter.judged_urls(pages).where("rule is not null").collect()}
+    hidden = F.when(F.col("page_id") % 5 == 0, F.regexp_replace("url", "(://[^/?#]+)", "$1.")).otherwise(F.col("url"))
+    judged = url_filter.judged_urls(pages.withColumn("url", hidden)).where("rule is null and page_id % 5 = 0").collect()
+    hits = [r["verdict"] == ruled[r["page_id"]] for r in judged if r["page_id"] in ruled]
+    usual = max(Counter(ruled[r["page_id"]] for r in judged if r["page_id"] in ruled).values())
+    assert len(hits) > 20
+    assert sum(hits) >= 0.9 * len(hits) and sum(hits) > usual, (sum(hits), usual, len(hits))
+
+
 def test_segmentation_is_the_best_of_all_ways_to_split(spark):
     pick = random.Random(11)
     counts = {"".join(pick.choices("abc", k=pick.randint(1, 10))): pick.randint(1, 90) for _ in range(60)}
@@ -256,7 +268,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert found[i]["payload_digest"] == warc.payload_digest(payload)
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {3: 2, 4: 0, 6: 0}
     reader = warc.ArchiveReader(f"{tmp_path}/archives", f"{tmp_path}/index", files)
-    assert reader.read("org,a,b)/1", "1")[2].decode() == html[1]
-    assert reader.find("org,a,b)/9", "1") is None and reader.find("", "") is None
+    assert [payload.decode() for _, _, payload in reader.read("org,a,b)/1", "1")] == [html[1]]
+    assert not [*reader.find("org,a,b)/9", "1"), *reader.find("", "")]
     nothing = warc.write_archives(pages.limit(0), f"{tmp_path}/none")
     assert warc.write_index(nothing, f"{tmp_path}/none") == []
+
+
+def test_archives_give_back_repeated_pages_from_many_index_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 3)
+    rows = [(i, f"http://a.org/{i % 7}", f"page {i}") for i in range(100)]
+    rows += [(5, "http://a.org/5", f"version {n}") for n in range(20)] + [(None, None, f"lost {n % 4}") for n in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    files = warc.write_index(warc.write_archives(pages, f"{tmp_path}/archives"), f"{tmp_path}/index")
+    reader = warc.ArchiveReader(f"{tmp_path}/archives", f"{tmp_path}/index", files)
+    assert max(len(reader.lines(f.name, f.start, f.size)[0]) for f in files) > 2
+    found = warc.read_captures(pages, f"{tmp_path}/archives", f"{tmp_path}/index", files).collect()
+    assert Counter((r["page_id"], r["payload_digest"]) for r in found) == Counter(
+        (i, warc.payload_digest(html.encode())) for i, _, html in rows)

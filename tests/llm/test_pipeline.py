@@ -40,6 +40,14 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert tokens == {i: sum(r["n_tokens"] for r in for_ids if r["doc_id"] == i) for i in (3, 30)}
 
 
+def test_pipeline_stores_only_its_last_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "job_output_dir", lambda _, job: f"{tmp_path}/{job}")
+    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(i, text_of(i)) for i in range(1, 5)]))
+    assert packed.count() == 4
+    left = [spark.read.parquet(f"{tmp_path}/corpus_{name}").count() for name, _ in corpus_pipeline.STAGES]
+    assert left == [0, 0, 0, 0, 4]
+
+
 def test_pipeline_of_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).count() == 0
 
