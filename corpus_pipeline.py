@@ -2,7 +2,12 @@
 
 Each stage takes the documents that the stage before it kept.  Its result is
 written to the session's shared checkpoint folder and read back, so a failed
-run loses one stage at most and no plan spans several stages.
+run loses one stage at most and no plan spans several stages.  A stage's table
+is emptied as soon as the next one is written, so storage holds two at most.
+
+Documents without text or without a letter go in the first stage.  A NULL or
+repeated doc_id is no trouble: repeated rows are copies of each other, and one
+of them stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -53,7 +58,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage in turn to the table ``documents`` under ``sf_dir``."""
-    docs = read_stored(spark, sf_dir, "documents")
+    docs, done = read_stored(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), job_output_dir(spark, f"corpus_{name}"))
+        folder = job_output_dir(spark, f"corpus_{name}")
+        kept = write_table(stage(spark, docs, sf_dir), folder)
+        if done:
+            write_table(spark.createDataFrame([], docs.schema), done)
+        docs, done = kept, folder
     return docs
