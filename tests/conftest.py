@@ -26,6 +26,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

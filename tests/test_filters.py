@@ -1,6 +1,9 @@
 """Dashboard filters, searches and the filter summary on small tables."""
 
+import gc
+import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +20,7 @@ from hydroframe.operators.filters import (
 )
 from hydroframe.operators.prepare import prepare_groundwater, prepare_stations, prepare_water_sources
 from hydroframe.schemas import RAW_SCHEMAS
+from hydroframe.sources.sinks import shared_dir
 
 T0 = datetime(2024, 1, 1)
 
@@ -167,3 +171,20 @@ def test_band_filters_ignore_a_stored_band(spark):
     spec = SourceSpec(risk="Critical")
     found = apply_filter(prepare_water_sources(raw_prefilter(raw, spec)), spec)
     assert [r["source_id"] for r in found.collect()] == [1]
+
+
+def test_released_search_leaves_no_files(spark, sources):
+    copies = lambda: set(Path(shared_dir(spark).removeprefix("file:")).glob("rdd-*"))
+    before = copies()
+    found = search_sources(sources, SourceSpec())
+    assert found.count() == 7
+    own = copies() - before
+    assert own
+    del found
+    for _ in range(60):
+        gc.collect()
+        spark._jvm.System.gc()
+        if not own & copies():
+            break
+        time.sleep(0.5)
+    assert not own & copies()
