@@ -5,9 +5,10 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from hydroframe.operators.allocation import backup_allocation
-from hydroframe.operators.hotspots import capacity_hotspots
+from hydroframe.operators.hotspots import capacity_hotspots, dealt, neighbourhoods
 from tests.test_nearest import SCHEMA, _km
 
 RISKS = [("Critical", 10.0), ("Good", 90.0), ("Moderate", 45.0)]
@@ -81,6 +82,28 @@ def test_hotspots_match_all_pairs(spark, radius):
         assert found[i] == (k, pytest.approx(average), pytest.approx(score), kind)
 
 
+@pytest.mark.parametrize("crowd", [10**6, 200])
+def test_neighbourhoods_of_a_crowded_area(spark, crowd):
+    """The same sums whether one task or several share an area."""
+    rng = random.Random(5)
+    rows = [(20 + rng.random(), 78 + rng.random(), rng.randint(1, 3), rng.random()) for _ in range(600)]
+    found = neighbourhoods(spark.createDataFrame(rows, "latitude double, longitude double, n long, total double"), 25.0, crowd)
+    sums = {(r.latitude, r.longitude): (r.n, r.total) for r in found.collect()}
+    assert len(sums) == len(rows)
+    for r in rows:
+        near = [s for s in rows if _km(r[:2], s[:2]) <= 25.0]
+        assert sums[r[:2]] == (sum(s[2] for s in near), pytest.approx(sum(s[3] for s in near)))
+
+
+def test_positions_travel_a_few_times_however_crowded(spark):
+    """2,000 positions on a few square kilometres have 2,000 neighbours each."""
+    crowded = spark.range(2000).select((20 + F.rand(1) / 50).alias("latitude"), (78 + F.rand(2) / 50).alias("longitude"),
+                                       F.lit(1).alias("n"), F.lit(0.5).alias("total"))
+    asking, held = dealt(crowded, 25.0 / 6371)
+    assert asking.count() == 2000
+    assert held.count() <= 8 * 2000
+
+
 def test_hotspots_without_differences(spark):
     same = [(i, 5.0 + i, 5.0, 0.1, "Critical") for i in range(5)]
     for rows in (same, same[:1], []):
