@@ -53,10 +53,18 @@ def _within(low: DataFrame, full: DataFrame, size: int) -> DataFrame:
     held = full.select(F.struct(*PLACE).alias("full"), cube("", size).alias("cube"))
     km = great_circle_km(F.col("low.latitude"), F.col("low.longitude"), F.col("full.latitude"), F.col("full.longitude"))
     widest = 2 * EARTH_RADIUS_KM / (1 << (HALVINGS - size)) if size < HALVINGS else float("inf")
-    return asking.join(held, "cube").select("low", "full", F.round(km, 9).alias("km")).where(F.col("km") <= widest)
+    return asking.join(held.hint("merge"), "cube").select("low", "full", F.round(km, 9).alias("km")).where(F.col("km") <= widest)
 
 
-def _mutual(pairs: DataFrame, low: DataFrame, full: DataFrame) -> DataFrame:
+def _live(pairs: DataFrame, low: DataFrame, full: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends are both free, with what is free there.
+
+    Rounds are many, so their joins are merged in tasks: a broadcast would take each side through the driver every time.
+    """
+    return pairs.join(_side(low, "low").hint("merge"), "low").join(_side(full, "full").hint("merge"), "full")
+
+
+def _mutual(live: DataFrame) -> DataFrame:
     """The pairs that are first for both ends, with the numbers of the sources that they take and how many.
 
     Where another position is just as near, ids decide after every single
@@ -64,7 +72,7 @@ def _mutual(pairs: DataFrame, low: DataFrame, full: DataFrame) -> DataFrame:
     """
     order = F.struct("km", "low_id", "full_id")
     ends = {end: Window.partitionBy(end) for end in ("low", "full")}
-    ranked = pairs.join(_side(low, "low"), "low").join(_side(full, "full"), "full").withColumn("order", order)
+    ranked = live.withColumn("order", order)
     for end, window in ends.items():
         ranked = ranked.withColumn(f"{end}_first", F.min("order").over(window))
         ranked = ranked.withColumn(f"{end}_rivals", F.count_if(F.col("km") == F.col(f"{end}_first.km")).over(window))
@@ -74,12 +82,17 @@ def _mutual(pairs: DataFrame, low: DataFrame, full: DataFrame) -> DataFrame:
             .select("low", "full", "low_next", "full_next", F.when(alone, free).otherwise(1).alias("n")))
 
 
-def _left(stock: DataFrame, made: DataFrame, end: str, numbered: DataFrame) -> DataFrame:
+def _later(numbered: DataFrame, stock: DataFrame) -> DataFrame:
+    """The number, as ``next``, and id of every source that is not the first of its position."""
+    return (numbered.join(stock.select(*PLACE, "next"), PLACE).where("number > next")
+            .select(F.col("number").alias("next"), F.col("source_id").alias("id")))
+
+
+def _left(stock: DataFrame, made: DataFrame, end: str, later: DataFrame) -> DataFrame:
     """``stock`` without the sources that the pairs ``made`` take at their ``end``."""
     taken = made.select(f"{end}.*", F.col("n").alias("taken"))
-    after = stock.join(taken, PLACE, "left").withColumn("next", F.col("next") + F.coalesce("taken", F.lit(0)))
-    moved = after.where("taken is not null and next <= last").drop("id", "taken").join(
-        numbered.select(F.col("number").alias("next"), F.col("source_id").alias("id")), "next")
+    after = stock.join(taken.hint("merge"), PLACE, "left").withColumn("next", F.col("next") + F.coalesce("taken", F.lit(0)))
+    moved = after.where("taken is not null and next <= last").drop("id", "taken").join(later.hint("merge"), "next")
     return after.where("taken is null").drop("taken").unionByName(moved)
 
 
@@ -138,15 +151,17 @@ def backup_allocation(located: DataFrame, last_pairs: int = LAST_PAIRS) -> DataF
         "source_id", "capacity_percent", "risk_level", *[(F.col(c) + 0.0).alias(c) for c in PLACE])
     lows, fulls = (stored(_numbered(placed.where(F.col("risk_level") == risk))) for risk in ("Critical", "Good"))
     low, full = (stored(with_cube(_stock(numbered))) for numbered in (lows, fulls))
+    later_low, later_full = stored(_later(lows, low)), stored(_later(fulls, full))
     made = []
     for size in range(_first_size(full), HALVINGS + 1):
         free = [stock.agg(F.sum(F.col("last") - F.col("next") + 1)).first()[0] or 0 for stock in (low, full)]
         if free[0] * free[1] <= last_pairs:
             break
-        pairs = stored(_within(low, full, size))
-        while not (best := stored(_mutual(pairs, low, full))).isEmpty():
+        live = stored(_live(_within(low, full, size), low, full))
+        while not (best := stored(_mutual(live))).isEmpty():
             made.append(best)
-            low, full = stored(_left(low, best, "low", lows)), stored(_left(full, best, "full", fulls))
+            low, full = stored(_left(low, best, "low", later_low)), stored(_left(full, best, "full", later_full))
+            live = stored(_live(live.select("low", "full", "km"), low, full))
     pairs = _last_pairs(_free(lows, low), _free(fulls, full))
     for best in made:
         pairs = pairs.unionByName(best.select(F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"), "*").select(

@@ -7,8 +7,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from hydroframe.operators import allocation
 from hydroframe.operators.allocation import backup_allocation
 from hydroframe.operators.hotspots import capacity_hotspots, dealt, neighbourhoods
+from hydroframe.sources.sinks import write_table
 from tests.test_nearest import SCHEMA, _km
 
 RISKS = [("Critical", 10.0), ("Good", 90.0), ("Moderate", 45.0)]
@@ -57,6 +59,21 @@ def test_allocation_makes_the_nearest_pair_first(spark, last_pairs, places):
         assert r.distance_km == (None if km is None else pytest.approx(km, abs=1e-6))
 
 
+def test_rounds_of_the_allocation_broadcast_nothing(spark, monkeypatch):
+    """A round's joins stay in the tasks, so the driver does not receive the sources again in each round."""
+    plans = []
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(df, path)
+
+    monkeypatch.setattr(allocation, "write_table", write)
+    backup_allocation(spark.createDataFrame(sources(4, 40, globe(1, 20)), SCHEMA), 0)
+    rounds = [p for p in plans if "km#" in p or "taken#" in p]
+    assert len(rounds) > 10
+    assert not [p for p in rounds if "Broadcast" in p]
+
+
 def test_allocation_without_backups(spark):
     rows = [(1, 5.0, 5.0, 3.0, "Critical"), (2, 95.0, 5.0, 99.0, "Good")]
     for last_pairs in (0, 100):
